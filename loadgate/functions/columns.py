@@ -176,4 +176,5 @@ def message_key(message) -> Column:
 def power_of_two_floor(v) -> Column:
     """Largest power of two not above v (v >= 2), computed exactly from bits."""
     c = col_(v).cast("long")
-    return F.shiftleft(F.lit(1).cast("long"), F.length(F.bin(c)) - 1)
+    # bin() gives the exact bit length; 2.0 ** n is exact for these n.
+    return F.pow(F.lit(2.0), F.length(F.bin(c)) - 1).cast("long")

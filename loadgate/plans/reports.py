@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadgate.operators import compare, errors, samples as samples_ops, statistics
-from loadgate.operators import summaries as summary_ops
+from loadgate.operators import (approx, artifacts, catalog, compare, errors, history, latency,
+                                models, reconcile, statistics)
+from loadgate.operators import archives as archive_ops
 from loadgate.operators import runs as run_ops
+from loadgate.operators import samples as samples_ops
+from loadgate.operators import summaries as summary_ops
 from loadgate.sources import tables as t
 
 
@@ -121,3 +124,280 @@ def compare_two_runs(spark: SparkSession, base_dir: str, baseline_run_id: str |
         baseline_run_id, candidate_run_id = pairs[0].previous_run_id, pairs[0].run_id
     return compare.compare_two_runs(t.samples(spark, base_dir), t.summaries(spark, base_dir),
                                     baseline_run_id, candidate_run_id)
+
+
+# -- log audits ------------------------------------------------------------------
+
+def run_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run: header lines, truncated lines, duplicates and valid samples."""
+    return samples_ops.run_completeness(t.samples(spark, base_dir), t.runs(spark, base_dir))
+
+
+def duplicate_samples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log lines stored more than once."""
+    return samples_ops.duplicate_samples(t.samples(spark, base_dir))
+
+
+def out_of_order_samples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Samples flushed to the log long after later requests."""
+    return samples_ops.out_of_order_samples(t.samples(spark, base_dir))
+
+
+def ingest_sample_logs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean sample table: distinct valid lines, all columns as written."""
+    return samples_ops.clean_samples(t.samples(spark, base_dir))
+
+
+# -- errors ----------------------------------------------------------------------
+
+def response_code_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run, samples and share per response-code class."""
+    return errors.response_code_breakdown(t.samples(spark, base_dir))
+
+
+def non_http_failures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per suite, the non-HTTP failures seen."""
+    return errors.non_http_failures(t.samples(spark, base_dir))
+
+
+def failure_message_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per suite, failures grouped by masked first message line."""
+    return errors.failure_message_groups(t.samples(spark, base_dir))
+
+
+def error_rate_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run, label and minute: failure share."""
+    return errors.error_rate_per_minute(t.samples(spark, base_dir))
+
+
+def error_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run, bursts of failures close together in time."""
+    return errors.error_bursts(t.samples(spark, base_dir))
+
+
+# -- latency and load ------------------------------------------------------------
+
+def throughput_per_second(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run and second: started requests, failures, mean latency."""
+    return latency.throughput_per_second(t.samples(spark, base_dir))
+
+
+def latency_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run and label, power-of-two latency histogram."""
+    return latency.latency_histogram(t.samples(spark, base_dir))
+
+
+def concurrency_latency_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run, latency against active virtual users."""
+    return latency.concurrency_latency_curve(t.samples(spark, base_dir))
+
+
+def steady_state_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run and label, statistics after the planned ramp-up."""
+    return latency.steady_state_statistics(t.samples(spark, base_dir), t.runs(spark, base_dir))
+
+
+def apdex_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run and label, the application performance index."""
+    return latency.apdex_by_label(t.samples(spark, base_dir))
+
+
+def slowest_samples_top_k(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run and label, the five slowest samples."""
+    return latency.slowest_samples_top_k(t.samples(spark, base_dir))
+
+
+def run_duration_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observed against planned run length, and the longest pause."""
+    return latency.run_duration_check(t.samples(spark, base_dir), t.runs(spark, base_dir))
+
+
+def endpoint_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per suite and endpoint template: samples, p90, error %."""
+    return latency.endpoint_rollup(t.samples(spark, base_dir))
+
+
+def release_tag_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per suite, release tag and label, pooled statistics."""
+    return latency.release_tag_statistics(t.samples(spark, base_dir), t.runs(spark, base_dir))
+
+
+# -- approximate -----------------------------------------------------------------
+
+def approx_label_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run and label, approximate p50/p90/p99."""
+    return approx.approx_label_percentiles(t.samples(spark, base_dir))
+
+
+def approx_distinct_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per suite and label, approximate distinct URLs."""
+    return approx.approx_distinct_urls(t.samples(spark, base_dir))
+
+
+def approx_history_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per suite and label, approximate p90/p99 over the whole history."""
+    return approx.approx_history_quantiles(t.samples(spark, base_dir))
+
+
+def heavy_hitter_error_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per suite, labels with a large share of failures."""
+    return approx.heavy_hitter_error_labels(t.samples(spark, base_dir))
+
+
+# -- history ---------------------------------------------------------------------
+
+def label_p90_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per suite and label, summary p90 per run and its change."""
+    return history.label_p90_history(t.summaries(spark, base_dir), t.runs(spark, base_dir))
+
+
+def rolling_baseline_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Summary p90 against the median of the five previous runs."""
+    return history.rolling_baseline_comparison(t.summaries(spark, base_dir),
+                                               t.runs(spark, base_dir))
+
+
+def ewma_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exponentially weighted p90 baseline per label."""
+    return history.ewma_baseline(t.summaries(spark, base_dir), t.runs(spark, base_dir))
+
+
+def change_point_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs where a label's p90 level shifted lastingly."""
+    return history.change_point_runs(t.summaries(spark, base_dir), t.runs(spark, base_dir))
+
+
+def _comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    return compare.comparison(t.samples(spark, base_dir), t.summaries(spark, base_dir),
+                              t.runs(spark, base_dir))
+
+
+def regression_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labels failing the gate in consecutive runs."""
+    return history.regression_streaks(_comparison(spark, base_dir))
+
+
+def flaky_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often labels flip between PASS and FAIL."""
+    return history.flaky_labels(_comparison(spark, base_dir))
+
+
+def top_regressions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 worst latency regressions across all runs."""
+    return history.top_regressions(_comparison(spark, base_dir))
+
+
+def label_set_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labels added or dropped between consecutive runs."""
+    return history.label_set_changes(t.samples(spark, base_dir), t.runs(spark, base_dir))
+
+
+def suite_monthly_pass_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per suite and month, gated runs passing the strict verdict."""
+    return history.suite_monthly_pass_rate(spark, release_gate(spark, base_dir),
+                                           t.runs(spark, base_dir))
+
+
+# -- storage listing -------------------------------------------------------------
+
+def file_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored objects under perf/."""
+    return catalog.file_catalog(t.objects(spark, base_dir))
+
+
+def latest_object(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The newest stored object and its prefix."""
+    return catalog.latest_object(t.objects(spark, base_dir))
+
+
+def object_prefixes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Objects per parent prefix."""
+    return catalog.object_prefixes(t.objects(spark, base_dir))
+
+
+def latest_n_objects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The two newest objects of every suite folder."""
+    return catalog.latest_n_objects(t.objects(spark, base_dir))
+
+
+def latest_two_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current and previous release object per suite folder."""
+    return catalog.latest_two_runs(t.objects(spark, base_dir))
+
+
+def storage_usage_by_prefix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Objects and bytes per top folder, month and storage class."""
+    return catalog.storage_usage_by_prefix(spark, t.objects(spark, base_dir))
+
+
+def unreferenced_objects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored objects no summary points to."""
+    return catalog.unreferenced_objects(t.objects(spark, base_dir), t.summaries(spark, base_dir))
+
+
+# -- artifacts and archives ------------------------------------------------------
+
+def first_artifact_by_name(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per workflow run, the first html-report artifact."""
+    return artifacts.first_artifact_by_name(t.artifacts(spark, base_dir))
+
+
+def report_artifact_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run, report artifacts and stored archives."""
+    return artifacts.report_artifact_status(t.runs(spark, base_dir), t.artifacts(spark, base_dir),
+                                            t.archives(spark, base_dir))
+
+
+def missing_run_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs lacking a log, summary, archive or report artifact."""
+    return artifacts.missing_run_outputs(t.runs(spark, base_dir), t.samples(spark, base_dir),
+                                         t.summaries(spark, base_dir),
+                                         t.archives(spark, base_dir),
+                                         t.artifacts(spark, base_dir))
+
+
+def validate_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Report archives whose statistics document is unusable."""
+    return archive_ops.validate_statistics(t.archives(spark, base_dir))
+
+
+def explode_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every accepted statistics document, one row per entry."""
+    return archive_ops.explode_statistics(t.archives(spark, base_dir))
+
+
+def export_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each run's newest report archive as a summary, Total last."""
+    return archive_ops.export_summary(t.archives(spark, base_dir)) \
+        .select(*archive_ops.SUMMARY_COLUMNS)
+
+
+def summary_vs_archive_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored summary p90 against the newest valid archive's."""
+    return reconcile.summary_vs_archive_diff(t.summaries(spark, base_dir),
+                                             archive_ops.export_summary(t.archives(spark, base_dir)))
+
+
+def summary_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Summary sample counts against counts from the log."""
+    return reconcile.summary_reconciliation(t.summaries(spark, base_dir),
+                                            t.samples(spark, base_dir))
+
+
+# -- models ----------------------------------------------------------------------
+
+def label_latency_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labels clustered by latency-distribution shape."""
+    return models.label_latency_clusters(t.samples(spark, base_dir))
+
+
+def run_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How unusual each run is against its suite's history."""
+    return models.run_anomaly_scores(t.samples(spark, base_dir), t.runs(spark, base_dir))
+
+
+def triage_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted triage (confirmed or noise) for failing runs."""
+    predictions, _ = models.triage_classifier(release_gate(spark, base_dir),
+                                              t.runs(spark, base_dir))
+    return predictions
