@@ -10,7 +10,7 @@ columns a report needs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadgate.functions.columns import count_where, server_error, valid_sample_condition
@@ -100,3 +100,16 @@ def out_of_order_samples(samples: DataFrame, max_lag_ms: int = 60000,
                     & (F.col("start_ms") < F.col("horizon") - max_lag_ms))
             .select("run_id", "seq", "start_ms",
                     (F.col("horizon") - F.col("start_ms")).alias("lag_ms")))
+
+
+def distinct_labels(samples: DataFrame) -> DataFrame:
+    """Each run's distinct labels in order of first appearance in its log.
+
+    position is the 0-based rank of the label's first line within the run;
+    the window holds one row per label of a run, never the run's samples.
+    """
+    firsts = valid_samples(samples, ["label"]).groupBy("run_id", "label") \
+        .agg(F.min("seq").alias("first_seq"))
+    order = Window.partitionBy("run_id").orderBy("first_seq")
+    return firsts.select("run_id", "label", "first_seq",
+                         (F.row_number().over(order) - 1).cast("int").alias("position"))

@@ -143,6 +143,11 @@ def out_of_order_samples(spark: SparkSession, base_dir: str) -> DataFrame:
     return samples_ops.out_of_order_samples(t.samples(spark, base_dir))
 
 
+def distinct_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each run's labels in order of first appearance."""
+    return samples_ops.distinct_labels(t.samples(spark, base_dir))
+
+
 def ingest_sample_logs(spark: SparkSession, base_dir: str) -> DataFrame:
     """The clean sample table: distinct valid lines, all columns as written."""
     return samples_ops.clean_samples(t.samples(spark, base_dir))
