@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from loadgate.functions.columns import (count_where, deviation_band, deviation_pct,
                                         label_status, nan_to_null, p90_difference, round2,
-                                        server_error, verdict_band, verdict_lenient,
-                                        verdict_strict)
+                                        server_error, valid_sample_condition, verdict_band,
+                                        verdict_lenient, verdict_strict)
 from loadgate.operators.runs import pair_releases
 from loadgate.operators.samples import valid_samples
 from loadgate.operators.summaries import runs_with_repeated_labels, total_error_pct
@@ -135,7 +135,8 @@ def gate_latest_release(samples: DataFrame, summaries: DataFrame, runs: DataFram
     the summaries of it and its previous run enter the comparison.
     """
     pairs = pair_releases(runs)
-    sampled = valid_samples(samples, []).select("run_id").distinct()
+    # Which runs have a valid sample needs no dedup: one row per run per task.
+    sampled = samples.where(valid_sample_condition()).select("run_id").distinct()
     newest = (pairs.join(sampled, "run_id", "left_semi")
               .groupBy("suite").agg(F.max_by(F.struct("run_id", "previous_run_id",
                                                       "run_number"), "run_number")

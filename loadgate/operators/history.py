@@ -175,21 +175,27 @@ def change_point_runs(summaries: DataFrame, runs: DataFrame, window_runs: int =
     For each run, the median p90 of up to ``window_runs`` earlier runs is
     compared with the median of this and up to ``window_runs - 1`` later runs.
     A run is a change point when both sides hold at least ``min_side`` values,
-    the medians differ by at least ``min_shift_pct`` percent, and the shift is
-    the largest within ``window_runs`` runs on either side (so one shift is
-    reported once).  ``segment`` numbers the stable stretch each point opens.
+    the medians differ by at least ``min_shift_pct`` percent, and its mean
+    shift is the largest within ``window_runs`` runs on either side (so one
+    shift is reported once, at the first run of the new level).  ``segment``
+    numbers the stable stretch each point opens.
     """
     rows = _ordered_summary_rows(summaries, runs).where(F.col("p90_ms").isNotNull())
     w = _label_history()
-    before = F.collect_list("p90_ms").over(w.rowsBetween(-window_runs, -1))
-    after = F.collect_list("p90_ms").over(w.rowsBetween(0, window_runs - 1))
-    rows = (rows.withColumn("_before", before).withColumn("_after", after)
+    before_frame = w.rowsBetween(-window_runs, -1)
+    after_frame = w.rowsBetween(0, window_runs - 1)
+    rows = (rows.withColumn("_before", F.collect_list("p90_ms").over(before_frame))
+            .withColumn("_after", F.collect_list("p90_ms").over(after_frame))
             .withColumn("level_before", _median(F.col("_before")))
             .withColumn("level_after", _median(F.col("_after")))
-            .withColumn("shift_pct", _change(F.col("level_after"), F.col("level_before"))))
+            .withColumn("shift_pct", _change(F.col("level_after"), F.col("level_before")))
+            .withColumn("_mean_shift", _change(F.avg("p90_ms").over(after_frame),
+                                               F.avg("p90_ms").over(before_frame))))
+    # Medians decide that a shift is real (a single spike moves no median); the
+    # mean shift peaks exactly at the first run of the new level, so it places it.
     qualifies = ((F.size("_before") >= min_side) & (F.size("_after") >= min_side)
                  & (F.abs(F.col("shift_pct")) >= min_shift_pct))
-    rows = rows.withColumn("_score", F.when(qualifies, F.abs(F.col("shift_pct"))))
+    rows = rows.withColumn("_score", F.when(qualifies, F.abs(F.col("_mean_shift"))))
     rows = rows.withColumn("_local", F.max("_score").over(w.rowsBetween(-window_runs, window_runs)))
     points = rows.where(F.col("_score").isNotNull() & (F.col("_score") == F.col("_local")))
     seg = Window.partitionBy("suite", "label").orderBy("run_number")
