@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadgate.operators import (approx, artifacts, catalog, compare, errors, history, latency,
-                                models, reconcile, statistics)
+                                models, reconcile, significance, statistics)
 from loadgate.operators import archives as archive_ops
 from loadgate.operators import runs as run_ops
 from loadgate.operators import samples as samples_ops
@@ -102,6 +102,12 @@ def gate_latest_release(spark: SparkSession, base_dir: str) -> DataFrame:
                                        t.summaries(spark, base_dir), t.runs(spark, base_dir))
 
 
+def latency_shift_significance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run and label, rank-sum test of latencies against the previous run."""
+    return significance.latency_shift_significance(t.samples(spark, base_dir),
+                                                   t.runs(spark, base_dir))
+
+
 def run_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Strict and lenient run verdicts."""
     return compare.run_verdicts(t.samples(spark, base_dir), t.summaries(spark, base_dir))
