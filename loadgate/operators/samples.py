@@ -10,6 +10,9 @@ columns a report needs.
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,14 +22,35 @@ from loadgate.policy import DEFAULT_POLICY, GatePolicy
 
 KEY = ["run_id", "seq"]
 
+_DEDUPLICATED = contextvars.ContextVar("loadgate_deduplicated_input", default=False)
+
+
+@contextlib.contextmanager
+def deduplicated_input():
+    """Plans built inside this block treat sample inputs as already distinct.
+
+    Use it for reports over the clean sample table written by the ingest job
+    (one row per run and seq): the per-report deduplication -- a shuffle of
+    every projected column of the largest table -- is then skipped.
+    """
+    token = _DEDUPLICATED.set(True)
+    try:
+        yield
+    finally:
+        _DEDUPLICATED.reset(token)
+
 
 def valid_samples(samples: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Distinct valid samples, projected to ``run_id``, ``seq`` and ``columns``.
 
     With ``columns=None`` all columns are kept and whole rows are compared.
     The filter runs before the distinct, so it reaches the Parquet scan.
+    Inside ``deduplicated_input()`` the distinct is skipped.
     """
     rows = samples.where(valid_sample_condition())
+    if _DEDUPLICATED.get():
+        return rows if columns is None else \
+            rows.select(*list(dict.fromkeys(KEY + list(columns))))
     if columns is None:
         return rows.distinct()
     wanted = list(dict.fromkeys(KEY + list(columns)))
