@@ -26,11 +26,20 @@ def valid_sample_condition() -> Column:
             & F.col("success").isNotNull())
 
 
+# A plain decimal number, optionally signed and with an exponent ("1.5", "-2", "1e3").
+DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def parse_percent(c) -> Column:
-    """'1.50%', ' 1.5 ' and '1.5' all give 1.5; blank or unreadable gives null."""
+    """'1.50%', ' 1.5 ' and '1.5' all give 1.5; blank or unreadable text gives null.
+
+    Every '%' is removed and surrounding white space trimmed; only decimal
+    number text is read, so words such as 'NaN' or 'Infinity' give null too.
+    """
     text = F.regexp_replace(F.regexp_replace(col_(c).cast("string"), "%", ""),
                             r"^\s+|\s+$", "")
-    return F.when(text == "", F.lit(None).cast("double")).otherwise(text.try_cast("double"))
+    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double")) \
+        .otherwise(F.lit(None).cast("double"))
 
 
 def nan_to_null(c) -> Column:

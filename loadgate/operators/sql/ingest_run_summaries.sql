@@ -1,7 +1,7 @@
 -- Typed summary rows: parsed error %, NaN as null, Total and repeat flags.
 SELECT run_id, suite, object_key, seq, label, label = 'Total' AS is_total,
        count(*) OVER (PARTITION BY object_key, label) > 1 AS dup_label, samples, error_count,
-       TRY_CAST(NULLIF(trim(replace(error_pct, '%', '')), '') AS DOUBLE) AS error_pct,
+       CASE WHEN regexp_full_match(trim(replace(error_pct, '%', '')), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(trim(replace(error_pct, '%', '')) AS DOUBLE) END AS error_pct,
        CASE WHEN isnan(mean_ms) THEN NULL ELSE mean_ms END AS mean_ms,
        CASE WHEN isnan(min_ms) THEN NULL ELSE min_ms END AS min_ms,
        CASE WHEN isnan(max_ms) THEN NULL ELSE max_ms END AS max_ms,

@@ -170,3 +170,11 @@ def test_self_comparison_gives_zero_deviation(spark, small_dir):
     rows = compare.compare_labels(compare.label_errors(samples), summaries, pairs)
     bad = rows.where("p90_current IS NOT NULL AND p90_current <> 0 AND deviation_pct <> 0")
     assert bad.count() == 0
+
+
+def test_parse_percent_reads_only_decimal_text(spark):
+    from loadgate.functions.columns import parse_percent
+    values = ["1.50%", "1.5", " 1.5 ", "%", "", None, "NaN", "Infinity", "abc", "1e2", "-0.5%", ".5"]
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    got = [r.p for r in df.select(parse_percent("s").alias("p")).collect()]
+    assert got == [1.5, 1.5, 1.5, None, None, None, None, None, None, 100.0, -0.5, 0.5]
