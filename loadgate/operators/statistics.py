@@ -85,3 +85,58 @@ def statistics_with_total(samples: DataFrame) -> DataFrame:
     order = Window.partitionBy("run_id").orderBy("is_total", "_first_seq")
     return agg.select("run_id", F.row_number().over(order).alias("seq"), "label",
                       "is_total", *STAT_COLUMNS)
+
+
+# -- the same statistics from mergeable value histograms -------------------------
+
+HISTOGRAM_SCHEMA = ("run_id string, label string, elapsed_ms bigint, n bigint, failures bigint, "
+                    "first_start bigint, last_end bigint, bytes bigint, sent_bytes bigint")
+
+
+def value_histogram(valid: DataFrame) -> DataFrame:
+    """Per (run_id, label, elapsed_ms): counts and sums that merge by addition.
+
+    Histograms of disjoint sets of samples combine with ``merge_histograms``,
+    so a stream can keep one per micro-batch and still get exact statistics.
+    """
+    return valid.groupBy("run_id", "label", "elapsed_ms").agg(
+        F.count(F.lit(1)).alias("n"), count_where(~F.col("success")).alias("failures"),
+        F.min("start_ms").alias("first_start"),
+        F.max(F.col("start_ms") + F.col("elapsed_ms")).alias("last_end"),
+        F.sum("bytes").alias("bytes"), F.sum("sent_bytes").alias("sent_bytes"))
+
+
+def merge_histograms(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("run_id", "label", "elapsed_ms").agg(
+        F.sum("n").alias("n"), F.sum("failures").alias("failures"),
+        F.min("first_start").alias("first_start"), F.max("last_end").alias("last_end"),
+        F.sum("bytes").alias("bytes"), F.sum("sent_bytes").alias("sent_bytes"))
+
+
+def statistics_from_histogram(hist: DataFrame) -> DataFrame:
+    """label_statistics computed from a merged value histogram.
+
+    Nearest rank k = ceil(p * n / 100) is computed in integers; the value is
+    the smallest one whose running count reaches k.  The windows run over
+    the distinct latencies of one (run, label), not over its samples.
+    """
+    keys = ["run_id", "label"]
+    running = Window.partitionBy(*keys).orderBy("elapsed_ms") \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    h = (hist.withColumn("_cum", F.sum("n").over(running))
+         .withColumn("_total", F.sum("n").over(Window.partitionBy(*keys))))
+
+    def rank_value(p: int):
+        k = F.floor((F.col("_total") * p + 99) / 100)
+        return F.min(F.when(F.col("_cum") >= k, F.col("elapsed_ms"))).cast("double")
+
+    agg = h.groupBy(*keys).agg(
+        F.sum("n").alias("samples"), F.sum("failures").cast("long").alias("error_count"),
+        F.sum(F.col("elapsed_ms") * F.col("n")).alias("_sum_elapsed"),
+        F.min("elapsed_ms").cast("double").alias("min_ms"),
+        F.max("elapsed_ms").cast("double").alias("max_ms"),
+        rank_value(90).alias("p90_ms"), rank_value(95).alias("p95_ms"),
+        rank_value(99).alias("p99_ms"),
+        F.min("first_start").alias("_first_start"), F.max("last_end").alias("_last_end"),
+        F.sum("bytes").alias("_bytes"), F.sum("sent_bytes").alias("_sent_bytes"))
+    return finish(agg).select("run_id", "label", *STAT_COLUMNS)

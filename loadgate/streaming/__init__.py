@@ -1,15 +1,20 @@
 """Structured Streaming jobs over request logs and summaries as they arrive.
 
-Two patterns are used:
+Every job first drops lines it has already seen, with native streaming
+state keyed by (run_id, seq) (RocksDB-backed, restored from the checkpoint),
+so a restart neither loses nor repeats lines.  Then:
 
-* Native streaming state where the result does not depend on arrival order:
-  ``dropDuplicates`` on (run_id, seq) for exactly-once ingest and dedup, and
-  streaming aggregates for run progress and 5xx alerts.  Progress lives in the
-  checkpoint, so a restart neither loses nor repeats lines.
-* Run-partitioned recompute where a result depends on the whole run (log
-  order, percentiles, the previous run): each micro-batch is staged into a
-  table partitioned by run_id and batch id, and every run the batch touched
-  is recomputed from its staged rows and replaced in the result table.  A
-  replayed batch rewrites the same staged partition, so results do not depend
-  on batch boundaries, arrival order or restarts.
+* Order-independent results use streaming sinks directly: the clean sample
+  table and quarantine (file sinks), run progress and 5xx alerts
+  (streaming aggregates with idempotent per-batch writes).
+* Results built from mergeable pieces stage small per-batch partials under
+  run_id/batch_id -- per-label server errors and first line for the gate,
+  value histograms for label statistics -- and recompute only the runs a
+  batch touched from those partials.
+* Results that depend on log order (late-row windows) stage the distinct
+  lines of the batch and recompute the touched runs from them.
+
+A replayed batch rewrites the same staged partition, and each touched run's
+result partition is replaced as a whole, so results do not depend on batch
+boundaries, arrival order or restarts.
 """

@@ -13,7 +13,8 @@ from loadgate.operators import compare
 from loadgate.operators.ordered import prefix_max
 from loadgate.operators.runs import pair_releases
 from loadgate.operators.samples import quarantine
-from loadgate.operators.statistics import label_statistics
+from loadgate.operators.statistics import (HISTOGRAM_SCHEMA, merge_histograms,
+                                           statistics_from_histogram, value_histogram)
 from loadgate.policy import DEFAULT_POLICY, GatePolicy
 from loadgate.sources.tables import SAMPLE_SCHEMA, SUMMARY_SCHEMA
 
@@ -206,14 +207,15 @@ def _recompute_sink(staging_path: str, result_path: str,
                     side: Callable[[DataFrame], DataFrame] | None = None,
                     side_path: str | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
+        # The stream is deduplicated upstream, so staged lines are distinct.
         spark = batch.sparkSession
-        batch = batch.where(valid_sample_condition()).dropDuplicates(KEY).persist()
+        batch = batch.persist()
         _stage(batch, staging_path, batch_id)
         runs = _touched_runs(batch)
         batch.unpersist()
         if not runs:
             return
-        staged = _staged(spark, staging_path, SAMPLE_SCHEMA, runs).dropDuplicates(KEY)
+        staged = _staged(spark, staging_path, SAMPLE_SCHEMA, runs)
         replace_runs(compute(staged), runs, result_path)
         if side is not None:
             replace_runs(side(staged), runs, side_path)
@@ -267,17 +269,38 @@ def stream_label_windows(lines: DataFrame, out_path: str, checkpoint: str,
     sink = _recompute_sink(f"{out_path}/_staged", f"{out_path}/windows",
                            lambda s: label_windows(s, max_late_ms),
                            lambda s: late_counts(s, max_late_ms), f"{out_path}/late")
-    return _trigger(lines.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint),
-                    available_now, interval).start()
+    return _trigger(_valid_distinct(lines).writeStream.foreachBatch(sink)
+                    .option("checkpointLocation", checkpoint), available_now, interval).start()
 
 
 def upsert_label_statistics(lines: DataFrame, out_path: str, checkpoint: str,
                             available_now: bool = False,
                             interval: str = "30 seconds") -> StreamingQuery:
-    """Keep per-run, per-label statistics current: touched runs are recomputed."""
-    sink = _recompute_sink(f"{out_path}/_staged", f"{out_path}/statistics", label_statistics)
-    return _trigger(lines.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint),
-                    available_now, interval).start()
+    """Keep per-run, per-label statistics current as lines arrive.
+
+    Streaming state drops lines already seen, so each micro-batch holds new
+    lines only.  The batch is reduced to a value histogram per (run, label,
+    elapsed_ms) and staged under its batch id; the statistics of every run it
+    touched are then recomputed from the merged histograms -- work that
+    grows with the run's distinct latencies, not its lines -- and replaced.
+    """
+    staging, result = f"{out_path}/_histograms", f"{out_path}/statistics"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        hist = value_histogram(batch).persist()
+        _stage(hist, staging, batch_id)
+        runs = _touched_runs(hist)
+        hist.unpersist()
+        if runs:
+            merged = merge_histograms(_staged(spark, staging, HISTOGRAM_SCHEMA, runs))
+            replace_runs(statistics_from_histogram(merged), runs, result)
+
+    return _trigger(_valid_distinct(lines).writeStream.foreachBatch(write)
+                    .option("checkpointLocation", checkpoint), available_now, interval).start()
+
+
+LABEL_PARTIAL_SCHEMA = "suite string, run_id string, label string, errors_5xx bigint, first_seq bigint"
 
 
 def stream_release_gate(lines: DataFrame, summary_rows: DataFrame, runs: DataFrame,
@@ -286,13 +309,16 @@ def stream_release_gate(lines: DataFrame, summary_rows: DataFrame, runs: DataFra
                         interval: str = "30 seconds") -> list[StreamingQuery]:
     """Re-gate runs as their log lines and summary rows arrive.
 
-    A batch of either stream is staged; then every touched run, and every run
-    whose previous run was touched, is re-gated from the staged rows and its
-    report replaced.
+    Log lines are deduplicated by streaming state and each micro-batch is
+    reduced to per-(run, label) partials -- server errors and first line --
+    which merge by sum and min.  Summary rows are staged as they come.  After
+    either kind of batch, every touched run and every run whose previous run
+    was touched is re-gated from the merged partials and its report replaced.
     """
     spark = lines.sparkSession
-    samples_stage, summaries_stage = f"{out_path}/_staged_samples", f"{out_path}/_staged_summaries"
-    pairs = pair_releases(runs).select("run_id", "previous_run_id")
+    partials_stage = f"{out_path}/_label_partials"
+    summaries_stage = f"{out_path}/_staged_summaries"
+    pairs = pair_releases(runs).select("run_id", "previous_run_id", "run_number")
 
     def regate(touched: list[str]) -> None:
         ids = spark.createDataFrame([(r,) for r in touched], "run_id string")
@@ -301,34 +327,40 @@ def stream_release_gate(lines: DataFrame, summary_rows: DataFrame, runs: DataFra
         affected = [r.run_id for r in ids.union(followers).distinct().collect()]
         previous = [r.previous_run_id for r in pairs.where(F.col("run_id").isin(affected))
                     .where(F.col("previous_run_id").isNotNull()).collect()]
-        samples = _staged_or_empty(spark, samples_stage, SAMPLE_SCHEMA, affected)
+        partials = _staged_or_empty(spark, partials_stage, LABEL_PARTIAL_SCHEMA, affected)
+        per_label = partials.groupBy("suite", "run_id", "label").agg(
+            F.sum("errors_5xx").alias("errors_5xx"), F.min("first_seq").alias("first_seq"))
         summaries = _staged_or_empty(spark, summaries_stage, SUMMARY_SCHEMA,
                                      list(set(affected) | set(previous)))
-        gate = compare.release_gate(samples, summaries, runs, policy)
+        rows = compare.compare_labels(per_label, summaries, pairs, policy)
+        gate = compare.add_gate_columns(rows, summaries, policy).select(*compare.GATE_COLUMNS)
         replace_runs(gate, affected, f"{out_path}/gate")
 
     def on_samples(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.where(valid_sample_condition()).dropDuplicates(KEY).persist()
-        _stage(batch, samples_stage, batch_id)
-        touched = _touched_runs(batch)
-        batch.unpersist()
+        partial = batch.groupBy("suite", "run_id", "label").agg(
+            count_where(server_error("response_code", policy.server_error_codes))
+            .alias("errors_5xx"), F.min("seq").alias("first_seq")).persist()
+        _stage(partial, partials_stage, batch_id)
+        touched = _touched_runs(partial)
+        partial.unpersist()
         if touched:
             regate(touched)
 
     def on_summaries(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(["object_key", "seq"]).persist()
+        batch = batch.persist()
         _stage(batch, summaries_stage, batch_id)
         touched = _touched_runs(batch)
         batch.unpersist()
         if touched:
             regate(touched)
 
-    q1 = _trigger(lines.writeStream.foreachBatch(on_samples)
+    q1 = _trigger(_valid_distinct(lines).writeStream.foreachBatch(on_samples)
                   .option("checkpointLocation", f"{checkpoint}/samples"),
                   available_now, interval).start()
     if available_now:
         q1.awaitTermination()
-    q2 = _trigger(summary_rows.writeStream.foreachBatch(on_summaries)
+    q2 = _trigger(summary_rows.dropDuplicates(["object_key", "seq"]).writeStream
+                  .foreachBatch(on_summaries)
                   .option("checkpointLocation", f"{checkpoint}/summaries"),
                   available_now, interval).start()
     return [q1, q2]

@@ -118,3 +118,14 @@ def test_anomaly_scores_rank_runs_within_suites(spark, small_dir):
         assert [r.rank_in_suite for r in ranked] == list(range(1, len(ranked) + 1))
         scores = [r.anomaly_score for r in ranked]
         assert scores == sorted(scores, reverse=True)
+
+
+def test_histogram_statistics_equal_direct_statistics(spark, medium_dir):
+    from loadgate.operators import statistics
+    from tests.frames import assert_same_rows
+    samples = t.samples(spark, medium_dir)
+    valid = sample_ops.valid_samples(samples, statistics.STAT_INPUT)
+    halves = [statistics.value_histogram(valid.where(F.col("seq") % 2 == i)) for i in (0, 1)]
+    merged = statistics.merge_histograms(halves[0].unionByName(halves[1]))
+    assert_same_rows(statistics.statistics_from_histogram(merged).toPandas(),
+                     statistics.label_statistics(samples).toPandas())
