@@ -163,10 +163,17 @@ def _read_optional(spark: SparkSession, path: str, schema: str) -> DataFrame | N
 
 # -- run-partitioned recompute ---------------------------------------------------
 
-def _stage(batch: DataFrame, staging_path: str, batch_id: int) -> None:
-    """Write a batch under run_id/batch_id; a replay replaces the same partitions."""
-    (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def _stage(batch: DataFrame, staging_path: str, batch_id: int, per_run_file: bool = False) -> None:
+    """Write a batch under run_id/batch_id; a replay replaces the same partitions.
+
+    ``per_run_file`` gathers each run's rows into one file first; use it for
+    small per-run partials, not for raw lines, where a hot run would then
+    land in one task.
+    """
+    rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    if per_run_file:
+        rows = rows.repartition("run_id")
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id", "batch_id").parquet(staging_path))
 
 
@@ -183,7 +190,8 @@ def _staged(spark: SparkSession, staging_path: str, schema: str, run_ids: list[s
 def replace_runs(result: DataFrame, run_ids: list[str], result_path: str) -> None:
     """Replace the result partitions of ``run_ids``; a run with no rows gets a marker."""
     spark = result.sparkSession
-    result = result.withColumn(PLACEHOLDER, F.lit(False))
+    # Used for the rows and for the runs present: compute it once.
+    result = result.withColumn(PLACEHOLDER, F.lit(False)).persist()
     present = result.select("run_id").distinct()
     ids = spark.createDataFrame([(r,) for r in run_ids], "run_id string")
     markers = ids.join(present, "run_id", "left_anti")
@@ -191,8 +199,10 @@ def replace_runs(result: DataFrame, run_ids: list[str], result_path: str) -> Non
         if c not in ("run_id", PLACEHOLDER):
             markers = markers.withColumn(c, F.lit(None).cast(dtype))
     markers = markers.withColumn(PLACEHOLDER, F.lit(True)).select(*result.columns)
-    (result.unionByName(markers).write.mode("overwrite")
+    # Result rows per run are few (labels or windows): one file per run.
+    (result.unionByName(markers).repartition("run_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(result_path))
+    result.unpersist()
 
 
 def read_run_results(spark: SparkSession, result_path: str, schema: str) -> DataFrame:
@@ -289,7 +299,7 @@ def upsert_label_statistics(lines: DataFrame, out_path: str, checkpoint: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         hist = value_histogram(batch).persist()
-        _stage(hist, staging, batch_id)
+        _stage(hist, staging, batch_id, per_run_file=True)
         runs = _touched_runs(hist)
         hist.unpersist()
         if runs:
@@ -340,7 +350,7 @@ def stream_release_gate(lines: DataFrame, summary_rows: DataFrame, runs: DataFra
         partial = batch.groupBy("suite", "run_id", "label").agg(
             count_where(server_error("response_code", policy.server_error_codes))
             .alias("errors_5xx"), F.min("seq").alias("first_seq")).persist()
-        _stage(partial, partials_stage, batch_id)
+        _stage(partial, partials_stage, batch_id, per_run_file=True)
         touched = _touched_runs(partial)
         partial.unpersist()
         if touched:
@@ -348,7 +358,7 @@ def stream_release_gate(lines: DataFrame, summary_rows: DataFrame, runs: DataFra
 
     def on_summaries(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        _stage(batch, summaries_stage, batch_id)
+        _stage(batch, summaries_stage, batch_id, per_run_file=True)
         touched = _touched_runs(batch)
         batch.unpersist()
         if touched:
