@@ -1,8 +1,8 @@
 """Storage listings as tables: prefixes, newest objects and release discovery.
 
-The comparer picks releases from a bucket listing: the newest object names
-the suite folder and the two newest objects in it are the current and
-previous release.  Here the listing is a DataFrame (``key``,
+Release discovery from a bucket listing: the newest object names the suite
+folder and the two newest objects in it are the current and previous
+release.  Here the listing is a DataFrame (``key``,
 ``last_modified``, ``size``, ...) and every step is a filter, aggregate or a
 per-folder ranking, applied to all folders at once.  Ties on time go to the
 smaller key (code-point order, which is how Spark compares strings).

@@ -1,8 +1,8 @@
 """Exported run summaries: typing, repeated labels, and the run error rate.
 
 A summary has one row per label plus, normally, a ``Total`` row last.  The
-comparer joins it one row per label, so a summary that repeats a label is a
-violation and withholds that run from comparisons.
+release comparison joins it one row per label, so a summary that repeats a
+label is a violation and withholds that run from comparisons.
 """
 
 from __future__ import annotations

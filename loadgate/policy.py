@@ -1,9 +1,9 @@
 """Gate policy: which codes are server errors and where the limits sit.
 
-The defaults are the comparer's own rules: codes 500-503 count as server
-errors (504 does not), a label passes when it has none and its 90th
-percentile deviation is at least -10 %, and a run passes the strict verdict
-when its error percentage and its server-error total are both at most 1.
+The defaults: codes 500-503 count as server errors (504 does not), a label
+passes when it has none and its 90th percentile deviation is at least -10 %,
+and a run passes the strict verdict when its error percentage and its
+server-error total are both at most 1.
 """
 
 from __future__ import annotations
