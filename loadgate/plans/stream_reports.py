@@ -43,7 +43,7 @@ def stream_run_progress(spark: SparkSession, base_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream-progress")
     jobs.await_all([jobs.run_progress(_lines(spark, base_dir), f"{root}/progress",
                                       f"{root}/_checkpoint", available_now=True)])
-    return spark.read.parquet(f"{root}/progress")
+    return jobs.run_progress_result(spark, f"{root}/progress")
 
 
 def stream_5xx_alerts(spark: SparkSession, base_dir: str) -> DataFrame:

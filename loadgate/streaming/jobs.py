@@ -16,10 +16,10 @@ from loadgate.operators.samples import quarantine
 from loadgate.operators.statistics import (HISTOGRAM_SCHEMA, merge_histograms,
                                            statistics_from_histogram, value_histogram)
 from loadgate.policy import DEFAULT_POLICY, GatePolicy
+from loadgate.sources.sinks import read_replaced, replace_partitions
 from loadgate.sources.tables import SAMPLE_SCHEMA, SUMMARY_SCHEMA
 
 KEY = ["run_id", "seq"]
-PLACEHOLDER = "_placeholder"
 
 
 # -- sources and triggers --------------------------------------------------------
@@ -90,8 +90,9 @@ def run_progress(lines: DataFrame, out_path: str, checkpoint: str,
                  interval: str = "10 seconds") -> StreamingQuery:
     """Live per-run totals: samples, failures, server errors, last start, peak users.
 
-    The aggregate state holds one row per run; each batch rewrites the small
-    progress table, so a replayed batch leaves the same table.
+    The aggregate state holds one row per run; each batch writes a snapshot
+    of all runs under its batch id (a replay rewrites the same snapshot), and
+    ``run_progress_result`` reads the latest one.
     """
     progress = _valid_distinct(lines).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("samples"), count_where(~F.col("success")).alias("failures"),
@@ -100,12 +101,25 @@ def run_progress(lines: DataFrame, out_path: str, checkpoint: str,
         F.max("start_ms").alias("last_start_ms"), F.max("all_threads").alias("peak_threads"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).coalesce(1).write
+         .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(out_path))
 
     return _trigger(progress.writeStream.outputMode("complete").foreachBatch(write)
                     .option("checkpointLocation", checkpoint), available_now, interval).start()
 
 
+PROGRESS_SCHEMA = ("run_id string, samples bigint, failures bigint, server_errors bigint, "
+                   "last_start_ms bigint, peak_threads int, batch_id bigint")
+
+
+def run_progress_result(spark: SparkSession, out_path: str) -> DataFrame:
+    """The latest progress snapshot."""
+    snapshots = spark.read.schema(PROGRESS_SCHEMA).parquet(out_path)
+    latest = snapshots.agg(F.max("batch_id").alias("batch_id"))
+    return snapshots.join(latest, "batch_id").drop("batch_id")
+
+
 def alerts_5xx(lines: DataFrame, out_path: str, checkpoint: str, threshold: int = 5,
                policy: GatePolicy = DEFAULT_POLICY, available_now: bool = False,
                interval: str = "10 seconds") -> StreamingQuery:
@@ -125,8 +139,8 @@ def alerts_5xx(lines: DataFrame, out_path: str, checkpoint: str, threshold: int
     spark = lines.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch.write.mode("overwrite").parquet(f"{out_path}/counts/batch_id={batch_id}")
+        batch = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+        _write_batch(batch, f"{out_path}/counts")
         crossing = batch.where(F.col("errors_5xx") >= threshold)
         earlier = _read_optional(spark, f"{out_path}/alerts",
                                  "run_id string, label string, window_start bigint, "
@@ -138,13 +152,19 @@ def alerts_5xx(lines: DataFrame, out_path: str, checkpoint: str, threshold: int
             same = ((F.col("run_id") == F.col("_r")) & F.col("label").eqNullSafe(F.col("_l"))
                     & (F.col("window_start") == F.col("_w")))
             crossing = crossing.join(earlier, same, "left_anti")
-        crossing.write.mode("overwrite").parquet(f"{out_path}/alerts/batch_id={batch_id}")
+        _write_batch(crossing, f"{out_path}/alerts")
         batch.unpersist()
 
     return _trigger(counts.writeStream.outputMode("update").foreachBatch(write)
                     .option("checkpointLocation", checkpoint), available_now, interval).start()
 
 
+def _write_batch(rows: DataFrame, path: str) -> None:
+    """Write one batch's rows under batch_id=N; a replay replaces only that folder."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(path))
+
+
 def alerts_5xx_result(spark: SparkSession, out_path: str, threshold: int = 5) -> DataFrame:
     """Current alert table: windows at or over the threshold with their final count."""
     counts = spark.read.schema("run_id string, label string, window_start bigint, "
@@ -189,27 +209,13 @@ def _staged(spark: SparkSession, staging_path: str, schema: str, run_ids: list[s
 
 def replace_runs(result: DataFrame, run_ids: list[str], result_path: str) -> None:
     """Replace the result partitions of ``run_ids``; a run with no rows gets a marker."""
-    spark = result.sparkSession
-    # Used for the rows and for the runs present: compute it once.
-    result = result.withColumn(PLACEHOLDER, F.lit(False)).persist()
-    present = result.select("run_id").distinct()
-    ids = spark.createDataFrame([(r,) for r in run_ids], "run_id string")
-    markers = ids.join(present, "run_id", "left_anti")
-    for c, dtype in result.dtypes:
-        if c not in ("run_id", PLACEHOLDER):
-            markers = markers.withColumn(c, F.lit(None).cast(dtype))
-    markers = markers.withColumn(PLACEHOLDER, F.lit(True)).select(*result.columns)
-    # Result rows per run are few (labels or windows): one file per run.
-    (result.unionByName(markers).repartition("run_id").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(result_path))
-    result.unpersist()
+    ids = result.sparkSession.createDataFrame([(r,) for r in run_ids], "run_id string")
+    replace_partitions(result, ids, result_path)
 
 
 def read_run_results(spark: SparkSession, result_path: str, schema: str) -> DataFrame:
     """The current rows of a run-partitioned result table (markers dropped)."""
-    rows = spark.read.schema(f"{schema}, {PLACEHOLDER} boolean").parquet(result_path)
-    columns = [field.strip().split(" ")[0] for field in schema.split(",")]
-    return rows.where(~F.col(PLACEHOLDER)).select(*columns)
+    return read_replaced(spark, result_path, schema)
 
 
 def _recompute_sink(staging_path: str, result_path: str,

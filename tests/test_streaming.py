@@ -109,7 +109,7 @@ def test_progress_and_alerts(spark, lines, tmp_out):
         jobs.run_progress(s, f"{out}/progress", f"{out}/ckpt-p", available_now=True),
         jobs.alerts_5xx(s, f"{out}/alerts", f"{out}/ckpt-a", threshold=1, available_now=True)])
     valid = sample_ops.valid_samples(lines)
-    progress = {r.run_id: r.samples for r in spark.read.parquet(f"{out}/progress").collect()}
+    progress = {r.run_id: r.samples for r in jobs.run_progress_result(spark, f"{out}/progress").collect()}
     assert progress == {r.run_id: r["count"] for r in valid.groupBy("run_id").count().collect()}
     alerts = jobs.alerts_5xx_result(spark, f"{out}/alerts", threshold=1)
     want = (valid.where(F.col("response_code").isin("500", "501", "502", "503"))
