@@ -107,3 +107,33 @@ def error_bursts(samples: DataFrame, max_gap_ms: int = 5000, min_failures: int =
                  F.count(F.lit(1)).alias("failures"),
                  F.countDistinct("label").alias("labels"))
             .where(F.col("failures") >= min_failures))
+
+
+def run_error_timeline(samples: DataFrame, runs: DataFrame, min_error_pct: float = 5.0,
+                       min_samples: int = 10) -> DataFrame:
+    """Per run and label, the first minute whose failure share reaches ``min_error_pct``.
+
+    Minutes with fewer than ``min_samples`` samples are ignored.  The onset
+    is placed against the run's first request: ``minutes_in`` counts whole
+    minutes from it, and ``in_ramp_up`` tells whether the onset minute starts
+    before the planned ramp-up ended -- failures while load is still rising
+    point at capacity, failures in the steady phase at the release.
+    """
+    minutes = error_rate_per_minute(samples)
+    onset = (minutes.where((F.col("samples") >= min_samples)
+                           & (F.col("error_pct") >= min_error_pct))
+             .groupBy("run_id", "label")
+             .agg(F.min_by(F.struct("minute_start", "samples", "failures", "error_pct"),
+                           "minute_start").alias("o")))
+    start = (valid_samples(samples, ["start_ms"]).groupBy("run_id")
+             .agg(F.min("start_ms").alias("_run_start"))
+             .join(runs.select("run_id", "suite", "ramp_up_s"), "run_id"))
+    rows = onset.join(start, "run_id")
+    return rows.select(
+        "suite", "run_id", "label", F.col("o.minute_start").alias("onset_minute_start"),
+        F.floor((F.col("o.minute_start") - F.floor(F.col("_run_start") / 60000) * 60000) / 60000)
+        .cast("int").alias("minutes_in"),
+        (F.col("o.minute_start") < F.col("_run_start") + F.col("ramp_up_s") * 1000)
+        .alias("in_ramp_up"),
+        F.col("o.samples").alias("samples"), F.col("o.failures").alias("failures"),
+        F.col("o.error_pct").alias("error_pct"))

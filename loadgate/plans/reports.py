@@ -186,6 +186,11 @@ def error_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
     return errors.error_bursts(t.samples(spark, base_dir))
 
 
+def run_error_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run and label, when failures first reach 5 % of a minute's requests."""
+    return errors.run_error_timeline(t.samples(spark, base_dir), t.runs(spark, base_dir))
+
+
 # -- latency and load ------------------------------------------------------------
 
 def throughput_per_second(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -367,6 +372,13 @@ def missing_run_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
                                          t.artifacts(spark, base_dir))
 
 
+def runner_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per CI runner, aborted, resumed and restarted runs and duration overrun."""
+    samples, runs = t.samples(spark, base_dir), t.runs(spark, base_dir)
+    return artifacts.runner_health(runs, samples_ops.run_completeness(samples, runs),
+                                   latency.run_duration_check(samples, runs))
+
+
 def validate_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Report archives whose statistics document is unusable."""
     return archive_ops.validate_statistics(t.archives(spark, base_dir))

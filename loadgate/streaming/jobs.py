@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -175,10 +176,13 @@ def alerts_5xx_result(spark: SparkSession, out_path: str, threshold: int = 5) ->
 
 
 def _read_optional(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The table at ``path``, or None before its first write."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return None
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return None
+        raise
 
 
 # -- run-partitioned recompute ---------------------------------------------------
@@ -385,5 +389,7 @@ def stream_release_gate(lines: DataFrame, summary_rows: DataFrame, runs: DataFra
 def _staged_or_empty(spark: SparkSession, path: str, schema: str, run_ids: list[str]) -> DataFrame:
     try:
         return _staged(spark, path, schema, run_ids)
-    except Exception:
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
         return spark.createDataFrame([], schema)
