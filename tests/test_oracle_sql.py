@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from loadgate.plans import reports
+from loadgate.plans import reports, stream_reports
 from tests.frames import assert_same_rows
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "loadgate" / "operators" / "sql"
@@ -31,6 +31,7 @@ def test_query_matches_sql(spark, data_root, folder, name):
     base = os.path.join(data_root, folder)
     con = duck(base)
     expected = con.sql((SQL_DIR / f"{name}.sql").read_text()).df()
-    actual = getattr(reports, name)(spark, base).toPandas()
+    fn = getattr(reports, name, None) or getattr(stream_reports, name)
+    actual = fn(spark, base).toPandas()
     assert list(actual.columns) == list(expected.columns)
     assert_same_rows(actual, expected)
