@@ -162,3 +162,26 @@ def run_verdicts(samples: DataFrame, summaries: DataFrame,
     return rows.select("run_id", "total_error_pct", "total_5xx",
                        verdict_strict(*args).alias("verdict_strict"),
                        verdict_lenient(*args).alias("verdict_lenient"))
+
+
+def compare_with_last_passing(samples: DataFrame, summaries: DataFrame, runs: DataFrame,
+                              policy: GatePolicy = DEFAULT_POLICY) -> DataFrame:
+    """Compare each run with the latest earlier run of its suite that passed.
+
+    The baseline is the nearest earlier run (suite order) whose strict run
+    verdict is PASS, so a failed release never becomes the next baseline.
+    The window runs over the runs table, one row per run.  Columns are those
+    of compare_releases with ``baseline_run_id`` for the baseline.
+    """
+    verdicts = run_verdicts(samples, summaries, policy).select("run_id", "verdict_strict")
+    order = pair_releases(runs).select("suite", "run_id", "run_number") \
+        .join(verdicts, "run_id", "left")
+    earlier = Window.partitionBy("suite").orderBy("run_number") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    passing = F.when(F.col("verdict_strict") == "PASS", F.col("run_id"))
+    pairs = order.select("run_id", "run_number",
+                         F.last(passing, ignorenulls=True).over(earlier).alias("previous_run_id"))
+    rows = compare_labels(label_errors(samples, policy), summaries, pairs, policy)
+    return rows.select("suite", "run_id", F.col("previous_run_id").alias("baseline_run_id"),
+                       "label", "errors_5xx", "p90_previous", "p90_current", "p90_difference",
+                       "deviation_pct", "status")

@@ -102,6 +102,12 @@ def gate_latest_release(spark: SparkSession, base_dir: str) -> DataFrame:
                                        t.summaries(spark, base_dir), t.runs(spark, base_dir))
 
 
+def compare_with_last_passing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run and label, the comparison against the suite's last passing run."""
+    return compare.compare_with_last_passing(t.samples(spark, base_dir),
+                                             t.summaries(spark, base_dir), t.runs(spark, base_dir))
+
+
 def latency_shift_significance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per run and label, rank-sum test of latencies against the previous run."""
     return significance.latency_shift_significance(t.samples(spark, base_dir),

@@ -178,3 +178,18 @@ def test_parse_percent_reads_only_decimal_text(spark):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = [r.p for r in df.select(parse_percent("s").alias("p")).collect()]
     assert got == [1.5, 1.5, 1.5, None, None, None, None, None, None, 100.0, -0.5, 0.5]
+
+
+def test_last_passing_run_is_the_baseline(spark):
+    # r1 passes, r2 fails its verdict (error % 5), r3 is compared with r1, r4 with r3.
+    samples = sample_rows(spark, [{"run_id": r, "label": "a"} for r in ("r1", "r2", "r3", "r4")])
+    summaries = summary_rows(spark, [
+        {"run_id": "r1", "label": "a", "p90_ms": 100.0}, {"run_id": "r1", "label": "Total", "error_pct": "0"},
+        {"run_id": "r2", "label": "a", "p90_ms": 300.0}, {"run_id": "r2", "label": "Total", "error_pct": "5"},
+        {"run_id": "r3", "label": "a", "p90_ms": 105.0}, {"run_id": "r3", "label": "Total", "error_pct": "0.5"},
+        {"run_id": "r4", "label": "a", "p90_ms": 105.0}, {"run_id": "r4", "label": "Total", "error_pct": "0"}])
+    runs = run_rows(spark, [{"run_id": r} for r in ("r1", "r2", "r3", "r4")])
+    got = {r.run_id: (r.baseline_run_id, r.status)
+           for r in compare.compare_with_last_passing(samples, summaries, runs).collect()}
+    assert got == {"r1": (None, "FAIL"), "r2": ("r1", "FAIL"), "r3": ("r1", "PASS"),
+                   "r4": ("r3", "PASS")}
