@@ -173,7 +173,13 @@ def compare_with_last_passing(samples: DataFrame, summaries: DataFrame, runs: Da
     The window runs over the runs table, one row per run.  Columns are those
     of compare_releases with ``baseline_run_id`` for the baseline.
     """
-    verdicts = run_verdicts(samples, summaries, policy).select("run_id", "verdict_strict")
+    per_label = label_errors(samples, policy)
+    # The run's 5xx total is the sum over its label rows: no second pass over samples.
+    totals = per_label.groupBy("run_id").agg(F.sum("errors_5xx").alias("total_5xx")) \
+        .join(total_error_pct(summaries).select("run_id", "total_error_pct"), "run_id", "left")
+    verdicts = totals.select("run_id", verdict_strict(
+        "total_error_pct", "total_5xx", policy.max_error_pct, policy.max_server_errors)
+        .alias("verdict_strict"))
     order = pair_releases(runs).select("suite", "run_id", "run_number") \
         .join(verdicts, "run_id", "left")
     earlier = Window.partitionBy("suite").orderBy("run_number") \
@@ -181,7 +187,7 @@ def compare_with_last_passing(samples: DataFrame, summaries: DataFrame, runs: Da
     passing = F.when(F.col("verdict_strict") == "PASS", F.col("run_id"))
     pairs = order.select("run_id", "run_number",
                          F.last(passing, ignorenulls=True).over(earlier).alias("previous_run_id"))
-    rows = compare_labels(label_errors(samples, policy), summaries, pairs, policy)
+    rows = compare_labels(per_label, summaries, pairs, policy)
     return rows.select("suite", "run_id", F.col("previous_run_id").alias("baseline_run_id"),
                        "label", "errors_5xx", "p90_previous", "p90_current", "p90_difference",
                        "deviation_pct", "status")
