@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,12 +44,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and staged tables.
 
     It is read from ``spark.checkpoint.dir`` (or the SparkContext's checkpoint
-    directory).  Jobs never fall back to a machine-local folder: on a cluster
-    every executor must see the same storage.
+    directory).  On a cluster a missing setting is an error: every executor
+    must see the same storage, so no machine-local folder will do.  Only a
+    local-mode session, where driver and executors share one machine, gets a
+    fresh temporary folder when none is set.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="loadgate-ckpt-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
