@@ -10,7 +10,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadgate.operators.samples import valid_samples
@@ -68,7 +68,8 @@ def heavy_hitter_error_labels(samples: DataFrame, support: float = 0.02) -> Data
     """Per suite, labels holding at least ``support`` of the suite's failures."""
     v = valid_samples(samples, ["suite", "label", "success"]).where(~F.col("success"))
     per_label = v.groupBy("suite", "label").agg(F.count(F.lit(1)).alias("failures_est"))
-    per_suite = per_label.groupBy("suite").agg(F.sum("failures_est").alias("_suite_failures"))
-    return (per_label.join(per_suite, "suite")
+    # The suite total is a window over one row per label, not a second pass.
+    suite_failures = F.sum("failures_est").over(Window.partitionBy("suite"))
+    return (per_label.withColumn("_suite_failures", suite_failures)
             .where(F.col("failures_est") >= F.lit(support) * F.col("_suite_failures"))
             .select("suite", "label", "failures_est"))

@@ -142,12 +142,11 @@ def gate_latest_release(samples: DataFrame, summaries: DataFrame, runs: DataFram
                                                       "run_number"), "run_number")
                                     .alias("r"))
               .select("r.run_id", "r.previous_run_id", "r.run_number"))
-    wanted = newest.select("run_id").union(
-        newest.select(F.col("previous_run_id").alias("run_id"))).where("run_id IS NOT NULL")
+    # Only the newest runs' samples are deduplicated; summaries are small and
+    # are used whole, so they carry no second pass over the samples.
     own_samples = samples.join(newest.select("run_id"), "run_id", "left_semi")
-    own_summaries = summaries.join(wanted, "run_id", "left_semi")
-    rows = compare_labels(label_errors(own_samples, policy), own_summaries, newest, policy)
-    return add_gate_columns(rows, own_summaries, policy).select(*GATE_COLUMNS)
+    rows = compare_labels(label_errors(own_samples, policy), summaries, newest, policy)
+    return add_gate_columns(rows, summaries, policy).select(*GATE_COLUMNS)
 
 
 def run_verdicts(samples: DataFrame, summaries: DataFrame,

@@ -119,15 +119,22 @@ def run_error_timeline(samples: DataFrame, runs: DataFrame, min_error_pct: float
     before the planned ramp-up ended -- failures while load is still rising
     point at capacity, failures in the steady phase at the release.
     """
-    minutes = error_rate_per_minute(samples)
+    v = valid_samples(samples, ["label", "start_ms", "success"])
+    minute = (F.floor(F.col("start_ms") / 60000) * 60000).cast("long")
+    minutes = (v.groupBy("run_id", "label", minute.alias("minute_start"))
+               .agg(F.count(F.lit(1)).alias("samples"),
+                    count_where(~F.col("success")).alias("failures"),
+                    F.min("start_ms").alias("_first_start"))
+               .withColumn("error_pct", F.lit(100.0) * F.col("failures") / F.col("samples")))
+    # The run's first request comes from the same per-minute rows: one pass.
+    minutes = minutes.withColumn("_run_start",
+                                 F.min("_first_start").over(Window.partitionBy("run_id")))
     onset = (minutes.where((F.col("samples") >= min_samples)
                            & (F.col("error_pct") >= min_error_pct))
-             .groupBy("run_id", "label")
+             .groupBy("run_id", "label", "_run_start")
              .agg(F.min_by(F.struct("minute_start", "samples", "failures", "error_pct"),
                            "minute_start").alias("o")))
-    start = (valid_samples(samples, ["start_ms"]).groupBy("run_id")
-             .agg(F.min("start_ms").alias("_run_start"))
-             .join(runs.select("run_id", "suite", "ramp_up_s"), "run_id"))
+    start = runs.select("run_id", "suite", "ramp_up_s")
     rows = onset.join(start, "run_id")
     return rows.select(
         "suite", "run_id", "label", F.col("o.minute_start").alias("onset_minute_start"),

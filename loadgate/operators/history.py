@@ -128,20 +128,28 @@ def flaky_labels(comparison: DataFrame) -> DataFrame:
 
 
 def label_set_changes(samples: DataFrame, runs: DataFrame) -> DataFrame:
-    """Labels added or dropped between each run and the previous run of its suite."""
+    """Labels added or dropped between each run and the previous run of its suite.
+
+    Each pair of runs lists its two members with their role; the label sets
+    are joined to that list once, so the sample table is read once.
+    """
     labels = valid_samples(samples, ["label"]).where(F.col("label").isNotNull()) \
         .select("run_id", "label").distinct()
     pairs = pair_releases(runs).where(F.col("previous_run_id").isNotNull()) \
         .select("suite", "run_id", "previous_run_id")
-    prev_labels = labels.withColumnRenamed("run_id", "previous_run_id")
-    added = (pairs.join(labels, "run_id")
-             .join(prev_labels, ["previous_run_id", "label"], "left_anti")
-             .withColumn("change", F.lit("added")))
-    dropped = (pairs.join(prev_labels, "previous_run_id")
-               .join(labels, ["run_id", "label"], "left_anti")
-               .withColumn("change", F.lit("dropped")))
-    cols = ["suite", "run_id", "previous_run_id", "label", "change"]
-    return added.select(*cols).unionByName(dropped.select(*cols))
+    members = pairs.select("suite", F.col("run_id").alias("pair_run"), "previous_run_id",
+                           F.explode(F.array(
+                               F.struct(F.col("run_id").alias("member"), F.lit(1).alias("cur")),
+                               F.struct(F.col("previous_run_id").alias("member"),
+                                        F.lit(0).alias("cur")))).alias("m"))
+    present = (members.join(labels, F.col("m.member") == F.col("run_id"))
+               .groupBy("suite", "pair_run", "previous_run_id", "label")
+               .agg(F.max("m.cur").alias("in_cur"), F.min("m.cur").alias("_lowest")))
+    change = (F.when((F.col("in_cur") == 1) & (F.col("_lowest") == 1), F.lit("added"))
+              .when(F.col("in_cur") == 0, F.lit("dropped")))
+    return (present.where(change.isNotNull())
+            .select("suite", F.col("pair_run").alias("run_id"), "previous_run_id", "label",
+                    change.alias("change")))
 
 
 def suite_monthly_pass_rate(spark: SparkSession, gate: DataFrame, runs: DataFrame) -> DataFrame:

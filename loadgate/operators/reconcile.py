@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadgate.operators.samples import valid_samples
@@ -34,11 +34,16 @@ def summary_vs_archive_diff(summaries: DataFrame, exported: DataFrame) -> DataFr
     ``exported`` is ``export_summary`` output (run_id, label, p90_ms, ...).
     """
     stored = latest_label_rows(summaries, keep_total=True) \
-        .select("run_id", "label", F.col("p90_ms").alias("p90_summary"))
-    archived = exported.select("run_id", "label", F.col("p90_ms").alias("p90_archive"))
-    both = stored.select("run_id").distinct().join(archived.select("run_id").distinct(),
-                                                   "run_id")
-    rows = (stored.join(both, "run_id", "left_semi")
-            .join(archived.join(both, "run_id", "left_semi"), ["run_id", "label"], "full"))
-    return rows.select("run_id", "label", "p90_summary", "p90_archive",
-                       (F.col("p90_summary") - F.col("p90_archive")).alias("difference"))
+        .select("run_id", "label", F.col("p90_ms").alias("p90_summary"),
+                F.lit(1).alias("_s"))
+    archived = exported.select("run_id", "label", F.col("p90_ms").alias("p90_archive"),
+                               F.lit(1).alias("_a"))
+    # Join once, then keep runs present on both sides (a window over label rows),
+    # so the archives are parsed once.
+    rows = stored.join(archived, ["run_id", "label"], "full")
+    per_run = Window.partitionBy("run_id")
+    rows = rows.withColumn("_both", (F.max("_s").over(per_run) == 1)
+                           & (F.max("_a").over(per_run) == 1))
+    return rows.where("_both").select(
+        "run_id", "label", "p90_summary", "p90_archive",
+        (F.col("p90_summary") - F.col("p90_archive")).alias("difference"))

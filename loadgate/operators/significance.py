@@ -46,15 +46,17 @@ def latency_shift_significance(samples: DataFrame, runs: DataFrame,
     hist = v.groupBy("run_id", "label", "elapsed_ms").agg(F.count(F.lit(1)).alias("n"))
     pairs = pair_releases(runs).where(F.col("previous_run_id").isNotNull()) \
         .select("suite", "run_id", "previous_run_id")
-    current = hist.join(pairs, "run_id").select(
-        "suite", "run_id", "previous_run_id", "label", "elapsed_ms",
-        F.col("n").alias("n_cur"), F.lit(0).cast("long").alias("n_prev"))
-    previous = hist.withColumnRenamed("run_id", "previous_run_id").join(pairs, "previous_run_id") \
-        .select("suite", "run_id", "previous_run_id", "label", "elapsed_ms",
-                F.lit(0).cast("long").alias("n_cur"), F.col("n").alias("n_prev"))
-    values = (current.unionByName(previous)
-              .groupBy("suite", "run_id", "previous_run_id", "label", "elapsed_ms")
-              .agg(F.sum("n_cur").alias("n_cur"), F.sum("n_prev").alias("n_prev"))
+    # Each pair lists its two runs with their side; the histogram is joined once.
+    members = pairs.select("suite", F.col("run_id").alias("pair_run"), "previous_run_id",
+                           F.explode(F.array(
+                               F.struct(F.col("run_id").alias("member"), F.lit(1).alias("cur")),
+                               F.struct(F.col("previous_run_id").alias("member"),
+                                        F.lit(0).alias("cur")))).alias("m"))
+    values = (hist.join(members, F.col("run_id") == F.col("m.member"))
+              .groupBy("suite", F.col("pair_run").alias("run_id"), "previous_run_id", "label",
+                       "elapsed_ms")
+              .agg(F.sum(F.when(F.col("m.cur") == 1, F.col("n")).otherwise(0)).alias("n_cur"),
+                   F.sum(F.when(F.col("m.cur") == 0, F.col("n")).otherwise(0)).alias("n_prev"))
               .withColumn("t", F.col("n_cur") + F.col("n_prev")))
     below = Window.partitionBy("run_id", "label").orderBy("elapsed_ms") \
         .rowsBetween(Window.unboundedPreceding, -1)
