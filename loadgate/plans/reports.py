@@ -380,9 +380,7 @@ def missing_run_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def runner_health(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per CI runner, aborted, resumed and restarted runs and duration overrun."""
-    samples, runs = t.samples(spark, base_dir), t.runs(spark, base_dir)
-    return artifacts.runner_health(runs, samples_ops.run_completeness(samples, runs),
-                                   latency.run_duration_check(samples, runs))
+    return artifacts.runner_health(t.runs(spark, base_dir), t.samples(spark, base_dir))
 
 
 def validate_statistics(spark: SparkSession, base_dir: str) -> DataFrame:

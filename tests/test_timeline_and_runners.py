@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from loadgate.operators import artifacts, errors, latency, samples as sample_ops
+from loadgate.operators import artifacts, errors
 from tests.builders import run_rows, sample_rows
 
 
@@ -41,8 +41,7 @@ def test_runner_health_counts(spark):
               "start_ms": None, "elapsed_ms": None, "success": None},
              {"run_id": "b1", "start_ms": 0, "elapsed_ms": 50_000}]
     df = sample_rows(spark, lines)
-    health = {r.runner: r for r in artifacts.runner_health(
-        runs, sample_ops.run_completeness(df, runs), latency.run_duration_check(df, runs)).collect()}
+    health = {r.runner: r for r in artifacts.runner_health(runs, df).collect()}
     g1, g2 = health["gen-1"], health["gen-2"]
     assert (g1.runs, g1.aborted, g1.resumed, g1.restarted_logs, g1.runs_without_samples) == (2, 1, 0, 0, 0)
     assert (g2.runs, g2.aborted, g2.resumed, g2.restarted_logs, g2.runs_without_samples) == (2, 0, 1, 1, 1)
