@@ -12,7 +12,10 @@ so a restart neither loses nor repeats lines.  Then:
   value histograms for label statistics -- and recompute only the runs a
   batch touched from those partials.
 * Results that depend on log order (late-row windows) stage the distinct
-  lines of the batch and recompute the touched runs from them.
+  lines of the batch.  A run whose new lines all come after what it staged
+  before needs only a carried latest start, and its window counts merge by
+  addition; a run with lines out of order is recomputed from its staged
+  lines, superseding its earlier partials.
 
 A replayed batch rewrites the same staged partition, and each touched run's
 result partition is replaced as a whole, so results do not depend on batch

@@ -222,26 +222,6 @@ def read_run_results(spark: SparkSession, result_path: str, schema: str) -> Data
     return read_replaced(spark, result_path, schema)
 
 
-def _recompute_sink(staging_path: str, result_path: str,
-                    compute: Callable[[DataFrame], DataFrame],
-                    side: Callable[[DataFrame], DataFrame] | None = None,
-                    side_path: str | None = None):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # The stream is deduplicated upstream, so staged lines are distinct.
-        spark = batch.sparkSession
-        batch = batch.persist()
-        _stage(batch, staging_path, batch_id)
-        runs = _touched_runs(batch)
-        batch.unpersist()
-        if not runs:
-            return
-        staged = _staged(spark, staging_path, SAMPLE_SCHEMA, runs)
-        replace_runs(compute(staged), runs, result_path)
-        if side is not None:
-            replace_runs(side(staged), runs, side_path)
-    return write
-
-
 def late_flags(samples: DataFrame, max_late_ms: int = 120000,
                block_rows: int = 1 << 16) -> DataFrame:
     """Mark samples starting more than ``max_late_ms`` before the run's latest
@@ -282,17 +262,122 @@ GATE_SCHEMA = ("suite string, run_id string, previous_run_id string, row_index i
                "total_error_pct double, total_5xx bigint, verdict string, verdict_band string")
 
 
+CARRY_SCHEMA = "run_id string, max_seq bigint, max_start bigint, batch_id bigint"
+WINDOW_PART_SCHEMA = ("run_id string, label string, window_start bigint, samples bigint, "
+                      "failures bigint, max_ms bigint, full boolean, batch_id bigint")
+LATE_PART_SCHEMA = "run_id string, late_samples bigint, full boolean, batch_id bigint"
+
+
+def _windows_from(lines: DataFrame, carry: DataFrame | None, max_late_ms: int) -> tuple:
+    """Window and late-count partials of ``lines``; ``carry`` gives each run's
+    latest start among earlier (smaller-seq) lines that are not in ``lines``."""
+    flagged = prefix_max(lines, ["run_id"], [F.col("seq")], F.floor(F.col("seq") / (1 << 16)),
+                         F.col("start_ms"), "_latest_before")
+    if carry is not None:
+        flagged = flagged.join(carry.select("run_id", "max_start"), "run_id", "left") \
+            .withColumn("_latest_before", F.greatest("_latest_before", "max_start"))
+    flagged = flagged.withColumn(
+        "late", F.coalesce(F.col("start_ms") < F.col("_latest_before") - max_late_ms, F.lit(False)))
+    windows = (flagged.where(~F.col("late"))
+               .groupBy("run_id", "label",
+                        (F.floor(F.col("start_ms") / 60000) * 60000).cast("long")
+                        .alias("window_start"))
+               .agg(F.count(F.lit(1)).alias("samples"),
+                    count_where(~F.col("success")).alias("failures"),
+                    F.max("elapsed_ms").alias("max_ms")))
+    late = flagged.groupBy("run_id").agg(count_where(F.col("late")).alias("late_samples"))
+    return windows, late
+
+
 def stream_label_windows(lines: DataFrame, out_path: str, checkpoint: str,
                          max_late_ms: int = 120000, available_now: bool = False,
                          interval: str = "30 seconds") -> StreamingQuery:
-    """Live per-label minute windows, dropping late rows; late counts as a side table."""
-    sink = _recompute_sink(f"{out_path}/_staged", f"{out_path}/windows",
-                           lambda s: label_windows(s, max_late_ms),
-                           lambda s: late_counts(s, max_late_ms), f"{out_path}/late")
-    return _trigger(_valid_distinct(lines).writeStream.foreachBatch(sink)
+    """Live per-label minute windows, dropping late rows; late counts as a side table.
+
+    A line is late when it started more than ``max_late_ms`` before the
+    latest start among lines of its run with smaller seq, so its fate never
+    depends on lines with larger seq.  When a batch brings a run only lines
+    beyond everything staged for it before -- a log read in order -- the
+    batch needs just the run's carried latest start, and its window counts
+    are partials that merge by addition.  Otherwise (lines arriving out of
+    order) the run is recomputed from its staged lines and that result
+    supersedes its earlier partials.  Batch N reads only what batches before
+    it staged and writes only batch N's partitions, so a replay is exact.
+    """
+    staging = f"{out_path}/_staged"
+    carries, parts, late_parts = (f"{out_path}/_carry", f"{out_path}/_window_parts",
+                                  f"{out_path}/_late_parts")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        _stage(batch, staging, batch_id)
+        runs = _touched_runs(batch)
+        if not runs:
+            batch.unpersist()
+            return
+        prior = _prior_carry(spark, carries, runs, batch_id)
+        stats = batch.groupBy("run_id").agg(F.min("seq").alias("_min_seq"),
+                                            F.max("seq").alias("max_seq"),
+                                            F.max("start_ms").alias("max_start"))
+        decided = stats.join(prior, "run_id", "left").withColumn(
+            "_fast", F.col("_prior_seq").isNull() | (F.col("_min_seq") > F.col("_prior_seq")))
+        modes = {r.run_id: r._fast for r in decided.select("run_id", "_fast").collect()}
+        fast = [r for r, ok in modes.items() if ok]
+        slow = [r for r, ok in modes.items() if not ok]
+        outputs = []
+        if fast:
+            carry = prior.where(F.col("run_id").isin(fast)) \
+                .select("run_id", F.col("_prior_start").alias("max_start"))
+            w, lt = _windows_from(batch.where(F.col("run_id").isin(fast)), carry, max_late_ms)
+            outputs.append((w.withColumn("full", F.lit(False)), lt.withColumn("full", F.lit(False))))
+        if slow:
+            staged = _staged(spark, staging, SAMPLE_SCHEMA, slow)
+            w, lt = _windows_from(staged, None, max_late_ms)
+            outputs.append((w.withColumn("full", F.lit(True)), lt.withColumn("full", F.lit(True))))
+        windows = outputs[0][0] if len(outputs) == 1 else outputs[0][0].unionByName(outputs[1][0])
+        late = outputs[0][1] if len(outputs) == 1 else outputs[0][1].unionByName(outputs[1][1])
+        _stage(windows, parts, batch_id, per_run_file=True)
+        _stage(late, late_parts, batch_id, per_run_file=True)
+        _stage(stats.select("run_id", "max_seq", "max_start"), carries, batch_id,
+               per_run_file=True)
+        batch.unpersist()
+        merged_w, merged_late = _merge_parts(spark, parts, late_parts, runs, batch_id)
+        replace_runs(merged_w, runs, f"{out_path}/windows")
+        replace_runs(merged_late, runs, f"{out_path}/late")
+
+    return _trigger(_valid_distinct(lines).writeStream.foreachBatch(write)
                     .option("checkpointLocation", checkpoint), available_now, interval).start()
 
 
+def _prior_carry(spark: SparkSession, path: str, runs: list[str], batch_id: int) -> DataFrame:
+    """Per run, the largest seq and start staged by batches before ``batch_id``."""
+    rows = _read_optional(spark, path, CARRY_SCHEMA)
+    if rows is None:
+        return spark.createDataFrame([], "run_id string, _prior_seq bigint, _prior_start bigint")
+    return (rows.where(F.col("run_id").isin(runs) & (F.col("batch_id") < batch_id))
+            .groupBy("run_id").agg(F.max("max_seq").alias("_prior_seq"),
+                                   F.max("max_start").alias("_prior_start")))
+
+
+def _merge_parts(spark: SparkSession, parts: str, late_parts: str, runs: list[str],
+                 batch_id: int) -> tuple:
+    """Merge each run's partials from its latest full recompute onwards."""
+    def since_full(path: str, schema: str) -> DataFrame:
+        rows = spark.read.schema(schema).parquet(path) \
+            .where(F.col("run_id").isin(runs) & (F.col("batch_id") <= batch_id))
+        last_full = rows.where("full").groupBy("run_id").agg(F.max("batch_id").alias("_from"))
+        return rows.join(last_full, "run_id", "left") \
+            .where(F.col("_from").isNull() | (F.col("batch_id") >= F.col("_from")))
+
+    windows = since_full(parts, WINDOW_PART_SCHEMA).groupBy("run_id", "label", "window_start").agg(
+        F.sum("samples").alias("samples"), F.sum("failures").alias("failures"),
+        F.max("max_ms").alias("max_ms"))
+    late = since_full(late_parts, LATE_PART_SCHEMA).groupBy("run_id").agg(
+        F.sum("late_samples").alias("late_samples"))
+    return windows, late
+
+
 def upsert_label_statistics(lines: DataFrame, out_path: str, checkpoint: str,
                             available_now: bool = False,
                             interval: str = "30 seconds") -> StreamingQuery:
