@@ -289,7 +289,7 @@ def _windows_from(lines: DataFrame, carry: DataFrame | None, max_late_ms: int) -
 
 def stream_label_windows(lines: DataFrame, out_path: str, checkpoint: str,
                          max_late_ms: int = 120000, available_now: bool = False,
-                         interval: str = "30 seconds") -> StreamingQuery:
+                         interval: str = "30 seconds", compact_every: int = 16) -> StreamingQuery:
     """Live per-label minute windows, dropping late rows; late counts as a side table.
 
     A line is late when it started more than ``max_late_ms`` before the
@@ -299,8 +299,11 @@ def stream_label_windows(lines: DataFrame, out_path: str, checkpoint: str,
     batch needs just the run's carried latest start, and its window counts
     are partials that merge by addition.  Otherwise (lines arriving out of
     order) the run is recomputed from its staged lines and that result
-    supersedes its earlier partials.  Batch N reads only what batches before
-    it staged and writes only batch N's partitions, so a replay is exact.
+    supersedes its earlier partials.  Every ``compact_every`` batches the
+    merged counts of each touched run are written back as that batch's
+    partial, superseding the older ones, so merging stays small for long
+    runs.  Batch N reads only what batches before it staged and writes only
+    batch N's partitions, so a replay is exact.
     """
     staging = f"{out_path}/_staged"
     carries, parts, late_parts = (f"{out_path}/_carry", f"{out_path}/_window_parts",
@@ -341,6 +344,13 @@ def stream_label_windows(lines: DataFrame, out_path: str, checkpoint: str,
                per_run_file=True)
         batch.unpersist()
         merged_w, merged_late = _merge_parts(spark, parts, late_parts, runs, batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            # Cut the merged rows loose from the files they were read from,
+            # then let them replace this batch's partials as a full result.
+            merged_w, merged_late = merged_w.checkpoint(), merged_late.checkpoint()
+            _stage(merged_w.withColumn("full", F.lit(True)), parts, batch_id, per_run_file=True)
+            _stage(merged_late.withColumn("full", F.lit(True)), late_parts, batch_id,
+                   per_run_file=True)
         replace_runs(merged_w, runs, f"{out_path}/windows")
         replace_runs(merged_late, runs, f"{out_path}/late")
 

@@ -97,16 +97,19 @@ def test_label_windows_in_log_order_take_the_append_path(spark, lines, tmp_out):
     """Files that each hold the next seq range of every run: the append-only path."""
     out, source = f"{tmp_out}/out", f"{tmp_out}/source"
     os.makedirs(source)
-    bounds = [0, 1500, 3000, 10**9]
+    bounds = [0, 300, 700, 10**9]
     for i, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
         part = lines.where((F.col("seq") > lo) & (F.col("seq") <= hi))
         part.coalesce(1).write.parquet(f"{tmp_out}/ordered{i}")
         name = [f for f in os.listdir(f"{tmp_out}/ordered{i}") if f.endswith(".parquet")][0]
         os.link(f"{tmp_out}/ordered{i}/{name}", f"{source}/request_samples-{i}.parquet")
         stream = jobs.file_stream(spark, source, SAMPLE_SCHEMA, "request_samples-*.parquet", 1)
-        jobs.await_all([jobs.stream_label_windows(stream, out, f"{out}/ckpt", available_now=True)])
+        jobs.await_all([jobs.stream_label_windows(stream, out, f"{out}/ckpt", available_now=True,
+                                                  compact_every=2)])
     parts = spark.read.schema(jobs.WINDOW_PART_SCHEMA).parquet(f"{out}/_window_parts")
-    assert parts.where("full").count() == 0
+    # Only the compaction at batch 2 writes full partials; no run was recomputed.
+    assert {r.batch_id for r in parts.where("full").select("batch_id").distinct().collect()} \
+        == {2}
     valid = sample_ops.valid_samples(lines)
     got = jobs.read_run_results(spark, f"{out}/windows", jobs.LABEL_WINDOW_SCHEMA)
     assert_same_rows(got.toPandas(), jobs.label_windows(valid).toPandas())
