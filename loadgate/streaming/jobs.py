@@ -344,7 +344,7 @@ def stream_label_windows(lines: DataFrame, out_path: str, checkpoint: str,
                per_run_file=True)
         batch.unpersist()
         merged_w, merged_late = _merge_parts(spark, parts, late_parts, runs, batch_id)
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+        if _compacting(batch_id, compact_every):
             # Cut the merged rows loose from the files they were read from,
             # then let them replace this batch's partials as a full result.
             merged_w, merged_late = merged_w.checkpoint(), merged_late.checkpoint()
@@ -368,15 +368,26 @@ def _prior_carry(spark: SparkSession, path: str, runs: list[str], batch_id: int)
                                    F.max("max_start").alias("_prior_start")))
 
 
+def _since_full(spark: SparkSession, path: str, schema: str, runs: list[str],
+                batch_id: int) -> DataFrame:
+    """Staged partials of ``runs`` up to ``batch_id``, from each run's latest full one on."""
+    rows = spark.read.schema(schema).parquet(path) \
+        .where(F.col("run_id").isin(runs) & (F.col("batch_id") <= batch_id))
+    last_full = rows.where("full").groupBy("run_id").agg(F.max("batch_id").alias("_from"))
+    return rows.join(last_full, "run_id", "left") \
+        .where(F.col("_from").isNull() | (F.col("batch_id") >= F.col("_from"))) \
+        .drop("_from")
+
+
+def _compacting(batch_id: int, every: int) -> bool:
+    return bool(every) and batch_id > 0 and batch_id % every == 0
+
+
 def _merge_parts(spark: SparkSession, parts: str, late_parts: str, runs: list[str],
                  batch_id: int) -> tuple:
     """Merge each run's partials from its latest full recompute onwards."""
     def since_full(path: str, schema: str) -> DataFrame:
-        rows = spark.read.schema(schema).parquet(path) \
-            .where(F.col("run_id").isin(runs) & (F.col("batch_id") <= batch_id))
-        last_full = rows.where("full").groupBy("run_id").agg(F.max("batch_id").alias("_from"))
-        return rows.join(last_full, "run_id", "left") \
-            .where(F.col("_from").isNull() | (F.col("batch_id") >= F.col("_from")))
+        return _since_full(spark, path, schema, runs, batch_id)
 
     windows = since_full(parts, WINDOW_PART_SCHEMA).groupBy("run_id", "label", "window_start").agg(
         F.sum("samples").alias("samples"), F.sum("failures").alias("failures"),
@@ -386,9 +397,12 @@ def _merge_parts(spark: SparkSession, parts: str, late_parts: str, runs: list[st
     return windows, late
 
 
+HIST_PART_SCHEMA = HISTOGRAM_SCHEMA + ", full boolean, batch_id bigint"
+
+
 def upsert_label_statistics(lines: DataFrame, out_path: str, checkpoint: str,
-                            available_now: bool = False,
-                            interval: str = "30 seconds") -> StreamingQuery:
+                            available_now: bool = False, interval: str = "30 seconds",
+                            compact_every: int = 16) -> StreamingQuery:
     """Keep per-run, per-label statistics current as lines arrive.
 
     Streaming state drops lines already seen, so each micro-batch holds new
@@ -396,30 +410,37 @@ def upsert_label_statistics(lines: DataFrame, out_path: str, checkpoint: str,
     elapsed_ms) and staged under its batch id; the statistics of every run it
     touched are then recomputed from the merged histograms -- work that
     grows with the run's distinct latencies, not its lines -- and replaced.
+    Every ``compact_every`` batches the merged histogram of each touched run
+    is written back as that batch's, superseding the older ones.
     """
     staging, result = f"{out_path}/_histograms", f"{out_path}/statistics"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        hist = value_histogram(batch).persist()
+        hist = value_histogram(batch).withColumn("full", F.lit(False)).persist()
         _stage(hist, staging, batch_id, per_run_file=True)
         runs = _touched_runs(hist)
         hist.unpersist()
-        if runs:
-            merged = merge_histograms(_staged(spark, staging, HISTOGRAM_SCHEMA, runs))
-            replace_runs(statistics_from_histogram(merged), runs, result)
+        if not runs:
+            return
+        merged = merge_histograms(_since_full(spark, staging, HIST_PART_SCHEMA, runs, batch_id))
+        if _compacting(batch_id, compact_every):
+            merged = merged.checkpoint()
+            _stage(merged.withColumn("full", F.lit(True)), staging, batch_id, per_run_file=True)
+        replace_runs(statistics_from_histogram(merged), runs, result)
 
     return _trigger(_valid_distinct(lines).writeStream.foreachBatch(write)
                     .option("checkpointLocation", checkpoint), available_now, interval).start()
 
 
-LABEL_PARTIAL_SCHEMA = "suite string, run_id string, label string, errors_5xx bigint, first_seq bigint"
+LABEL_PARTIAL_SCHEMA = ("suite string, run_id string, label string, errors_5xx bigint, "
+                        "first_seq bigint, full boolean, batch_id bigint")
 
 
 def stream_release_gate(lines: DataFrame, summary_rows: DataFrame, runs: DataFrame,
                         out_path: str, checkpoint: str, policy: GatePolicy = DEFAULT_POLICY,
-                        available_now: bool = False,
-                        interval: str = "30 seconds") -> list[StreamingQuery]:
+                        available_now: bool = False, interval: str = "30 seconds",
+                        compact_every: int = 16) -> list[StreamingQuery]:
     """Re-gate runs as their log lines and summary rows arrive.
 
     Log lines are deduplicated by streaming state and each micro-batch is
@@ -427,12 +448,24 @@ def stream_release_gate(lines: DataFrame, summary_rows: DataFrame, runs: DataFra
     which merge by sum and min.  Summary rows are staged as they come.  After
     either kind of batch, every touched run and every run whose previous run
     was touched is re-gated from the merged partials and its report replaced.
+    Every ``compact_every`` log batches the merged partials of the touched
+    runs are written back as that batch's, superseding the older ones.
     """
     spark = lines.sparkSession
     partials_stage = f"{out_path}/_label_partials"
     summaries_stage = f"{out_path}/_staged_summaries"
     pairs = pair_releases(runs).select("run_id", "previous_run_id", "run_number")
 
+    def merged_partials(run_ids: list[str], upto: int) -> DataFrame:
+        try:
+            rows = _since_full(spark, partials_stage, LABEL_PARTIAL_SCHEMA, run_ids, upto)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            rows = spark.createDataFrame([], LABEL_PARTIAL_SCHEMA)
+        return rows.groupBy("suite", "run_id", "label").agg(
+            F.sum("errors_5xx").alias("errors_5xx"), F.min("first_seq").alias("first_seq"))
+
     def regate(touched: list[str]) -> None:
         ids = spark.createDataFrame([(r,) for r in touched], "run_id string")
         followers = pairs.join(ids.withColumnRenamed("run_id", "previous_run_id"),
@@ -440,9 +473,8 @@ def stream_release_gate(lines: DataFrame, summary_rows: DataFrame, runs: DataFra
         affected = [r.run_id for r in ids.union(followers).distinct().collect()]
         previous = [r.previous_run_id for r in pairs.where(F.col("run_id").isin(affected))
                     .where(F.col("previous_run_id").isNotNull()).collect()]
-        partials = _staged_or_empty(spark, partials_stage, LABEL_PARTIAL_SCHEMA, affected)
-        per_label = partials.groupBy("suite", "run_id", "label").agg(
-            F.sum("errors_5xx").alias("errors_5xx"), F.min("first_seq").alias("first_seq"))
+        # Summary batches have their own ids: merge every staged log partial.
+        per_label = merged_partials(affected, 1 << 62)
         summaries = _staged_or_empty(spark, summaries_stage, SUMMARY_SCHEMA,
                                      list(set(affected) | set(previous)))
         rows = compare.compare_labels(per_label, summaries, pairs, policy)
@@ -452,10 +484,15 @@ def stream_release_gate(lines: DataFrame, summary_rows: DataFrame, runs: DataFra
     def on_samples(batch: DataFrame, batch_id: int) -> None:
         partial = batch.groupBy("suite", "run_id", "label").agg(
             count_where(server_error("response_code", policy.server_error_codes))
-            .alias("errors_5xx"), F.min("seq").alias("first_seq")).persist()
+            .alias("errors_5xx"), F.min("seq").alias("first_seq")) \
+            .withColumn("full", F.lit(False)).persist()
         _stage(partial, partials_stage, batch_id, per_run_file=True)
         touched = _touched_runs(partial)
         partial.unpersist()
+        if touched and _compacting(batch_id, compact_every):
+            merged = merged_partials(touched, batch_id).checkpoint()
+            _stage(merged.withColumn("full", F.lit(True)), partials_stage, batch_id,
+                   per_run_file=True)
         if touched:
             regate(touched)
 

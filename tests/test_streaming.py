@@ -77,7 +77,9 @@ def test_stream_dedup_equals_distinct(spark, lines, tmp_out):
 def test_upsert_statistics_equals_batch(spark, lines, tmp_out):
     out = f"{tmp_out}/out"
     _run_twice(spark, lines, tmp_out, lambda s: [jobs.upsert_label_statistics(
-        s, out, f"{out}/ckpt", available_now=True)])
+        s, out, f"{out}/ckpt", available_now=True, compact_every=2)])
+    hist = spark.read.schema(jobs.HIST_PART_SCHEMA).parquet(f"{out}/_histograms")
+    assert hist.where("full").count() > 0
     got = jobs.read_run_results(spark, f"{out}/statistics", jobs.STATS_SCHEMA)
     assert_same_rows(got.toPandas(), statistics.label_statistics(lines).toPandas())
 
@@ -157,6 +159,6 @@ def test_stream_gate_equals_batch(spark, lines, small_dir, tmp_out):
         s1 = jobs.file_stream(spark, source, SAMPLE_SCHEMA, "request_samples-*.parquet", 1)
         s2 = jobs.file_stream(spark, source, SUMMARY_SCHEMA, "run_summaries-*.parquet", 1)
         jobs.await_all(jobs.stream_release_gate(s1, s2, runs, out, f"{out}/ckpt",
-                                                available_now=True))
+                                                available_now=True, compact_every=2))
     got = jobs.read_run_results(spark, f"{out}/gate", jobs.GATE_SCHEMA)
     assert_same_rows(got.toPandas(), compare.release_gate(lines, summaries, runs).toPandas())
