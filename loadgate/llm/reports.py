@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadgate.llm import mixing, sharding, simhash, token_files
+from loadgate.llm import mixing, sharding, simhash, surrogates, token_files, toxicity, warc
 from loadgate.llm.shared import staged
 from loadgate.llm.tokens import default_tokenizer
 from loadgate.sources.tables import read
 
+# For tables anyone may see; real data needs a secret key of its own.
+SURROGATE_KEY = "public sample"
+
 
 def token_file_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, read them back and digest each document's ids."""
@@ -45,3 +48,26 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group near copies among all documents by fingerprints of 3-word shingles."""
     found = simhash.near_duplicates(read(spark, data_dir, "documents"), shingle=3, limit=2)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for toxicity; a third of the ids is held out from training."""
+    documents = read(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.train(documents, read(spark, data_dir, "labels"), ~held_out)
+    return documents.select("doc_id", held_out.alias("held_out"),
+                            model.score(F.col("text")).alias("score")) \
+        .withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def texts_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with personal data and secrets replaced by surrogates."""
+    return read(spark, data_dir, "documents").withColumn(
+        "text", surrogates.replace_personal_data(F.col("text"), SURROGATE_KEY))
+
+
+def archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as web archives without repeated payloads and read them back."""
+    files = warc.write_archives(read(spark, data_dir, "pages"))
+    return warc.read_archives(files, files.count()) \
+        .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
