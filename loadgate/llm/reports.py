@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadgate.llm import mixing, sharding, simhash, surrogates, token_files, toxicity, warc
+from loadgate.llm import (cover_tree, graph_search, mixing, packing, sharding, simhash,
+                          surrogates, token_files, toxicity, vectors, warc)
 from loadgate.llm.shared import staged
 from loadgate.llm.tokens import default_tokenizer
 from loadgate.sources.tables import read
@@ -71,3 +72,26 @@ def archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
     files = warc.write_archives(read(spark, data_dir, "pages"))
     return warc.read_archives(files, files.count()) \
         .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens and digest each piece's ids."""
+    return packing.pack(read(spark, data_dir, "documents"), default_tokenizer(), 1) \
+        .select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                "sequence_id", "offset")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings found for every hundredth one."""
+    return graph_search.nearest_neighbours(read(spark, data_dir, "embeddings"),
+                                           F.col("vec_id") % 100 == 0, 10) \
+        .withColumnRenamed("id", "vec_id")
+
+
+def largest_embedding_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest inner products of every hundredth embedding, in steps of 1/1024."""
+    embeddings = read(spark, data_dir, "embeddings").where(vectors.usable("embedding"))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("long"))
+    return cover_tree.largest_inner_products(embeddings.withColumn("embedding", whole),
+                                             F.col("vec_id") % 100 == 0, 10) \
+        .withColumnRenamed("id", "vec_id")

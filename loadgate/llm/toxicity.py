@@ -46,12 +46,12 @@ class ToxicityModel:
 
 
 def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
-        least_documents: int = 4, steps: int = 400, rate: float = 0.05,
-        penalty: float = 2e-4) -> ToxicityModel:
+        evidence: float = 2.0, steps: int = 200, rate: float = 0.1) -> ToxicityModel:
     """Minimise prior * risk(positive) + max(0, risk(unlabelled as clean) - its toxic part).
 
-    Words must occur in ``least_documents`` of the examples.  Without positive or unlabelled
-    examples nothing can be learned, and every text scores the prior.
+    An absolute penalty keeps a word's weight at zero unless it speaks for more than
+    ``evidence`` positive examples; the words that pass are then fitted without it.  Without positive or unlabelled examples nothing can be
+    learned, and every text scores the prior.
     """
     bias = float(np.log(prior / (1 - prior))) if 0 < prior < 1 else -20.0
     if not positive or not unlabelled:
@@ -60,12 +60,26 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
     words, column, often = np.unique(np.concatenate(positive + unlabelled), return_inverse=True,
                                      return_counts=True)
     rows = np.repeat(np.arange(len(counts)), counts)
-    keep = often[column] >= least_documents
+    keep = often[column] > evidence
     kept, column = np.unique(column[keep], return_inverse=True)
     rows, words = rows[keep], words[kept]
     n = len(positive)
-    weights, moment, square = np.zeros((3, len(words) + 1))
+    weights = np.zeros(len(words) + 1)
     weights[-1] = bias
+    for penalty in (evidence * prior / n, 0.0):
+        weights = _descend(rows, column, counts, n, prior, weights, penalty, steps, rate)
+        used = np.flatnonzero(weights[:-1])
+        place = np.full(len(words), -1)
+        place[used] = np.arange(len(used))
+        rows, column = rows[place[column] >= 0], place[column[place[column] >= 0]]
+        words, weights = words[used], weights[np.append(used, len(weights) - 1)]
+    return ToxicityModel(dict(zip(words.tolist(), weights[:-1].tolist())), float(weights[-1]))
+
+
+def _descend(rows: np.ndarray, column: np.ndarray, counts: np.ndarray, n: int, prior: float,
+             weights: np.ndarray, penalty: float, steps: int, rate: float) -> np.ndarray:
+    """Gradient steps of a pace of its own for each weight; the last weight is the bias."""
+    moment, square = np.zeros((2, len(weights)))
     for step in range(1, steps + 1):
         scores = np.bincount(rows, weights[column], len(counts)) + weights[-1]
         toxic = 1 / (1 + np.exp(-np.clip(scores, -500, 500)))
@@ -78,13 +92,14 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
         else:  # overfitted: step back from what made the corrected risk negative
             slope[:n] = prior * toxic[:n] / n
             slope[n:] = -toxic[n:] / (len(counts) - n)
-        change = np.append(np.bincount(column, slope[rows], len(words)), slope.sum())
-        change[:-1] += penalty * weights[:-1]
+        change = np.append(np.bincount(column, slope[rows], len(weights) - 1), slope.sum())
         moment = 0.9 * moment + 0.1 * change
         square = 0.999 * square + 0.001 * change ** 2
-        weights -= rate * (moment / (1 - 0.9 ** step)) \
-            / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
-    return ToxicityModel(dict(zip(words.tolist(), weights[:-1].tolist())), float(weights[-1]))
+        pace = rate / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
+        weights -= pace * moment / (1 - 0.9 ** step)
+        weights[:-1] = np.sign(weights[:-1]) \
+            * np.maximum(0, np.abs(weights[:-1]) - pace[:-1] * penalty)
+    return weights
 
 
 def train(documents: DataFrame, labels: DataFrame, may_learn: Column,

@@ -15,7 +15,7 @@ from hashlib import sha1
 from urllib.parse import quote
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadgate.llm.shared import file_system, staged
@@ -63,8 +63,10 @@ def write_archives(pages: DataFrame, date: str = "1970-01-01T00:00:00Z",
     folder = folder or scratch_path(pages.sparkSession, "archives")
     rows = pages.select(
         F.coalesce("page_id", F.lit(-1)).cast("long").alias("page_id"), F.col("url"),
-        F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"),
-        F.monotonically_increasing_id().alias("copy")).withColumn("digest", F.sha1("payload"))
+        F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload")) \
+        .withColumn("digest", F.sha1("payload")) \
+        .withColumn("copy", F.row_number().over(
+            Window.partitionBy("page_id", "digest").orderBy("url")))
     kept = rows.groupBy("digest").agg(F.max(F.struct("page_id", "copy")).alias("kept"))
     resolved = rows.join(kept, "digest").select(
         "page_id", "copy", "url", "payload", F.col("kept.page_id").alias("kept_page"),
