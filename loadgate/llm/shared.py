@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadgate.session import scratch_path
 
-BLOCK_ROWS = 16384
+BLOCK_ROWS = 4096
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:

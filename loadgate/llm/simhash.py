@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from loadgate.llm.components import connected_components
 from loadgate.llm.shared import staged
 
-SUBTRIE = 32768
+SUBTRIE = 8192
 PAIRS_AT_ONCE = 1 << 20
 HASHES_AT_ONCE = 1 << 16
 
