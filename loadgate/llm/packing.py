@@ -44,17 +44,13 @@ def _tokenized(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
                 ids = np.insert(ids, np.cumsum(counts), end_id).astype(kind)
                 counts = counts + 1
                 ends = np.cumsum(counts)
-                held = np.zeros((64, size), bool)
-                for first in range(0, len(rows), 64):
-                    some = counts[first:first + 64]
-                    held[:] = False
-                    held[np.repeat(np.arange(len(some)), some),
-                         ids[ends[first] - counts[first]:ends[first + len(some) - 1]]] = True
-                    frequencies += held.sum(axis=0)
+                each = np.split(ids, ends[:-1])
+                for own in each:
+                    frequencies[np.unique(own)] += 1
                 yield pd.DataFrame({
                     "doc_id": rows["id"].astype("Int64"),
                     "telling": np.minimum.reduceat(telling[ids], ends - counts),
-                    "ids": [ids[e - n:e].tobytes() for e, n in zip(ends, counts)],
+                    "ids": [own.tobytes() for own in each],
                     "tokens": counts, "frequencies": None})
         yield pd.DataFrame({"doc_id": pd.array([None], "Int64"), "telling": [None], "ids": [None],
                             "tokens": [0], "frequencies": [frequencies]})
@@ -73,13 +69,21 @@ class Shard:
         keys, often = np.unique(np.repeat(np.arange(len(pieces)), lengths) * size
                                 + np.concatenate([p[1] for p in pieces]), return_counts=True)
         owner, term = np.divmod(keys, size)
+        norm = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * lengths / mean_length)
+        weight = (idf[term] * often * (SATURATION + 1) / (often + norm[owner])).astype(np.float32)
+        # Lists of tokens that many pieces hold are kept as columns and scored all at once.
+        held = np.bincount(term, minlength=size)
+        wide = held * 8 > len(pieces)
+        column = np.cumsum(wide) - 1
+        columns = np.zeros((len(pieces), int(wide.sum())), np.float32)
+        of_wide = wide[term]
+        columns[owner[of_wide], column[term[of_wide]]] = weight[of_wide]
+        self.scores = (columns > 0).astype(np.float32) @ columns.T
+        owner, term, weight = owner[~of_wide], term[~of_wide], weight[~of_wide]
         self.terms = np.split(term, np.searchsorted(owner, np.arange(1, len(pieces))))
         by_term = np.argsort(term, kind="stable")
-        self.owner, term = owner[by_term], term[by_term]
-        often = often[by_term]
-        norm = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * lengths / mean_length)
-        self.weight = idf[term] * often * (SATURATION + 1) / (often + norm[self.owner])
-        self.first = np.searchsorted(term, np.arange(size + 1))
+        self.owner, self.weight = owner[by_term], weight[by_term]
+        self.first = np.searchsorted(term[by_term], np.arange(size + 1))
         self.unused = np.ones(len(pieces), bool)
 
     def neighbours(self, seed: int) -> np.ndarray:
@@ -87,7 +91,8 @@ class Shard:
         low, high = self.first[self.terms[seed]], self.first[self.terms[seed] + 1]
         counts = high - low
         at = np.repeat(low - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-        scores = np.bincount(self.owner[at], self.weight[at], len(self.pieces))
+        scores = self.scores[seed] + np.bincount(self.owner[at], self.weight[at],
+                                                 len(self.pieces))
         left = np.flatnonzero(self.unused)
         return left[np.argsort(-scores[left], kind="stable")]
 

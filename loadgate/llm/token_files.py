@@ -31,17 +31,17 @@ BLOCK = 128
 HEAD = 6
 PERCENTILE = 0.9
 MARK = 0x31524F46504B4F54
-BLOCKS_AT_ONCE = 8192
+BLOCKS_AT_ONCE = 2048
 
 
 def encode_blocks(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Bytes of whole blocks of ids, and each block's number of bytes."""
-    values = ids.astype(np.int64).reshape(-1, BLOCK)
+    values = ids.reshape(-1, BLOCK)
     low = values.min(axis=1)
     rest = values - low[:, None]
     rank = int(np.ceil(PERCENTILE * BLOCK)) - 1
     widths = np.frexp(np.partition(rest, rank, axis=1)[:, rank].astype(float))[1]
-    patched = rest >> widths[:, None] > 0
+    patched = rest >> widths[:, None].astype(np.uint32) > 0
     exceptions = patched.sum(axis=1)
     sizes = HEAD + widths * (BLOCK // 8) + exceptions * 5
     starts = np.cumsum(sizes) - sizes
@@ -50,9 +50,10 @@ def encode_blocks(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     out[starts + 4], out[starts + 5] = widths, exceptions
     for width in np.unique(widths[widths > 0]):
         mine = np.flatnonzero(widths == width)
-        bits = (rest[mine][:, :, None] >> np.arange(width)) & 1
-        packed = np.packbits(bits.astype(np.uint8).reshape(len(mine), -1), axis=1,
-                             bitorder="little")
+        kind = "<u2" if width <= 16 else "<u4"
+        bits = np.unpackbits(rest[mine].astype(kind).view(np.uint8).ravel(), bitorder="little")
+        bits = bits.reshape(len(mine) * BLOCK, -1)[:, :width]
+        packed = np.packbits(bits.ravel(), bitorder="little").reshape(len(mine), -1)
         out[starts[mine][:, None] + HEAD + np.arange(packed.shape[1])] = packed
     block, place = np.nonzero(patched)
     nth = np.arange(len(block)) - (np.cumsum(exceptions) - exceptions)[block]
@@ -65,21 +66,23 @@ def encode_blocks(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def decode_blocks(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Ids of the blocks that begin at ``starts`` in ``data``."""
-    low = data[starts[:, None] + np.arange(4)].view("<u4").ravel().astype(np.int64)
+    low = data[starts[:, None] + np.arange(4)].view("<u4").ravel()
     widths, exceptions = data[starts + 4].astype(np.int64), data[starts + 5].astype(np.int64)
-    rest = np.zeros((len(starts), BLOCK), np.int64)
+    rest = np.zeros((len(starts), BLOCK), np.uint32)
     for width in np.unique(widths[widths > 0]):
         mine = np.flatnonzero(widths == width)
         packed = data[starts[mine][:, None] + HEAD + np.arange(width * (BLOCK // 8))]
-        bits = np.unpackbits(packed, axis=1, bitorder="little").reshape(len(mine), BLOCK, width)
-        for k in range(width):
-            rest[mine] |= bits[:, :, k].astype(np.int64) << k
+        bits = np.unpackbits(packed.ravel(), bitorder="little").reshape(-1, width)
+        kind = "<u2" if width <= 16 else "<u4"
+        whole = np.zeros((len(bits), 8 * np.dtype(kind).itemsize), np.uint8)
+        whole[:, :width] = bits
+        rest[mine] = np.packbits(whole.ravel(), bitorder="little").view(kind).reshape(-1, BLOCK)
     block = np.repeat(np.arange(len(starts)), exceptions)
     nth = np.arange(len(block)) - (np.cumsum(exceptions) - exceptions)[block]
     lists = (starts + HEAD + widths * (BLOCK // 8))[block]
     rest[block, data[lists + nth]] = \
         data[(lists + exceptions[block] + 4 * nth)[:, None] + np.arange(4)].view("<u4").ravel()
-    return (rest + low[:, None]).astype(np.uint32).ravel()
+    return (rest + low[:, None]).ravel()
 
 
 class TokenFile:

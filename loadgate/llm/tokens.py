@@ -10,7 +10,7 @@ library whole.
 from __future__ import annotations
 
 import os
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 
@@ -36,7 +36,11 @@ class ChunkEncoder:
         self.vocabulary = self.library.get_vocab_size()
         self.spaced = np.array([(self.library.id_to_token(i) or "").startswith("\u0120")
                                 for i in range(self.vocabulary)])
-        self._forget()
+        self.known: dict[str, int] = {}
+        self.ids = np.empty(1 << 20, np.uint32)
+        self.starts = np.zeros(1 << 16, np.int64)
+        self.lengths = np.zeros(1 << 16, np.int64)
+        self.used = 0
 
     @classmethod
     def of(cls, path: str) -> "ChunkEncoder":
@@ -45,13 +49,6 @@ class ChunkEncoder:
             cls._shared[path] = cls(path)
         return cls._shared[path]
 
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids = np.empty(1 << 20, np.uint32)
-        self.starts = np.zeros(1 << 16, np.int64)
-        self.lengths = np.zeros(1 << 16, np.int64)
-        self.used = 0
-
     def _library_ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -75,6 +72,9 @@ class ChunkEncoder:
         shift = self.starts[index] - (np.cumsum(lengths) - lengths)
         return self.ids[np.repeat(shift, lengths) + np.arange(int(lengths.sum()))], lengths
 
+    def _look_up(self, chunks: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.known.get, chunks, repeat(-1)), np.int64, len(chunks))
+
     def _learn(self, chunks: set[str]) -> None:
         """Encode new chunks as they stand after a space.
 
@@ -105,22 +105,29 @@ class ChunkEncoder:
                 whole[n], inner = text, []
             parts.append(inner)
             sizes.append(len(inner))
-        if len(self.known) > CACHED_CHUNKS:
-            self._forget()
-        new = set().union(*parts) - self.known.keys()
+        flat = list(chain.from_iterable(parts))
+        index = self._look_up(flat)
+        new = {flat[i] for i in np.flatnonzero(index < 0)}
         odd = {c for c in new if not c or c.strip() != c}
-        if odd:
+        if odd:  # other white space: the whole text goes to the library
             for n, inner in enumerate(parts):
                 if not odd.isdisjoint(inner):
                     whole[n], parts[n], sizes[n] = texts[n], [], 0
-            new = set().union(*parts) - self.known.keys()
+            flat = list(chain.from_iterable(parts))
+            index = self._look_up(flat)
+            new = {flat[i] for i in np.flatnonzero(index < 0)}
+        before = len(self.known), self.used
         if new:
             self._learn(new)
+            missing = np.flatnonzero(index < 0)
+            index[missing] = self._look_up([flat[i] for i in missing])
+        inner_ids, lengths = self._gather(index)
+        if len(self.known) > CACHED_CHUNKS:  # full: what is new now is rare, so it goes again
+            while len(self.known) > before[0]:
+                self.known.popitem()
+            self.used = before[1]
         heads = self._library_ids([whole[n] if n in whole else t.split(" ", 1)[0]
                                    for n, t in enumerate(texts)])
-        index = np.fromiter(map(self.known.__getitem__, chain.from_iterable(parts)), np.int64,
-                            sum(sizes))
-        inner_ids, lengths = self._gather(index)
         ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum([0, *sizes])]
         out = []
         for n, head in enumerate(heads):
