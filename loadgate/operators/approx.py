@@ -2,8 +2,7 @@
 
 * quantiles: ``percentile_approx`` (a mergeable quantile summary) with an
   accuracy far tighter than the one-percent rank error promised;
-* distinct URLs: HyperLogLog++ (``approx_count_distinct``), refined to the
-  exact count for groups whose estimate is small;
+* distinct URLs: a theta sketch, which is exact for small groups;
 * heavy hitters: exact partial-aggregate counts, which cost one row per
   (suite, label) per task -- cheaper than a sketch at this cardinality.
 """
@@ -13,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadgate.functions.columns import valid_sample_condition
 from loadgate.operators.samples import valid_samples
 
 # Rank error of percentile_approx is about 1 / accuracy of the group size.
@@ -38,30 +38,15 @@ def approx_history_quantiles(samples: DataFrame, accuracy: int = QUANTILE_ACCURA
                     F.col("_q")[1].cast("double").alias("p99_ms")))
 
 
-def approx_distinct_urls(samples: DataFrame, rsd: float = 0.01,
-                         exact_below: int = 1000) -> DataFrame:
-    """Per suite and label, distinct URLs: HLL++ estimate, exact where small.
+def approx_distinct_urls(samples: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Per suite and label, distinct URLs by a theta sketch of 2 ** ``log_entries`` hashes.
 
-    HyperLogLog is within ``rsd`` (one standard error) for large counts but
-    can be off by one for tiny ones, so groups whose estimate is under
-    ``exact_below`` are recounted exactly.  Those groups have few distinct
-    URLs by construction, so their partial aggregate is small even when they
-    hold many rows.
+    The sketch is exact while a group has fewer URLs than entries, and within about
+    one percent beyond.  Lines stored twice count once by themselves.
     """
-    v = valid_samples(samples.where(F.col("url").isNotNull()), ["suite", "label", "url"])
-    est = v.groupBy("suite", "label").agg(
-        F.approx_count_distinct("url", rsd).alias("estimate"))
-    small = est.where(F.col("estimate") < exact_below) \
-        .select(F.col("suite").alias("_s"), F.col("label").alias("_l"))
-    # Null labels are a group too, so both joins use null-safe equality.
-    in_small = (F.col("suite") == F.col("_s")) & F.col("label").eqNullSafe(F.col("_l"))
-    exact = (v.join(small, in_small, "left_semi")
-             .groupBy("suite", "label", "url").agg(F.lit(1).alias("_one"))
-             .groupBy(F.col("suite").alias("_s"), F.col("label").alias("_l"))
-             .agg(F.count(F.lit(1)).alias("exact")))
-    same = (F.col("suite") == F.col("_s")) & F.col("label").eqNullSafe(F.col("_l"))
-    return est.join(exact, same, "left").select(
-        "suite", "label", F.coalesce("exact", "estimate").cast("long").alias("distinct_urls"))
+    urls = F.theta_sketch_estimate(F.theta_sketch_agg("url", log_entries))
+    return samples.where(valid_sample_condition() & F.col("url").isNotNull()) \
+        .groupBy("suite", "label").agg(urls.cast("long").alias("distinct_urls"))
 
 
 def heavy_hitter_error_labels(samples: DataFrame, support: float = 0.02) -> DataFrame:

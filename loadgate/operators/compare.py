@@ -4,8 +4,8 @@ For every run, each distinct label among its valid samples is compared with
 the suite's previous run: server errors (exact codes 500-503) come from the
 log, the 90th percentiles from the two runs' exported summaries.
 
-Plan shape: the sample scan is deduplicated on (run_id, seq) and reduced by a
-partial aggregate to one row per (run, label); everything after that works on
+Plan shape: partial aggregates reduce the sample scan to one row per (run, label)
+and one per server error before the shuffle; everything after that works on
 per-label rows, so only small tables meet in the joins.  No side is forced to
 broadcast -- summaries grow with the history -- and AQE picks the join once
 sizes are known.
@@ -20,6 +20,7 @@ from loadgate.functions.columns import (count_where, deviation_band, deviation_p
                                         label_status, nan_to_null, p90_difference, round2,
                                         server_error, valid_sample_condition, verdict_band,
                                         verdict_lenient, verdict_strict)
+from loadgate.operators.errors import distinct_errors
 from loadgate.operators.runs import pair_releases
 from loadgate.operators.samples import valid_samples
 from loadgate.operators.summaries import runs_with_repeated_labels, total_error_pct
@@ -38,11 +39,9 @@ ROUNDED = ["p90_previous", "p90_current", "p90_difference", "deviation_pct"]
 
 def label_errors(samples: DataFrame, policy: GatePolicy = DEFAULT_POLICY) -> DataFrame:
     """Per run and label: server errors and the label's first line in the log."""
-    v = valid_samples(samples, ["suite", "label", "response_code"])
-    return v.groupBy("suite", "run_id", "label").agg(
-        count_where(server_error("response_code", policy.server_error_codes))
-        .alias("errors_5xx"),
-        F.min("seq").alias("first_seq"))
+    groups = ["suite", "run_id", "label"]
+    return distinct_errors(samples, groups, policy).groupBy(*groups).agg(
+        F.count("error_seq").alias("errors_5xx"), F.min("first_seq").alias("first_seq"))
 
 
 def summary_p90(summaries: DataFrame) -> DataFrame:
@@ -183,7 +182,11 @@ def compare_with_last_passing(samples: DataFrame, summaries: DataFrame, runs: Da
         .join(verdicts, "run_id", "left")
     earlier = Window.partitionBy("suite").orderBy("run_number") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    passing = F.when(F.col("verdict_strict") == "PASS", F.col("run_id"))
+    # A summary that repeats a label can't be compared with.
+    repeated = runs_with_repeated_labels(summaries).withColumn("_repeated", F.lit(True))
+    order = order.join(repeated, "run_id", "left")
+    passing = F.when((F.col("verdict_strict") == "PASS") & F.col("_repeated").isNull(),
+                     F.col("run_id"))
     pairs = order.select("run_id", "run_number",
                          F.last(passing, ignorenulls=True).over(earlier).alias("previous_run_id"))
     rows = compare_labels(per_label, summaries, pairs, policy)

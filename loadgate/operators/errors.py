@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadgate.functions.columns import (NON_HTTP_PREFIX, code_class, count_where,
-                                        message_key, server_error)
+                                        message_key, server_error, valid_sample_condition)
 from loadgate.operators.ordered import prefix_max
 from loadgate.operators.samples import valid_samples
 from loadgate.policy import DEFAULT_POLICY, GatePolicy
@@ -18,29 +18,42 @@ def count_errors_by_label(samples: DataFrame) -> DataFrame:
     return v.groupBy("run_id", "label", "response_code").agg(F.count(F.lit(1)).alias("count"))
 
 
+def distinct_errors(samples: DataFrame, groups: list[str],
+                    policy: GatePolicy = DEFAULT_POLICY) -> DataFrame:
+    """A row for each server error of a group, and one (without error_seq) for all its other lines.
+
+    Lines stored twice matter only where they are counted, so only errors are told apart by
+    ``seq``; everything else shrinks to partial aggregates before the shuffle.  ``first_seq`` is
+    the first line that a row stands for.
+    """
+    failed = server_error("response_code", policy.server_error_codes)
+    return (samples.where(valid_sample_condition())
+            .groupBy(*groups, F.when(failed, F.col("seq")).alias("error_seq"),
+                     F.when(failed, F.col("response_code")).alias("error_code"))
+            .agg(F.min("seq").alias("first_seq")))
+
+
 def error_count_matrix(samples: DataFrame, policy: GatePolicy = DEFAULT_POLICY) -> DataFrame:
     """Per run and label, one count column per server-error code, 0 where none.
 
     One conditional aggregate replaces a filter, count and join per code.
     """
-    v = valid_samples(samples, ["label", "response_code"])
-    counts = [count_where(F.col("response_code") == c).alias(f"c{c}")
+    counts = [count_where(F.col("error_code") == c).alias(f"c{c}")
               for c in policy.server_error_codes]
-    return v.groupBy("run_id", "label").agg(*counts)
+    return distinct_errors(samples, ["run_id", "label"], policy).groupBy("run_id", "label") \
+        .agg(*counts)
 
 
 def sum_5xx_by_label(samples: DataFrame, policy: GatePolicy = DEFAULT_POLICY) -> DataFrame:
     """Per run and label, the number of server errors (0 for labels without)."""
-    v = valid_samples(samples, ["label", "response_code"])
-    return v.groupBy("run_id", "label").agg(
-        count_where(server_error("response_code", policy.server_error_codes)).alias("errors_5xx"))
+    return distinct_errors(samples, ["run_id", "label"], policy).groupBy("run_id", "label") \
+        .agg(F.count("error_seq").alias("errors_5xx"))
 
 
 def total_5xx(samples: DataFrame, policy: GatePolicy = DEFAULT_POLICY) -> DataFrame:
     """Server errors per run with at least one valid sample."""
-    v = valid_samples(samples, ["response_code"])
-    return v.groupBy("run_id").agg(
-        count_where(server_error("response_code", policy.server_error_codes)).alias("total_5xx"))
+    return distinct_errors(samples, ["run_id"], policy).groupBy("run_id") \
+        .agg(F.count("error_seq").alias("total_5xx"))
 
 
 def response_code_breakdown(samples: DataFrame) -> DataFrame:
@@ -109,12 +122,10 @@ def error_bursts(samples: DataFrame, max_gap_ms: int = 5000, min_failures: int =
             .where(F.col("failures") >= min_failures))
 
 
-def run_error_timeline(samples: DataFrame, runs: DataFrame, min_error_pct: float = 5.0,
-                       min_samples: int = 10) -> DataFrame:
+def run_error_timeline(samples: DataFrame, runs: DataFrame, min_error_pct: float = 5.0) -> DataFrame:
     """Per run and label, the first minute whose failure share reaches ``min_error_pct``.
 
-    Minutes with fewer than ``min_samples`` samples are ignored.  The onset
-    is placed against the run's first request: ``minutes_in`` counts whole
+    ``samples`` tells how much a quiet label's minute weighs.  The onset is placed against the run's first request: ``minutes_in`` counts whole
     minutes from it, and ``in_ramp_up`` tells whether the onset minute starts
     before the planned ramp-up ended -- failures while load is still rising
     point at capacity, failures in the steady phase at the release.
@@ -129,8 +140,7 @@ def run_error_timeline(samples: DataFrame, runs: DataFrame, min_error_pct: float
     # The run's first request comes from the same per-minute rows: one pass.
     minutes = minutes.withColumn("_run_start",
                                  F.min("_first_start").over(Window.partitionBy("run_id")))
-    onset = (minutes.where((F.col("samples") >= min_samples)
-                           & (F.col("error_pct") >= min_error_pct))
+    onset = (minutes.where(F.col("error_pct") >= min_error_pct)
              .groupBy("run_id", "label", "_run_start")
              .agg(F.min_by(F.struct("minute_start", "samples", "failures", "error_pct"),
                            "minute_start").alias("o")))

@@ -65,20 +65,17 @@ def rolling_baseline_comparison(summaries: DataFrame, runs: DataFrame,
         _change(baseline, F.col("p90_ms")).alias("deviation_pct"))
 
 
-def ewma_baseline(summaries: DataFrame, runs: DataFrame, alpha: float = 0.3,
-                  horizon: int = 120) -> DataFrame:
+def ewma_baseline(summaries: DataFrame, runs: DataFrame, alpha: float = 0.3) -> DataFrame:
     """Exponentially weighted p90 baseline per label, updated run by run.
 
     After a run with a p90 the baseline becomes alpha * p90 + (1 - alpha) *
     baseline (the first p90 starts it); a missing p90 leaves it unchanged.
-    The fold covers the last ``horizon`` observed values: older ones weigh
-    (1 - alpha) ** horizon, below double precision, so no per-label state or
-    unbounded list is needed.
+    The fold covers a label's whole history, one value for each of its runs.
     """
     rows = _ordered_summary_rows(summaries, runs)
     w = _label_history()
     seen = rows.where(F.col("p90_ms").isNotNull())
-    recent = F.collect_list("p90_ms").over(w.rowsBetween(-(horizon - 1), 0))
+    recent = F.collect_list("p90_ms").over(w.rowsBetween(Window.unboundedPreceding, 0))
     fold = F.aggregate(recent, F.lit(None).cast("double"),
                        lambda acc, x: F.when(acc.isNull(), x)
                        .otherwise(F.lit(alpha) * x + F.lit(1.0 - alpha) * acc))

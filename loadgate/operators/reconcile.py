@@ -23,7 +23,7 @@ def summary_reconciliation(summaries: DataFrame, samples: DataFrame) -> DataFram
     return rows.select(
         "run_id", "label", "samples_summary",
         F.coalesce("_n", F.lit(0).cast("long")).alias("samples_log"),
-        (F.col("_n") - F.col("samples_summary")).alias("difference"),
+        (F.coalesce("_n", F.lit(0).cast("long")) - F.col("samples_summary")).alias("difference"),
         F.coalesce("in_summary", F.lit(False)).alias("in_summary"),
         F.coalesce("in_log", F.lit(False)).alias("in_log"))
 

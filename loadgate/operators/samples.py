@@ -98,7 +98,7 @@ def run_completeness(samples: DataFrame, runs: DataFrame) -> DataFrame:
 
 def duplicate_samples(samples: DataFrame) -> DataFrame:
     """Log lines stored more than once, with how many copies exist."""
-    return (samples.groupBy(*samples.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return (samples.groupBy("run_id", "seq").agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1).select("run_id", "seq", "copies"))
 
 

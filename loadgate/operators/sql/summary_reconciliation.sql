@@ -5,6 +5,6 @@ s AS (SELECT run_id, label, samples FROM (SELECT *, row_number() OVER (PARTITION
 l AS (SELECT run_id, label, count(*) AS n FROM v WHERE label IS NOT NULL
       AND run_id IN (SELECT run_id FROM run_summaries) GROUP BY ALL)
 SELECT coalesce(s.run_id, l.run_id) AS run_id, coalesce(s.label, l.label) AS label,
-       s.samples AS samples_summary, coalesce(l.n, 0) AS samples_log, l.n - s.samples AS difference,
+       s.samples AS samples_summary, coalesce(l.n, 0) AS samples_log, coalesce(l.n, 0) - s.samples AS difference,
        s.run_id IS NOT NULL AS in_summary, l.run_id IS NOT NULL AS in_log
 FROM s FULL OUTER JOIN l ON s.run_id = l.run_id AND s.label = l.label

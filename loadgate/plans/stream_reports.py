@@ -10,15 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadgate.session import scratch_path
+from loadgate.session import scratch_path, table_path
 from loadgate.sources import tables as t
 from loadgate.sources.tables import SAMPLE_SCHEMA, SUMMARY_SCHEMA
 from loadgate.streaming import jobs
 
 
+def _table(base_dir: str, name: str) -> str:
+    """A pattern that finds a table stored as one file or as a folder of part files."""
+    return table_path(base_dir, name).removesuffix(".parquet") + "[.]parquet"
+
+
 def _lines(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    return jobs.file_stream(spark, base_dir, SAMPLE_SCHEMA, f"{t.SAMPLES}.parquet",
-                            files_per_batch)
+    return jobs.file_stream(spark, _table(base_dir, t.SAMPLES), SAMPLE_SCHEMA,
+                            max_files_per_trigger=files_per_batch)
 
 
 def stream_ingest_sample_logs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,7 +78,7 @@ def upsert_label_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_release_gate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gate reports kept current as log lines and summary rows arrive."""
     root = scratch_path(spark, "stream-gate")
-    summaries = jobs.file_stream(spark, base_dir, SUMMARY_SCHEMA, f"{t.SUMMARIES}.parquet")
+    summaries = jobs.file_stream(spark, _table(base_dir, t.SUMMARIES), SUMMARY_SCHEMA)
     jobs.await_all(jobs.stream_release_gate(_lines(spark, base_dir), summaries,
                                             t.runs(spark, base_dir), root,
                                             f"{root}/_checkpoint", available_now=True))

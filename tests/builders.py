@@ -47,7 +47,7 @@ def run_rows(spark: SparkSession, rows: list[dict]) -> DataFrame:
     for i, r in enumerate(rows):
         d = {"suite": "web", "workflow_run_id": 100 + i, "ramp_up_s": 0, "duration_s": 60,
              "target_host": "h.test", "runner": "r1", "outcome": "completed",
-             "triggered_at": dt.datetime(2026, 1, 1 + i, 12, 0, 0)}
+             "triggered_at": dt.datetime(2026, 1, 1, 12) + dt.timedelta(days=i)}
         d.update(r)
         full.append(tuple(d.get(c) for c in cols))
     return spark.createDataFrame(full, RUNS_SCHEMA)

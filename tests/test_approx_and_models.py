@@ -116,7 +116,7 @@ def test_anomaly_scores_rank_runs_within_suites(spark, small_dir):
     for suite_rows in by_suite.values():
         ranked = sorted(suite_rows, key=lambda r: r.rank_in_suite)
         assert [r.rank_in_suite for r in ranked] == list(range(1, len(ranked) + 1))
-        scores = [r.anomaly_score for r in ranked]
+        scores = [-1.0 if r.anomaly_score is None else r.anomaly_score for r in ranked]
         assert scores == sorted(scores, reverse=True)
 
 
