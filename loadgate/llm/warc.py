@@ -37,7 +37,7 @@ def _record(row, date: str) -> bytes:
     payload = bytes(row.payload)
     http = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
             f"Content-Length: {len(payload)}\r\n\r\n").encode()
-    own = (row.page_id, row.copy) == (row.kept_page, row.kept_copy)
+    own = row.page_id == row.kept_page and row.copy == 1
     block = http + payload if own else http
     headers = [
         "WARC/1.1", f"WARC-Type: {'response' if own else 'revisit'}",
@@ -47,7 +47,7 @@ def _record(row, date: str) -> bytes:
         "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
     if not own:
         headers += [f"WARC-Profile: {PROFILE}",
-                    f"WARC-Refers-To: <urn:page:{row.kept_page}:{row.kept_copy}>"]
+                    f"WARC-Refers-To: <urn:page:{row.kept_page}:1>"]
     return "\r\n".join(headers).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
@@ -67,10 +67,10 @@ def write_archives(pages: DataFrame, date: str = "1970-01-01T00:00:00Z",
         .withColumn("digest", F.sha1("payload")) \
         .withColumn("copy", F.row_number().over(
             Window.partitionBy("page_id", "digest").orderBy("url")))
-    kept = rows.groupBy("digest").agg(F.max(F.struct("page_id", "copy")).alias("kept"))
-    resolved = rows.join(kept, "digest").select(
-        "page_id", "copy", "url", "payload", F.col("kept.page_id").alias("kept_page"),
-        F.col("kept.copy").alias("kept_copy"))
+    # Only headers meet by digest.  Payloads move once, to the headers of their own page.
+    headers = rows.select("digest", "page_id").distinct()
+    kept = headers.groupBy("digest").agg(F.max("page_id").alias("kept_page"))
+    resolved = rows.join(headers.join(kept, "digest"), ["page_id", "digest"])
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out, done = None, []
