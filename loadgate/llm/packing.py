@@ -36,7 +36,7 @@ def _tokenized(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         # tokens are numbered in the order of their merges, so larger ids are rarer
         telling = np.random.default_rng(0).exponential(size=size) / np.arange(1, size + 1)
         telling[end_id] = np.inf
-        frequencies = np.zeros(size, np.int64)
+        frequencies, last = np.zeros((2, size), np.int64)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 rows = batch.iloc[at:at + 256]
@@ -46,7 +46,9 @@ def _tokenized(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
                 ends = np.cumsum(counts)
                 each = np.split(ids, ends[:-1])
                 for own in each:
-                    frequencies[np.unique(own)] += 1
+                    place = np.arange(len(own))
+                    last[own] = place  # of equal ids one place stays
+                    frequencies[own[last[own] == place]] += 1
                 yield pd.DataFrame({
                     "doc_id": rows["id"].astype("Int64"),
                     "telling": np.minimum.reduceat(telling[ids], ends - counts),

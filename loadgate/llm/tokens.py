@@ -83,7 +83,7 @@ class ChunkEncoder:
         full stop behind it is two pre-tokens, so the mark's id follows the word's.
         """
         marked = {c for c in chunks if c[-1] in ",." and c[:-1].isalpha()}
-        words = list((chunks - marked) | ({c[:-1] for c in marked} - self.known.keys()))
+        words = list((chunks - marked) | {w for c in marked if (w := c[:-1]) not in self.known})
         texts = [" " + " ".join(words[i:i + 2000]) for i in range(0, len(words), 2000)]
         ids = np.concatenate([np.array(x, np.uint32) for x in self._library_ids(texts)]
                              or [np.empty(0, np.uint32)])
