@@ -50,8 +50,8 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
     """Minimise prior * risk(positive) + max(0, risk(unlabelled as clean) - its toxic part).
 
     An absolute penalty keeps a word's weight at zero unless it speaks for more than
-    ``evidence`` positive examples; the words that pass are then fitted without it.  Without positive or unlabelled examples nothing can be
-    learned, and every text scores the prior.
+    ``evidence`` positive examples; the words that pass are then fitted without it.  Without
+    positive or unlabelled examples nothing can be learned, and every text scores the prior.
     """
     bias = float(np.log(prior / (1 - prior))) if 0 < prior < 1 else -20.0
     if not positive or not unlabelled:
