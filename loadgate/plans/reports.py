@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadgate.operators import (approx, artifacts, catalog, compare, errors, history, latency,
-                                models, reconcile, significance, statistics)
+                                load_checks, models, reconcile, significance, slowdown, statistics)
 from loadgate.operators import archives as archive_ops
 from loadgate.operators import runs as run_ops
 from loadgate.operators import samples as samples_ops
@@ -411,6 +411,33 @@ def summary_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
                                             t.samples(spark, base_dir))
 
 
+# -- load and interference -------------------------------------------------------
+
+def planned_mix_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests sent against the mix that each run's test plan asked for."""
+    return load_checks.planned_mix_check(t.samples(spark, base_dir), t.planned(spark, base_dir))
+
+
+def planned_load_reached(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether and when each run had its planned users, and its most requests in flight."""
+    return load_checks.planned_load_reached(t.samples(spark, base_dir), t.runs(spark, base_dir))
+
+
+def label_capacity_knee(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run and label, the users above which p90 grows faster than the load."""
+    return load_checks.label_capacity_knee(t.samples(spark, base_dir))
+
+
+def overlapping_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs that shared a runner or target host at the same time."""
+    return load_checks.overlapping_runs(t.samples(spark, base_dir), t.runs(spark, base_dir))
+
+
+def slowdown_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each run's change in mean response time, split by label into latency and mix."""
+    return slowdown.slowdown_attribution(t.samples(spark, base_dir), t.runs(spark, base_dir))
+
+
 # -- models ----------------------------------------------------------------------
 
 def label_latency_clusters(spark: SparkSession, base_dir: str) -> DataFrame:

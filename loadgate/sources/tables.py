@@ -2,8 +2,9 @@
 
 A data folder holds one Parquet table per name (``request_samples``,
 ``test_runs``, ``run_summaries``, ``report_archives``, ``ci_artifacts``,
-``bucket_objects``).  Readers return lazy DataFrames; Catalyst prunes columns
-and pushes filters into the scan, so callers select only what they use.
+``bucket_objects``, ``planned_requests``).  Readers return lazy DataFrames;
+Catalyst prunes columns and pushes filters into the scan, so callers select
+only what they use.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ SUMMARIES = "run_summaries"
 ARCHIVES = "report_archives"
 ARTIFACTS = "ci_artifacts"
 OBJECTS = "bucket_objects"
+PLANNED = "planned_requests"
 
 # Declared schema of a clean request-sample table (one row per log line).
 SAMPLE_SCHEMA = (
@@ -63,3 +65,7 @@ def artifacts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def objects(spark: SparkSession, base_dir: str) -> DataFrame:
     return read(spark, base_dir, OBJECTS)
+
+
+def planned(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read(spark, base_dir, PLANNED)

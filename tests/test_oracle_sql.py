@@ -13,7 +13,7 @@ from tests.frames import assert_same_rows
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "loadgate" / "operators" / "sql"
 TABLES = ["request_samples", "test_runs", "run_summaries", "report_archives", "ci_artifacts",
-          "bucket_objects"]
+          "bucket_objects", "planned_requests"]
 QUERIES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
