@@ -34,6 +34,11 @@ GATE_COLUMNS = ["suite", "run_id", "previous_run_id", "row_index", "label", "err
                 "p90_previous", "p90_current", "p90_difference", "deviation_pct", "status",
                 "band", "total_error_pct", "total_5xx", "verdict", "verdict_band"]
 
+GATE_SCHEMA = ("suite string, run_id string, previous_run_id string, row_index int, label string, "
+               "errors_5xx bigint, p90_previous double, p90_current double, p90_difference double, "
+               "deviation_pct double, status string, band string, total_error_pct double, "
+               "total_5xx bigint, verdict string, verdict_band string")
+
 ROUNDED = ["p90_previous", "p90_current", "p90_difference", "deviation_pct"]
 
 
@@ -126,6 +131,22 @@ def release_gate(samples: DataFrame, summaries: DataFrame, runs: DataFrame,
     return add_gate_columns(rows, summaries, policy).select(*GATE_COLUMNS)
 
 
+def gate_exported_runs(samples: DataFrame, summaries: DataFrame, exported: DataFrame,
+                       policy: GatePolicy = DEFAULT_POLICY) -> DataFrame:
+    """The gate over runs known only by their report archives.
+
+    ``exported`` has suite, run_id, path and modification_time of each run's
+    archive; a suite's runs are in order of that time, equal times putting the
+    larger path first.
+    """
+    order = Window.partitionBy("suite").orderBy("modification_time", F.col("path").desc())
+    pairs = exported.select("suite", "run_id", F.lag("run_id").over(order).alias("previous_run_id"))
+    per_label = label_errors(samples, policy).drop("suite").join(pairs.select("suite", "run_id"),
+                                                                 "run_id")
+    rows = compare_labels(per_label, summaries, pairs.drop("suite"), policy)
+    return add_gate_columns(rows, summaries, policy).select(*GATE_COLUMNS)
+
+
 def gate_latest_release(samples: DataFrame, summaries: DataFrame, runs: DataFrame,
                         policy: GatePolicy = DEFAULT_POLICY) -> DataFrame:
     """The gate report of each suite's newest run that has valid samples.

@@ -15,7 +15,10 @@ from loadgate.operators import archives as archive_ops
 from loadgate.operators import runs as run_ops
 from loadgate.operators import samples as samples_ops
 from loadgate.operators import summaries as summary_ops
+from loadgate.plans import jobs
+from loadgate.session import scratch_path
 from loadgate.sources import tables as t
+from loadgate.sources.sinks import read_replaced
 
 
 # -- request samples -------------------------------------------------------------
@@ -96,6 +99,13 @@ def release_gate(spark: SparkSession, base_dir: str) -> DataFrame:
                                 t.runs(spark, base_dir))
 
 
+def gate_from_report_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export the report archives as summary CSVs, read them back and gate each run."""
+    out = scratch_path(spark, "report-files")
+    jobs.gate_exported_runs_job(spark, t.archives(spark, base_dir), t.samples(spark, base_dir), out)
+    return read_replaced(spark, f"{out}/gate", compare.GATE_SCHEMA)
+
+
 def gate_latest_release(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gate report of each suite's newest run."""
     return compare.gate_latest_release(t.samples(spark, base_dir),
