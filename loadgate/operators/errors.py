@@ -80,10 +80,10 @@ def non_http_failures(samples: DataFrame) -> DataFrame:
 
 def failure_message_groups(samples: DataFrame) -> DataFrame:
     """Per suite, failures grouped by masked first line of their message."""
-    v = valid_samples(samples.where(F.col("failure_message").isNotNull()),
-                      ["suite", "label", "success", "failure_message"])
-    return (v.where(~F.col("success"))
-            .groupBy("suite", message_key("failure_message").alias("message_key"))
+    v = valid_samples(samples.where(F.col("failure_message").isNotNull() & ~F.col("success"))
+                      .withColumn("message_key", message_key("failure_message")),
+                      ["suite", "label", "message_key"])
+    return (v.groupBy("suite", "message_key")
             .agg(F.count(F.lit(1)).alias("failures"),
                  F.countDistinct("run_id").alias("runs"),
                  F.min("label").alias("example_label")))

@@ -107,9 +107,11 @@ def run_duration_check(samples: DataFrame, runs: DataFrame, block_ms: int = 6000
 
 def endpoint_rollup(samples: DataFrame) -> DataFrame:
     """Per suite and endpoint template (numeric ids as {id}): samples, p90, error %."""
-    v = valid_samples(samples.where(F.col("url").isNotNull()),
-                      ["suite", "url", "elapsed_ms", "success"])
-    return (v.groupBy("suite", url_template("url").alias("template"))
+    # templates are made first, so whole URLs are never shuffled
+    v = valid_samples(samples.where(F.col("url").isNotNull())
+                      .withColumn("template", url_template("url")),
+                      ["suite", "template", "elapsed_ms", "success"])
+    return (v.groupBy("suite", "template")
             .agg(F.count(F.lit(1)).alias("samples"),
                  nearest_rank("elapsed_ms", 0.90).alias("p90_ms"),
                  (F.lit(100.0) * count_where(~F.col("success")) / F.count(F.lit(1)))

@@ -79,7 +79,7 @@ def stream_release_gate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gate reports kept current as log lines and summary rows arrive."""
     root = scratch_path(spark, "stream-gate")
     summaries = jobs.file_stream(spark, _table(base_dir, t.SUMMARIES), SUMMARY_SCHEMA)
-    jobs.await_all(jobs.stream_release_gate(_lines(spark, base_dir), summaries,
-                                            t.runs(spark, base_dir), root,
-                                            f"{root}/_checkpoint", available_now=True))
+    jobs.await_all([jobs.stream_release_gate(_lines(spark, base_dir), summaries,
+                                             t.runs(spark, base_dir), root,
+                                             f"{root}/_checkpoint", available_now=True)])
     return jobs.read_run_results(spark, f"{root}/gate", jobs.GATE_SCHEMA)

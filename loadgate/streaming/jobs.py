@@ -16,7 +16,7 @@ from loadgate.operators.statistics import (HISTOGRAM_SCHEMA, merge_histograms,
                                            statistics_from_histogram, value_histogram)
 from loadgate.policy import DEFAULT_POLICY, GatePolicy
 from loadgate.sources.sinks import read_replaced, replace_partitions
-from loadgate.sources.tables import SAMPLE_SCHEMA, SUMMARY_SCHEMA
+from loadgate.sources.tables import SUMMARY_SCHEMA
 
 KEY = ["run_id", "seq"]
 
@@ -100,7 +100,7 @@ def run_progress(lines: DataFrame, out_path: str, checkpoint: str,
         F.max("start_ms").alias("last_start_ms"), F.max("all_threads").alias("peak_threads"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).coalesce(1).write
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write
          .mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(out_path))
 
@@ -129,8 +129,8 @@ def alerts_5xx(lines: DataFrame, out_path: str, checkpoint: str, threshold: int
     alert for every window crossing the threshold that earlier batches did
     not alert on.  No row is dropped for lateness.
     """
-    counts = (_valid_distinct(lines)
-              .where(server_error("response_code", policy.server_error_codes))
+    # only errors are counted, so only these are kept as state
+    counts = (_valid_distinct(lines.where(server_error("response_code", policy.server_error_codes)))
               .groupBy("run_id", "label",
                        (F.floor(F.col("start_ms") / 60000) * 60000).cast("long")
                        .alias("window_start"))
@@ -199,20 +199,8 @@ def _stage(batch: DataFrame, staging_path: str, batch_id: int, per_run_file: boo
      .partitionBy("run_id", "batch_id").parquet(staging_path))
 
 
-def _touched_runs(batch: DataFrame) -> list[str]:
-    # One id per run the batch touched: bounded by runs in flight, not by rows.
-    return [r.run_id for r in batch.select("run_id").distinct().collect()]
-
-
-def _staged(spark: SparkSession, staging_path: str, schema: str, run_ids: list[str]) -> DataFrame:
-    rows = spark.read.schema(f"{schema}, batch_id bigint").parquet(staging_path)
-    return rows.where(F.col("run_id").isin(run_ids)).drop("batch_id")
-
-
-def replace_runs(result: DataFrame, run_ids: list[str], result_path: str) -> None:
-    """Replace the result partitions of ``run_ids``; a run with no rows gets a marker."""
-    ids = result.sparkSession.createDataFrame([(r,) for r in run_ids], "run_id string")
-    replace_partitions(result, ids, result_path)
+def _of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    return rows.join(runs, "run_id", "left_semi")
 
 
 def read_run_results(spark: SparkSession, result_path: str, schema: str) -> DataFrame:
@@ -254,12 +242,11 @@ STATS_SCHEMA = ("run_id string, label string, samples bigint, error_count bigint
                 "error_pct double, mean_ms double, min_ms double, max_ms double, p90_ms double, "
                 "p95_ms double, p99_ms double, throughput double, received_kb_s double, "
                 "sent_kb_s double")
-GATE_SCHEMA = ("suite string, run_id string, previous_run_id string, row_index int, "
-               "label string, errors_5xx bigint, p90_previous double, p90_current double, "
-               "p90_difference double, deviation_pct double, status string, band string, "
-               "total_error_pct double, total_5xx bigint, verdict string, verdict_band string")
+GATE_SCHEMA = compare.GATE_SCHEMA
 
 
+WINDOW_LINE_SCHEMA = ("run_id string, seq bigint, label string, start_ms bigint, "
+                      "elapsed_ms bigint, success boolean")
 CARRY_SCHEMA = "run_id string, max_seq bigint, max_start bigint, batch_id bigint"
 WINDOW_PART_SCHEMA = ("run_id string, label string, window_start bigint, samples bigint, "
                       "failures bigint, max_ms bigint, full boolean, batch_id bigint")
@@ -313,36 +300,32 @@ def stream_label_windows(lines: DataFrame, out_path: str, checkpoint: str,
         spark = batch.sparkSession
         batch = batch.persist()
         _stage(batch, staging, batch_id)
-        runs = _touched_runs(batch)
-        if not runs:
+        stats = batch.groupBy("run_id").agg(F.min("seq").alias("_min_seq"),
+                                            F.max("seq").alias("max_seq"),
+                                            F.max("start_ms").alias("max_start")).persist()
+        if stats.isEmpty():
+            stats.unpersist()
             batch.unpersist()
             return
+        runs = stats.select("run_id")
         prior = _prior_carry(spark, carries, runs, batch_id)
-        stats = batch.groupBy("run_id").agg(F.min("seq").alias("_min_seq"),
-                                            F.max("seq").alias("max_seq"),
-                                            F.max("start_ms").alias("max_start"))
-        decided = stats.join(prior, "run_id", "left").withColumn(
-            "_fast", F.col("_prior_seq").isNull() | (F.col("_min_seq") > F.col("_prior_seq")))
-        modes = {r.run_id: r._fast for r in decided.select("run_id", "_fast").collect()}
-        fast = [r for r, ok in modes.items() if ok]
-        slow = [r for r, ok in modes.items() if not ok]
-        outputs = []
-        if fast:
-            carry = prior.where(F.col("run_id").isin(fast)) \
-                .select("run_id", F.col("_prior_start").alias("max_start"))
-            w, lt = _windows_from(batch.where(F.col("run_id").isin(fast)), carry, max_late_ms)
-            outputs.append((w.withColumn("full", F.lit(False)), lt.withColumn("full", F.lit(False))))
-        if slow:
-            staged = _staged(spark, staging, SAMPLE_SCHEMA, slow)
-            w, lt = _windows_from(staged, None, max_late_ms)
-            outputs.append((w.withColumn("full", F.lit(True)), lt.withColumn("full", F.lit(True))))
-        windows = outputs[0][0] if len(outputs) == 1 else outputs[0][0].unionByName(outputs[1][0])
-        late = outputs[0][1] if len(outputs) == 1 else outputs[0][1].unionByName(outputs[1][1])
-        _stage(windows, parts, batch_id, per_run_file=True)
-        _stage(late, late_parts, batch_id, per_run_file=True)
+        in_order = F.col("_prior_seq").isNull() | (F.col("_min_seq") > F.col("_prior_seq"))
+        decided = stats.join(prior, "run_id", "left").withColumn("_in_order", in_order)
+        fast = decided.where("_in_order") \
+            .select("run_id", F.col("_prior_start").alias("max_start"))
+        slow = decided.where("not _in_order").select("run_id")
+        staged = spark.read.schema(f"{WINDOW_LINE_SCHEMA}, batch_id bigint").parquet(staging)
+        new, new_late = _windows_from(_of_runs(batch, fast), fast, max_late_ms)
+        again, again_late = _windows_from(_of_runs(staged, slow), None, max_late_ms)
+
+        def partials(added: DataFrame, full: DataFrame) -> DataFrame:
+            return added.withColumn("full", F.lit(False)) \
+                .unionByName(full.withColumn("full", F.lit(True)))
+
+        _stage(partials(new, again), parts, batch_id, per_run_file=True)
+        _stage(partials(new_late, again_late), late_parts, batch_id, per_run_file=True)
         _stage(stats.select("run_id", "max_seq", "max_start"), carries, batch_id,
                per_run_file=True)
-        batch.unpersist()
         merged_w, merged_late = _merge_parts(spark, parts, late_parts, runs, batch_id)
         if _compacting(batch_id, compact_every):
             # Cut the merged rows loose from the files they were read from,
@@ -351,28 +334,31 @@ def stream_label_windows(lines: DataFrame, out_path: str, checkpoint: str,
             _stage(merged_w.withColumn("full", F.lit(True)), parts, batch_id, per_run_file=True)
             _stage(merged_late.withColumn("full", F.lit(True)), late_parts, batch_id,
                    per_run_file=True)
-        replace_runs(merged_w, runs, f"{out_path}/windows")
-        replace_runs(merged_late, runs, f"{out_path}/late")
+        replace_partitions(merged_w, runs, f"{out_path}/windows")
+        replace_partitions(merged_late, runs, f"{out_path}/late")
+        stats.unpersist()
+        batch.unpersist()
 
-    return _trigger(_valid_distinct(lines).writeStream.foreachBatch(write)
+    used = [c.split(" ")[0] for c in WINDOW_LINE_SCHEMA.split(", ")]
+    return _trigger(_valid_distinct(lines.select(*used)).writeStream.foreachBatch(write)
                     .option("checkpointLocation", checkpoint), available_now, interval).start()
 
 
-def _prior_carry(spark: SparkSession, path: str, runs: list[str], batch_id: int) -> DataFrame:
+def _prior_carry(spark: SparkSession, path: str, runs: DataFrame, batch_id: int) -> DataFrame:
     """Per run, the largest seq and start staged by batches before ``batch_id``."""
     rows = _read_optional(spark, path, CARRY_SCHEMA)
     if rows is None:
         return spark.createDataFrame([], "run_id string, _prior_seq bigint, _prior_start bigint")
-    return (rows.where(F.col("run_id").isin(runs) & (F.col("batch_id") < batch_id))
+    return (_of_runs(rows.where(F.col("batch_id") < batch_id), runs)
             .groupBy("run_id").agg(F.max("max_seq").alias("_prior_seq"),
                                    F.max("max_start").alias("_prior_start")))
 
 
-def _since_full(spark: SparkSession, path: str, schema: str, runs: list[str],
+def _since_full(spark: SparkSession, path: str, schema: str, runs: DataFrame,
                 batch_id: int) -> DataFrame:
     """Staged partials of ``runs`` up to ``batch_id``, from each run's latest full one on."""
-    rows = spark.read.schema(schema).parquet(path) \
-        .where(F.col("run_id").isin(runs) & (F.col("batch_id") <= batch_id))
+    rows = _of_runs(spark.read.schema(schema).parquet(path)
+                    .where(F.col("batch_id") <= batch_id), runs)
     last_full = rows.where("full").groupBy("run_id").agg(F.max("batch_id").alias("_from"))
     return rows.join(last_full, "run_id", "left") \
         .where(F.col("_from").isNull() | (F.col("batch_id") >= F.col("_from"))) \
@@ -383,7 +369,7 @@ def _compacting(batch_id: int, every: int) -> bool:
     return bool(every) and batch_id > 0 and batch_id % every == 0
 
 
-def _merge_parts(spark: SparkSession, parts: str, late_parts: str, runs: list[str],
+def _merge_parts(spark: SparkSession, parts: str, late_parts: str, runs: DataFrame,
                  batch_id: int) -> tuple:
     """Merge each run's partials from its latest full recompute onwards."""
     def since_full(path: str, schema: str) -> DataFrame:
@@ -419,15 +405,16 @@ def upsert_label_statistics(lines: DataFrame, out_path: str, checkpoint: str,
         spark = batch.sparkSession
         hist = value_histogram(batch).withColumn("full", F.lit(False)).persist()
         _stage(hist, staging, batch_id, per_run_file=True)
-        runs = _touched_runs(hist)
-        hist.unpersist()
-        if not runs:
+        if hist.isEmpty():
+            hist.unpersist()
             return
+        runs = hist.select("run_id").distinct()
         merged = merge_histograms(_since_full(spark, staging, HIST_PART_SCHEMA, runs, batch_id))
         if _compacting(batch_id, compact_every):
             merged = merged.checkpoint()
             _stage(merged.withColumn("full", F.lit(True)), staging, batch_id, per_run_file=True)
-        replace_runs(statistics_from_histogram(merged), runs, result)
+        replace_partitions(statistics_from_histogram(merged), runs, result)
+        hist.unpersist()
 
     return _trigger(_valid_distinct(lines).writeStream.foreachBatch(write)
                     .option("checkpointLocation", checkpoint), available_now, interval).start()
@@ -440,86 +427,61 @@ LABEL_PARTIAL_SCHEMA = ("suite string, run_id string, label string, errors_5xx b
 def stream_release_gate(lines: DataFrame, summary_rows: DataFrame, runs: DataFrame,
                         out_path: str, checkpoint: str, policy: GatePolicy = DEFAULT_POLICY,
                         available_now: bool = False, interval: str = "30 seconds",
-                        compact_every: int = 16) -> list[StreamingQuery]:
+                        compact_every: int = 16) -> StreamingQuery:
     """Re-gate runs as their log lines and summary rows arrive.
 
-    Log lines are deduplicated by streaming state and each micro-batch is
-    reduced to per-(run, label) partials -- server errors and first line --
-    which merge by sum and min.  Summary rows are staged as they come.  After
-    either kind of batch, every touched run and every run whose previous run
-    was touched is re-gated from the merged partials and its report replaced.
-    Every ``compact_every`` log batches the merged partials of the touched
-    runs are written back as that batch's, superseding the older ones.
+    Both streams are deduplicated by streaming state and feed one query, so
+    reports have a single writer.  Log lines of a micro-batch are reduced to
+    per-(run, label) partials -- server errors and first line -- which merge by
+    sum and min; summary rows are staged as they come.  Then every touched run
+    and every run whose previous run was touched is re-gated from the merged
+    partials and its report replaced.  Every ``compact_every`` batches the
+    merged partials of the touched runs are written back as that batch's,
+    superseding the older ones.
     """
-    spark = lines.sparkSession
     partials_stage = f"{out_path}/_label_partials"
     summaries_stage = f"{out_path}/_staged_summaries"
     pairs = pair_releases(runs).select("run_id", "previous_run_id", "run_number")
 
-    def merged_partials(run_ids: list[str], upto: int) -> DataFrame:
-        try:
-            rows = _since_full(spark, partials_stage, LABEL_PARTIAL_SCHEMA, run_ids, upto)
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
-            rows = spark.createDataFrame([], LABEL_PARTIAL_SCHEMA)
-        return rows.groupBy("suite", "run_id", "label").agg(
-            F.sum("errors_5xx").alias("errors_5xx"), F.min("first_seq").alias("first_seq"))
-
-    def regate(touched: list[str]) -> None:
-        ids = spark.createDataFrame([(r,) for r in touched], "run_id string")
-        followers = pairs.join(ids.withColumnRenamed("run_id", "previous_run_id"),
-                               "previous_run_id", "left_semi").select("run_id")
-        affected = [r.run_id for r in ids.union(followers).distinct().collect()]
-        previous = [r.previous_run_id for r in pairs.where(F.col("run_id").isin(affected))
-                    .where(F.col("previous_run_id").isNotNull()).collect()]
-        # Summary batches have their own ids: merge every staged log partial.
-        per_label = merged_partials(affected, 1 << 62)
-        summaries = _staged_or_empty(spark, summaries_stage, SUMMARY_SCHEMA,
-                                     list(set(affected) | set(previous)))
-        rows = compare.compare_labels(per_label, summaries, pairs, policy)
-        gate = compare.add_gate_columns(rows, summaries, policy).select(*compare.GATE_COLUMNS)
-        replace_runs(gate, affected, f"{out_path}/gate")
+    def merged_partials(spark: SparkSession, of: DataFrame, batch_id: int) -> DataFrame:
+        return _since_full(spark, partials_stage, LABEL_PARTIAL_SCHEMA, of, batch_id) \
+            .groupBy("suite", "run_id", "label").agg(
+                F.sum("errors_5xx").alias("errors_5xx"), F.min("first_seq").alias("first_seq"))
 
-    def on_samples(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy("suite", "run_id", "label").agg(
-            count_where(server_error("response_code", policy.server_error_codes))
-            .alias("errors_5xx"), F.min("seq").alias("first_seq")) \
-            .withColumn("full", F.lit(False)).persist()
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        partial = batch.where("line is not null").select("line.*") \
+            .groupBy("suite", "run_id", "label").agg(
+                count_where(server_error("response_code", policy.server_error_codes))
+                .alias("errors_5xx"), F.min("seq").alias("first_seq")) \
+            .withColumn("full", F.lit(False))
         _stage(partial, partials_stage, batch_id, per_run_file=True)
-        touched = _touched_runs(partial)
-        partial.unpersist()
-        if touched and _compacting(batch_id, compact_every):
-            merged = merged_partials(touched, batch_id).checkpoint()
+        _stage(batch.where("summary is not null").select("summary.*"), summaries_stage, batch_id,
+               per_run_file=True)
+        touched = batch.select(F.coalesce("line.run_id", "summary.run_id").alias("run_id")) \
+            .distinct().persist()
+        if _compacting(batch_id, compact_every):
+            merged = merged_partials(spark, touched, batch_id).checkpoint()
             _stage(merged.withColumn("full", F.lit(True)), partials_stage, batch_id,
                    per_run_file=True)
-        if touched:
-            regate(touched)
-
-    def on_summaries(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        _stage(batch, summaries_stage, batch_id, per_run_file=True)
-        touched = _touched_runs(batch)
-        batch.unpersist()
-        if touched:
-            regate(touched)
-
-    q1 = _trigger(_valid_distinct(lines).writeStream.foreachBatch(on_samples)
-                  .option("checkpointLocation", f"{checkpoint}/samples"),
-                  available_now, interval).start()
-    if available_now:
-        q1.awaitTermination()
-    q2 = _trigger(summary_rows.dropDuplicates(["object_key", "seq"]).writeStream
-                  .foreachBatch(on_summaries)
-                  .option("checkpointLocation", f"{checkpoint}/summaries"),
-                  available_now, interval).start()
-    return [q1, q2]
-
-
-def _staged_or_empty(spark: SparkSession, path: str, schema: str, run_ids: list[str]) -> DataFrame:
-    try:
-        return _staged(spark, path, schema, run_ids)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], schema)
+        followers = _of_runs(pairs.select(F.col("previous_run_id").alias("run_id"),
+                                          F.col("run_id").alias("next")), touched)
+        affected = touched.union(followers.select("next")).distinct().persist()
+        before = _of_runs(pairs, affected).select("previous_run_id")
+        summaries = _of_runs(spark.read.schema(f"{SUMMARY_SCHEMA}, batch_id bigint")
+                             .parquet(summaries_stage), affected.union(before)).drop("batch_id")
+        rows = compare.compare_labels(merged_partials(spark, affected, batch_id), summaries, pairs,
+                                      policy)
+        gate = compare.add_gate_columns(rows, summaries, policy).select(*compare.GATE_COLUMNS)
+        replace_partitions(gate, affected, f"{out_path}/gate")
+        for held in (affected, touched, batch):
+            held.unpersist()
+
+    line = F.struct("suite", "run_id", "label", "response_code", "seq").alias("line")
+    parsed = _valid_distinct(lines.select("suite", "run_id", "label", "response_code", "seq",
+                                          "start_ms", "elapsed_ms", "success")).select(line)
+    rows = summary_rows.dropDuplicates(["object_key", "seq"]).select(F.struct("*").alias("summary"))
+    return _trigger(parsed.unionByName(rows, allowMissingColumns=True).writeStream
+                    .foreachBatch(write).option("checkpointLocation", checkpoint),
+                    available_now, interval).start()

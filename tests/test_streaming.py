@@ -158,7 +158,7 @@ def test_stream_gate_equals_batch(spark, lines, small_dir, tmp_out):
         _feed(staged_sum, source, "run_summaries", upto // 2)
         s1 = jobs.file_stream(spark, source, SAMPLE_SCHEMA, "request_samples-*.parquet", 1)
         s2 = jobs.file_stream(spark, source, SUMMARY_SCHEMA, "run_summaries-*.parquet", 1)
-        jobs.await_all(jobs.stream_release_gate(s1, s2, runs, out, f"{out}/ckpt",
-                                                available_now=True, compact_every=2))
+        jobs.await_all([jobs.stream_release_gate(s1, s2, runs, out, f"{out}/ckpt",
+                                                 available_now=True, compact_every=2)])
     got = jobs.read_run_results(spark, f"{out}/gate", jobs.GATE_SCHEMA)
     assert_same_rows(got.toPandas(), compare.release_gate(lines, summaries, runs).toPandas())
