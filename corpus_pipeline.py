@@ -32,12 +32,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group, and one row of its copies."""
     # the hash tells rows apart that share an id
-    marked = docs.withColumn("_row", F.struct("doc_id", F.xxhash64(*docs.columns).alias("hash")))
-    groups = simhash.near_duplicates(marked, shingle=3, limit=2, id_column="_row")
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row")).distinct()
-    copy = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
-    return marked.join(kept, "_row", "left_semi").withColumn("_copy", copy) \
-        .where("_copy = 1").drop("_row", "_copy")
+    marked = docs.select(F.struct("*").alias("row"), "text",
+                         F.struct("doc_id", F.xxhash64(*docs.columns).alias("hash")).alias("id"))
+    groups = simhash.near_duplicates(marked, shingle=3, limit=2, id_column="id")
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("id")).distinct()
+    copy = F.row_number().over(Window.partitionBy("id").orderBy("id"))
+    return marked.drop("text").join(kept, "id", "left_semi").withColumn("copy", copy) \
+        .where("copy = 1").select("row.*")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
