@@ -28,12 +28,40 @@ TITLES = {
     "any": ["Dr", "Prof"],
 }
 GIVEN_NAMES = {
-    "male": ["James", "John", "Robert", "Michael", "William", "David", "Thomas", "Daniel",
-             "Hans", "Peter", "Stefan", "Jürgen", "Pierre", "Michel", "François", "Laurent",
-             "Carlos", "Miguel", "José", "Pablo"],
-    "female": ["Mary", "Patricia", "Jennifer", "Linda", "Elizabeth", "Susan", "Sarah", "Karen",
-               "Anna", "Ursula", "Monika", "Sabine", "Marie", "Camille", "Nathalie", "Sophie",
-               "Carmen", "Lucía", "María", "Elena"],
+    "male": (
+        "James John Robert Michael William David Thomas Daniel Richard Joseph Charles "
+        "Christopher Matthew Anthony Mark Steven Andrew Paul Joshua Kenneth Kevin Brian George "
+        "Timothy Ronald Edward Jason Jeffrey Ryan Jacob Nicholas Eric Jonathan Stephen Larry "
+        "Justin Scott Brandon Benjamin Samuel Gregory Alexander Patrick Jack Dennis Tyler Aaron "
+        "Henry Adam Nathan Oliver Harry Liam Noah Ethan Lucas Simon Martin Hans Peter Stefan "
+        "Jürgen Klaus Wolfgang Werner Helmut Dieter Manfred Uwe Günter Heinz Karl Horst Bernd "
+        "Frank Ralf Jens Jörg Andreas Matthias Markus Sebastian Tobias Florian Felix Lukas Leon "
+        "Jonas Maximilian Philipp Jan Tim Niklas Friedrich Otto Rainer Sven Holger Pierre "
+        "Michel François Laurent Jean Jacques Philippe Alain Bernard Christophe Nicolas "
+        "Frédéric Julien Olivier Stéphane Sébastien Antoine Guillaume Mathieu Vincent Thierry "
+        "Pascal Éric Louis Hugo Gabriel Arthur Jules Étienne Rémi Benoît Gilles André Marcel "
+        "Yves Carlos Miguel José Pablo Juan Antonio Manuel Francisco Javier Jesús Alejandro "
+        "Rafael Fernando Sergio Luis Jorge Alberto Álvaro Diego Adrián Raúl Enrique Ramón "
+        "Vicente Andrés Joaquín Santiago Eduardo Víctor Roberto Pedro Jaime Ignacio Alfonso "
+        "Ricardo Salvador Emilio Tomás Rubén Óscar"
+    ).split(),
+    "female": (
+        "Mary Patricia Jennifer Linda Elizabeth Susan Sarah Karen Barbara Jessica Margaret Lisa "
+        "Betty Sandra Ashley Dorothy Kimberly Emily Donna Michelle Carol Amanda Melissa Deborah "
+        "Stephanie Rebecca Laura Sharon Cynthia Kathleen Amy Angela Shirley Brenda Emma Pamela "
+        "Nicole Helen Samantha Katherine Christine Rachel Carolyn Janet Olivia Heather Diane "
+        "Julie Joyce Victoria Kelly Lauren Megan Hannah Alice Jane Charlotte Amelia Sophia "
+        "Chloe Lucy Anna Ursula Monika Sabine Petra Renate Helga Karin Brigitte Ingrid Erika "
+        "Gisela Susanne Gabriele Andrea Claudia Birgit Heike Martina Angelika Katrin Anja "
+        "Stefanie Julia Katharina Lena Lea Leonie Johanna Greta Frieda Hannelore Ute Silke Anke "
+        "Kerstin Tanja Jana Marie Camille Nathalie Sophie Isabelle Sylvie Catherine Martine "
+        "Françoise Valérie Véronique Céline Sandrine Aurélie Émilie Élodie Juliette Léa Manon "
+        "Chloé Inès Jeanne Louise Margaux Hélène Monique Jacqueline Geneviève Amélie Delphine "
+        "Virginie Pauline Mathilde Carmen Lucía María Elena Ana Isabel Dolores Pilar Teresa "
+        "Rosa Cristina Marta Paula Sara Raquel Beatriz Silvia Rocío Mercedes Concepción Alicia "
+        "Irene Alba Sofía Daniela Valeria Ángela Inés Natalia Verónica Lorena Yolanda Nuria "
+        "Gloria Esperanza Josefa Montserrat"
+    ).split(),
 }
 GENDERS = {name: gender for gender, names in GIVEN_NAMES.items() for name in names}
 RESERVED_DOMAIN = "example"
@@ -41,16 +69,54 @@ RESERVED_DOMAIN = "example"
 EMAIL = re.compile(r"(?<![\w.+-])([\w.+-]+)@((?:[\w-]+\.)+)([^\W\d_]{2,})")
 SECRET = re.compile(r"((?:token|secret|password|passwd|api[_-]?key)\s*[=:]\s*[\"']?)"
                     r"([^\s\"']{8,})", re.IGNORECASE)
-ADDRESS = re.compile(r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)"
-                     r"(?![\w]|\.\d)")
-CARD = re.compile(r"(?<![\w+.-])\d(?:[ -]?\d){12,18}(?![\w]|-\d)")
-ACCOUNT = re.compile(r"\b([A-Z]{2})(\d\d)([A-Z0-9]{11,30})\b")
-PHONE = re.compile(r"(?<![\w.-])((?:\+\d{1,3}[ .-]?)?)(\(?\d{3}\)?[ .-]?\d{3}[ .-]\d{4})(?![\w-])")
-SOCIAL = re.compile(r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])")
+BYTE = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
+PHONE_WORDS = ["phone", "tel", "telephone", "call", "mobile", "cell", "fax", "whatsapp", "telefon",
+               "telefonnummer", "handy", "mobil", "rufnummer", "téléphone", "tél", "portable",
+               "teléfono", "móvil", "llame al"]
+AFTER_WORD = "|".join(f"(?<={word}{mark})" for word in PHONE_WORDS
+                      for mark in (" ", ": ", ":", r"\. ", r"\.: ", " is ", " ist ", " est ", " es "))
+DATE = r"\d\d[./-]\d\d[./-](?:19|20)\d\d(?!\d)"
+ALONE = r"(?![ .-]?\d|\w)"  # no part of a longer number
+PHONES = [
+    # three, three and four digits, after any country code
+    r"(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]?\d{3}[ .-]\d{4}(?![\w-])",
+    # any layout after a country code
+    rf"(?:\+ ?{COUNTRY}|00{COUNTRY}(?=[ /(-]))(?:[ ./()-]{{0,3}}\d){{6,12}}(?!\w|-\d)",
+    # ten digits in one, whose area and exchange codes can exist
+    rf"(?<!#)[2-9]\d\d[2-9]\d{{6}}{ALONE}",
+    # nine to twelve digits from the 0 for calls inside a country
+    rf"(?!{DATE})(?=(?:\D{{0,3}}\d){{9,12}}{ALONE})\(?0[1-9]\d{{0,4}}\)?(?:[ ./-]{{1,3}}\d{{2,8}}){{1,5}}{ALONE}",
+    rf"(?<!#)0[1-9]\d{{8,10}}{ALONE}",
+    # nine digits as 3-3-3 or 3-2-2-2
+    rf"(?<!\d )[6-9]\d\d(?:(?:[ -]\d{{3}}){{2}}|(?:[ .-]\d\d){{3}}){ALONE}",
+]
+NUMBERS = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in {
+    "account": r"\b[A-Z]{2}\d\d[A-Z0-9]{11,30}\b",
+    "phone": rf"(?<![\w.+-])(?:{'|'.join(PHONES)})",
+    "social": r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])",
+    "card": r"(?<![\w+.-])\d(?:[ -]?\d){12,18}(?![\w]|-\d)",
+    "address": rf"(?<![\w.])(?:{BYTE}\.){{3}}{BYTE}(?![\w]|\.\d)",
+    # any six to fourteen digits after a word that announces a phone number
+    "called": rf"(?=[(\d])(?i:{AFTER_WORD})(?!{DATE})\(?\d(?:[ ./()-]{{0,2}}\d){{5,13}}(?!\w)",
+}.items()))
 CAPITAL = r"[^\W\d_a-zß-öø-ÿ][^\W\d_]+"
-NAME = re.compile(rf"\b(?:({'|'.join(t for x in TITLES.values() for t in x)})\.? (?:({CAPITAL}) )?"
-                  rf"|({'|'.join(GENDERS)}) )({CAPITAL})\b")
-HINTS = [t for x in TITLES.values() for t in x] + list(GENDERS)
+INTRODUCTIONS = ["my name is", "My name is", "ich heiße", "Ich heiße", "mein Name ist",
+                 "Mein Name ist", "je m'appelle", "Je m'appelle", "mon nom est", "Mon nom est",
+                 "me llamo", "Me llamo", "mi nombre es", "Mi nombre es"]
+
+
+def _any_of(words: list[str]) -> str:
+    """Pattern for any of the words, sorted by first letter so that few are tried."""
+    return "|".join(f"{first}(?:{'|'.join(re.escape(w[1:]) for w in words if w[0] == first)})"
+                    for first in sorted({w[0] for w in words}))
+
+
+KNOWN = f"(?:{_any_of(list(GENDERS))})"
+NAME = re.compile(rf"\b(?:(?:{_any_of([t for x in TITLES.values() for t in x])})\.? (?:({CAPITAL}) )?"
+                  rf"|(?:{_any_of(INTRODUCTIONS)}) ({CAPITAL}) |({KNOWN}(?:[ -]{KNOWN})*) )"
+                  r"(?:[A-Z]\. )?(?:(?:von|van|zu|de|del|la|der|den|du|le) ){0,2}"
+                  rf"((?:[OD]['’])?{CAPITAL}(?:-{CAPITAL})?)\b")
 
 
 @lru_cache(None)
@@ -147,13 +213,24 @@ class Surrogates:
                 return _refill(found[0], digits)
 
     def account(self, found: re.Match) -> str:
-        if _remainder(found[3] + found[1] + found[2]) != 1:
+        country, check, body = found[0][:2], found[0][2:4], found[0][4:]
+        if _remainder(body + country + check) != 1:
             return found[0]
-        body = self.like(found[3], f"account {found[1]}")
-        return f"{found[1]}{98 - _remainder(body + found[1] + '00'):02d}{body}"
+        body = self.like(body, f"account {country}")
+        return f"{country}{98 - _remainder(body + country + '00'):02d}{body}"
 
     def phone(self, found: re.Match) -> str:
-        return found[1] + _refill(found[2], self.like(re.sub(r"\D", "", found[2]), "phone"))
+        """Another number of as many digits; country code and leading zeros stay."""
+        code = re.match(rf"(?:\+ ?|00){COUNTRY}", found[0])
+        code = code[0] if code else ""
+        digits = re.sub(r"\D", "", found[0][len(code):])
+        own = digits.lstrip("0")
+        if own:
+            least = 10 ** (len(own) - 1)
+            own = str(least + self.number(int(own) - least, 9 * least, "phone"))
+        return code + _refill(found[0][len(code):], digits[:len(digits) - len(own)] + own)
+
+    called = phone
 
     def social(self, found: re.Match) -> str:
         return self.like(found[0], "social")
@@ -170,11 +247,12 @@ class Surrogates:
         surnames = {}
 
         def full(found: re.Match) -> str:
-            title, given, known, surname = found.groups()
-            surnames[surname] = self.like(surname, "name")
-            before = found[0][:found.start(2 if given else 4) - found.start()] if title else ""
-            first = given or known
-            return before + (self.given_name(first) + " " if first else "") + surnames[surname]
+            first = next((n for n in (1, 2, 3) if found[n]), 4)
+            (start, end), last = found.span(first), found.start(4)
+            surnames[found[4]] = self.like(found[4], "name")
+            given = re.sub(r"[^\W\d_]+", lambda m: self.given_name(m[0]), text[start:end]) \
+                if first < 4 else ""
+            return text[found.start():start] + given + text[end:last] + surnames[found[4]]
 
         parts, at = [], 0
         for found in NAME.finditer(text):
@@ -196,11 +274,8 @@ class Surrogates:
         if "@" in text:
             text = EMAIL.sub(self.email, text)
         if re.search(r"\d", text):
-            for pattern, new in ((ACCOUNT, self.account), (PHONE, self.phone),
-                                 (SOCIAL, self.social), (CARD, self.card),
-                                 (ADDRESS, self.address)):
-                text = pattern.sub(new, text)
-        return self.names(text) if any(h in text for h in HINTS) else text
+            text = NUMBERS.sub(lambda m: getattr(self, m.lastgroup)(m), text)
+        return self.names(text)
 
 
 def _refill(form: str, digits: str) -> str:
@@ -223,7 +298,9 @@ def replace_personal_data(text: Column, key: str) -> Column:
     """The text column with surrogates under ``key`` (keep it secret, or they can be undone).
 
     Found are e-mail and IPv4 addresses, phone, card, social-security and bank-account
-    numbers, assigned tokens and passwords, and names after a title or a known given name.
+    numbers, assigned tokens and passwords, and names after a title, an introduction ("my name
+    is") or a known given name.  Phone numbers are known by their country code, by the layouts
+    usual in English, German, French and Spanish, or by a word such as "phone" before them.
     Whole texts are searched; null and empty texts stay as they are, and other columns are
     not touched.
     """
