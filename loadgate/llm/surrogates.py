@@ -64,6 +64,7 @@ GIVEN_NAMES = {
     ).split(),
 }
 GENDERS = {name: gender for gender, names in GIVEN_NAMES.items() for name in names}
+TITLE_GENDERS = {title: gender for gender, titles in TITLES.items() for title in titles}
 RESERVED_DOMAIN = "example"
 
 EMAIL = re.compile(r"(?<![\w.+-])([\w.+-]+)@((?:[\w-]+\.)+)([^\W\d_]{2,})")
@@ -235,12 +236,24 @@ class Surrogates:
     def social(self, found: re.Match) -> str:
         return self.like(found[0], "social")
 
-    def given_name(self, name: str) -> str:
-        gender = GENDERS.get(name)
-        if not gender:
-            return self.like(name, "name")
+    def given_name(self, name: str, gender: str | None = None) -> str:
+        """A listed name for a listed one; others never get a listed name alone.
+
+        An unlisted name whose title tells the gender gets a listed name of that gender with
+        its own surrogate behind it, which keeps it apart from all others.
+        """
+        listed = name.title()
+        if listed in GENDERS:
+            same = GIVEN_NAMES[GENDERS[listed]]
+            new = same[self.number(same.index(listed), len(same), GENDERS[listed])]
+            return new.upper() if name.isupper() else new
+        new = self.like(name, "name")
+        while new.title() in GENDERS:
+            new = self.like(new, "name")
+        if gender not in GIVEN_NAMES:
+            return new
         same = GIVEN_NAMES[gender]
-        return same[self.number(same.index(name), len(same), gender)]
+        return f"{same[self._mix(0, 0, 32, f'{gender}|{name.lower()}') % len(same)]}-{new}"
 
     def names(self, text: str) -> str:
         """Names after a title or a known given name, and the same surnames elsewhere in the text."""
@@ -250,8 +263,9 @@ class Surrogates:
             first = next((n for n in (1, 2, 3) if found[n]), 4)
             (start, end), last = found.span(first), found.start(4)
             surnames[found[4]] = self.like(found[4], "name")
-            given = re.sub(r"[^\W\d_]+", lambda m: self.given_name(m[0]), text[start:end]) \
-                if first < 4 else ""
+            gender = TITLE_GENDERS.get(re.match(r"\w+", found[0])[0])
+            given = re.sub(r"[^\W\d_]+", lambda m: self.given_name(m[0], gender),
+                           text[start:end]) if first < 4 else ""
             return text[found.start():start] + given + text[end:last] + surnames[found[4]]
 
         parts, at = [], 0
