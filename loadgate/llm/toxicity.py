@@ -108,8 +108,8 @@ def train(documents: DataFrame, labels: DataFrame, may_learn: Column,
 
     At most ``examples`` confirmed toxic texts and as many unlabelled ones are used, chosen by
     a hash of their ids; only the hashed words of these come to the driver.  The class prior is
-    the toxic share of all labels that may be learned.  Null labels are left out; a repeated
-    label or document counts each time it occurs.
+    the toxic share of all labels that may be learned.  Null labels are left out.  Different
+    texts of one id are examples of their own; exact copies and repeated labels make no more.
     """
     known = labels.where(may_learn & F.col("toxic").isNotNull())
     prior = known.agg(F.avg(F.col("toxic").cast("double")).alias("p")).first()["p"] or 0.0
@@ -119,8 +119,9 @@ def train(documents: DataFrame, labels: DataFrame, may_learn: Column,
 
     def sample(rows: DataFrame) -> list[np.ndarray]:
         # choose by id first: texts are read for the chosen ones only
-        chosen = rows.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
-        return [np.frombuffer(r[0], "<i4") for r in
-                texts.join(F.broadcast(chosen), "doc_id").select(buckets("text")).collect()]
+        chosen = rows.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
+        found = texts.join(F.broadcast(chosen), "doc_id").distinct() \
+            .orderBy(F.xxhash64("doc_id", "text"), "doc_id", "text").limit(examples)
+        return [np.frombuffer(r[0], "<i4") for r in found.select(buckets("text")).collect()]
 
     return fit(sample(known.where("toxic = 1")), sample(texts), prior)
