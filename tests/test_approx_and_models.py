@@ -107,6 +107,16 @@ def test_latency_clusters_cover_every_label(spark, small_dir):
     assert len(rows) == labels and {r.cluster for r in rows} <= {0, 1, 2}
 
 
+def test_latency_clusters_tell_long_latencies_apart(spark, small_dir):
+    short = F.col("seq") % 2 == 0
+    samples = t.samples(spark, small_dir) \
+        .withColumn("label", F.when(short, "a").otherwise("z")) \
+        .withColumn("elapsed_ms", F.when(short, 20 * 60_000).otherwise(120 * 60_000))
+    rows = models.label_latency_clusters(samples, k=2).collect()
+    assert {(r.label, r.typical_ms) for r in rows} == {("a", 1 << 20), ("z", 1 << 22)}
+    assert len({(r.label, r.cluster) for r in rows}) == 2
+
+
 def test_anomaly_scores_rank_runs_within_suites(spark, small_dir):
     rows = models.run_anomaly_scores(t.samples(spark, small_dir), t.runs(spark, small_dir),
                                      min_history=1).collect()
