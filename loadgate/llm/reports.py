@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadgate.llm import (cover_tree, graph_search, mixing, packing, sharding, simhash,
-                          surrogates, token_files, toxicity, vectors, warc)
+from loadgate.llm import (cover_tree, graph_search, infilling, licenses, mixing, packing,
+                          resampling, sharding, simhash, surrogates, token_files, toxicity,
+                          vectors, warc)
 from loadgate.llm.shared import staged
 from loadgate.llm.tokens import default_tokenizer
 from loadgate.sources.tables import read
@@ -14,6 +15,10 @@ from loadgate.sources.tables import read
 # For tables anyone may see; real data needs a secret key of its own.
 SURROGATE_KEY = "public sample"
 
+# Phrases that always count, beside the signatures that the library knows.
+LICENSE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2",
+                   "cc by nc": "cc-by-nc"}
+
 
 def token_file_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, read them back and digest each document's ids."""
@@ -95,3 +100,33 @@ def largest_embedding_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return cover_tree.largest_inner_products(embeddings.withColumn("embedding", whole),
                                              F.col("vec_id") % 100 == 0, 10) \
         .withColumnRenamed("id", "vec_id")
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names, and where three set phrases stand."""
+    found = read(spark, data_dir, "documents").select(
+        "doc_id", licenses.scan_licenses(F.col("text"), LICENSE_PHRASES).alias("scan")) \
+        .select("doc_id", "scan.*")
+    phrases = F.filter("found", lambda d: d["kind"] == "phrase")
+    listed = lambda rows: F.array_join(F.array_sort(F.array_distinct(rows["label"])), ",")
+    return found.select("doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"),
+                        F.array_min(phrases["first"]).alias("first_word"),
+                        F.array_max(phrases["first"]).alias("last_word"),
+                        listed(phrases).alias("base_labels"), listed(F.col("found")).alias("labels"),
+                        licenses.certainty(F.col("found")).alias("score"))
+
+
+def infilling_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange all documents to fill in the middle, restore them and digest both texts."""
+    made = read(spark, data_dir, "documents").select(
+        "doc_id", infilling.fill_in_middle(F.col("text"), F.col("doc_id")).alias("made")) \
+        .select("doc_id", "made.*")
+    return made.select("doc_id", F.col("tokens").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(infilling.restore(F.col("output"), F.col("form")), 256)
+                       .alias("restored_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a quarter of the documents, those most like the benchmark's texts more often."""
+    return resampling.resample(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))

@@ -32,6 +32,23 @@ def file_system(uri: str):
     return fs.FileSystem.from_uri(uri)
 
 
+def numbered(df: DataFrame, order: list[Column], name: str, folder: str) -> DataFrame:
+    """Add ``name``: the row's place, from 0, in the order of all rows.
+
+    Rows are sorted in ranges.  A row's place is its place in its range after all rows of
+    earlier ranges, so only the sizes of the ranges meet in one task.
+    """
+    ranges = staged(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                    .withColumn("_range", F.spark_partition_id())
+                    .withColumn("_place", F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)),
+                    folder)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.groupBy("_range").agg(F.count("*").alias("_rows")) \
+        .select("_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
+    return ranges.join(starts, "_range").withColumn(name, F.col("_start") + F.col("_place")) \
+        .drop("_range", "_place", "_start")
+
+
 def running_sum(df: DataFrame, groups: list[str], key: str, value: Column, name: str,
                 rows: int) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows before this one in its group.
