@@ -13,7 +13,7 @@ from __future__ import annotations
 import contextlib
 import contextvars
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadgate.functions.columns import count_where, server_error, valid_sample_condition
@@ -57,9 +57,14 @@ def valid_samples(samples: DataFrame, columns: list[str] | None = None) -> DataF
     return rows.select(*wanted).distinct()
 
 
+def clean_condition() -> Column:
+    """Whether a line belongs in the clean sample table."""
+    return valid_sample_condition() & (F.col("elapsed_ms") >= 0)
+
+
 def clean_samples(samples: DataFrame) -> DataFrame:
     """The clean sample table: distinct valid lines with a non-negative duration."""
-    return samples.where(valid_sample_condition() & (F.col("elapsed_ms") >= 0)).distinct()
+    return samples.where(clean_condition()).distinct()
 
 
 def quarantine(samples: DataFrame) -> DataFrame:
