@@ -16,13 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadgate.functions.columns import (count_where, deviation_band, deviation_pct,
-                                        label_status, nan_to_null, p90_difference, round2,
-                                        server_error, valid_sample_condition, verdict_band,
-                                        verdict_lenient, verdict_strict)
-from loadgate.operators.errors import distinct_errors
+from loadgate.functions.columns import (deviation_band, deviation_pct, label_status, nan_to_null,
+                                        p90_difference, round2, valid_sample_condition,
+                                        verdict_band, verdict_lenient, verdict_strict)
+from loadgate.operators.errors import distinct_errors, total_5xx
 from loadgate.operators.runs import pair_releases
-from loadgate.operators.samples import valid_samples
 from loadgate.operators.summaries import runs_with_repeated_labels, total_error_pct
 from loadgate.policy import DEFAULT_POLICY, GatePolicy
 
@@ -172,11 +170,8 @@ def gate_latest_release(samples: DataFrame, summaries: DataFrame, runs: DataFram
 def run_verdicts(samples: DataFrame, summaries: DataFrame,
                  policy: GatePolicy = DEFAULT_POLICY) -> DataFrame:
     """Strict and lenient run verdicts for every run with valid samples."""
-    v = valid_samples(samples, ["response_code"])
-    totals = v.groupBy("run_id").agg(
-        count_where(server_error("response_code", policy.server_error_codes)).alias("total_5xx"))
-    rows = totals.join(total_error_pct(summaries).select("run_id", "total_error_pct"),
-                       "run_id", "left")
+    rows = total_5xx(samples, policy).join(total_error_pct(summaries).select("run_id", "total_error_pct"),
+                                           "run_id", "left")
     args = ("total_error_pct", "total_5xx", policy.max_error_pct, policy.max_server_errors)
     return rows.select("run_id", "total_error_pct", "total_5xx",
                        verdict_strict(*args).alias("verdict_strict"),
