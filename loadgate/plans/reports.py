@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadgate.operators import (approx, artifacts, catalog, compare, errors, history, latency,
-                                load_checks, models, reconcile, significance, slowdown, statistics)
+from loadgate.operators import (approx, artifacts, catalog, compact, compare, drift, errors, gaps,
+                                history, latency, load_checks, models, reconcile, significance,
+                                slowdown, statistics)
 from loadgate.operators import archives as archive_ops
 from loadgate.operators import runs as run_ops
 from loadgate.operators import samples as samples_ops
@@ -175,6 +176,11 @@ def ingest_sample_logs(spark: SparkSession, base_dir: str) -> DataFrame:
     return samples_ops.clean_samples(t.samples(spark, base_dir))
 
 
+def compact_sample_logs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw logs as counts that still give exact label statistics and gate reports."""
+    return compact.compact_samples(t.samples(spark, base_dir))
+
+
 # -- errors ----------------------------------------------------------------------
 
 def response_code_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -324,6 +330,32 @@ def label_set_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.label_set_changes(t.samples(spark, base_dir), t.runs(spark, base_dir))
 
 
+def creeping_regressions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labels that got slower over several runs in steps that each passed the gate."""
+    return drift.creeping_regressions(t.summaries(spark, base_dir), t.runs(spark, base_dir))
+
+
+def rerun_noise(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far p90 moves between runs of the same release under the same load."""
+    return drift.rerun_noise(t.summaries(spark, base_dir), t.runs(spark, base_dir))
+
+
+def gate_threshold_tradeoff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Confirmed regressions caught against false alarms, for each latency limit."""
+    return drift.gate_threshold_tradeoff(compare_releases(spark, base_dir), t.runs(spark, base_dir))
+
+
+def slowdown_phases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run and label, whether connecting, the first byte or receiving got slower."""
+    return drift.slowdown_phases(t.samples(spark, base_dir), t.runs(spark, base_dir))
+
+
+def complete_summaries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One summary for every run: stored, else from its report archive, else from its log."""
+    return gaps.complete_summaries(t.summaries(spark, base_dir), t.archives(spark, base_dir),
+                                   t.samples(spark, base_dir))
+
+
 def suite_monthly_pass_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per suite and month, gated runs passing the strict verdict."""
     return history.suite_monthly_pass_rate(spark, release_gate(spark, base_dir),
