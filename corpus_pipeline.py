@@ -61,7 +61,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack everything into sequences of 2048 tokens; one row for each piece, with its ids."""
-    return packing.pack(docs, default_tokenizer(), end_id=1)
+    return packing.pack(docs, default_tokenizer(), end_id=1, spell_special=True)
 
 
 STAGES = [
