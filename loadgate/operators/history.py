@@ -65,20 +65,41 @@ def rolling_baseline_comparison(summaries: DataFrame, runs: DataFrame,
         _change(baseline, F.col("p90_ms")).alias("deviation_pct"))
 
 
-def ewma_baseline(summaries: DataFrame, runs: DataFrame, alpha: float = 0.3) -> DataFrame:
+def ewma_baseline(summaries: DataFrame, runs: DataFrame, alpha: float = 0.3,
+                  block_runs: int = 64) -> DataFrame:
     """Exponentially weighted p90 baseline per label, updated run by run.
 
     After a run with a p90 the baseline becomes alpha * p90 + (1 - alpha) *
     baseline (the first p90 starts it); a missing p90 leaves it unchanged.
-    The fold covers a label's whole history, one value for each of its runs.
+    A label's history is folded in blocks of ``block_runs``.  Each block shrinks
+    to what it adds and what it leaves of the baseline before it, so a run
+    holds the values of its block and not those of the whole history.
     """
     rows = _ordered_summary_rows(summaries, runs)
     w = _label_history()
-    seen = rows.where(F.col("p90_ms").isNotNull())
-    recent = F.collect_list("p90_ms").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    fold = F.aggregate(recent, F.lit(None).cast("double"),
-                       lambda acc, x: F.when(acc.isNull(), x)
-                       .otherwise(F.lit(alpha) * x + F.lit(1.0 - alpha) * acc))
+
+    def fold(values: Column, start: Column) -> Column:
+        return F.aggregate(values, start.cast("double"),
+                           lambda acc, x: F.when(acc.isNull(), x)
+                           .otherwise(F.lit(alpha) * x + F.lit(1.0 - alpha) * acc))
+
+    label = ["suite", "label"]
+    seen = rows.where(F.col("p90_ms").isNotNull()) \
+        .withColumn("_block", F.floor((F.row_number().over(w) - 1) / block_runs))
+    values = F.transform(F.sort_array(F.collect_list(F.struct("run_number", "p90_ms"))),
+                         lambda x: x["p90_ms"])
+    blocks = seen.groupBy(*label, "_block").agg(values.alias("_values")).select(
+        *label, "_block", F.struct(
+            fold(F.col("_values"), F.when(F.col("_block") > 0, F.lit(0.0))).alias("adds"),
+            F.pow(F.lit(1.0 - alpha), F.size("_values")).alias("leaves")).alias("_own"))
+    earlier = Window.partitionBy(*label).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.aggregate(F.collect_list("_own").over(earlier), F.lit(None).cast("double"),
+                          lambda acc, x: F.when(acc.isNull(), x["adds"])
+                          .otherwise(acc * x["leaves"] + x["adds"]))
+    seen = seen.join(blocks.select(*label, "_block", carried.alias("_carried")), [*label, "_block"])
+    recent = F.collect_list("p90_ms").over(Window.partitionBy(*label, "_block").orderBy("run_number"))
+    seen = seen.withColumn("_recent", recent)
+    fold = fold(F.col("_recent"), F.col("_carried"))
     after = seen.select("run_id", "label", fold.alias("_after"))
     rows = rows.join(after, ["run_id", "label"], "left")
     rows = rows.withColumn(

@@ -67,3 +67,19 @@ def test_change_points_find_a_lasting_step(spark):
     order = _run_order(range(12))
     assert [(p.label, p.run_id) for p in points] == [("step", f"r{order[6]:02d}")]
     assert points[0].shift_pct > 90 and points[0].segment == 2
+
+
+def test_baseline_over_many_blocks_of_runs(spark):
+    count = 300
+    runs = run_rows(spark, [{"run_id": f"r{i:03}"} for i in range(count)])
+    value = lambda i: None if i % 11 == 3 else float(50 + (i * 37) % 100)
+    rows = [{"run_id": f"r{i:03}", "label": label, "p90_ms": value(i)} for i in range(count) for label in "ab"]
+    got = {(r.label, r.run_id): r.baseline_before
+           for r in history.ewma_baseline(summary_rows(spark, rows), runs, block_runs=16).collect()}
+    baseline = None
+    for i in range(count):
+        for label in "ab":
+            before = got[label, f"r{i:03}"]
+            assert before == baseline if baseline is None else abs(before - baseline) < 1e-9
+        if value(i) is not None:
+            baseline = value(i) if baseline is None else 0.3 * value(i) + 0.7 * baseline
