@@ -5,6 +5,9 @@ neighbours meet, and cut into shards.  Each shard has an inverted index with BM2
 whose document frequencies cover the whole corpus.  The first unused document opens a window;
 the index returns the unused documents closest to it, and they fill the window in that order.
 The last one is cut where the window is full and its rest goes back into the shard.
+
+A document's neighbours come from its own shard alone.  Near copies nearly always share one; of
+documents that only treat the same subject, most lie in others.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,17 +24,18 @@ from pyspark.sql import functions as F
 from loadgate.llm.shared import staged
 from loadgate.llm.tokens import ChunkEncoder
 
-SHARD_DOCUMENTS = 1024
+SHARD_DOCUMENTS = 1024  # each has less than a window of ids here
+WINDOWS_AT_ONCE = 1024
 SATURATION, LENGTH_SHARE = 1.2, 0.75  # the usual k1 and b of BM25
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, "
           "offset long, ids binary")
 
 
-def _tokenized(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+def _tokenized(documents: DataFrame, tokenizer: str, end_id: int, spell_special: bool) -> DataFrame:
     """A row (doc_id, ids, telling) for each document, and one (frequencies) for each task."""
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = ChunkEncoder.of(tokenizer)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = ChunkEncoder.of(tokenizer, spell_special)
         size = max(encoder.vocabulary, end_id + 1)
         kind = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         # tokens are numbered in the order of their merges, so larger ids are rarer
@@ -39,8 +44,8 @@ def _tokenized(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         frequencies, last = np.zeros((2, size), np.int64)
         for batch in batches:
             for at in range(0, len(batch), 256):
-                rows = batch.iloc[at:at + 256]
-                ids, counts = encoder.encode(rows["text"].fillna("").tolist())
+                rows = batch.slice(at, 256)
+                ids, counts = encoder.encode(rows["text"].fill_null("").to_pylist())
                 ids = np.insert(ids, np.cumsum(counts), end_id).astype(kind)
                 counts = counts + 1
                 ends = np.cumsum(counts)
@@ -49,16 +54,17 @@ def _tokenized(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
                     place = np.arange(len(own))
                     last[own] = place  # of equal ids one place stays
                     frequencies[own[last[own] == place]] += 1
-                yield pd.DataFrame({
-                    "doc_id": rows["id"].astype("Int64"),
-                    "telling": np.minimum.reduceat(telling[ids], ends - counts),
-                    "ids": [own.tobytes() for own in each],
-                    "tokens": counts, "frequencies": None})
-        yield pd.DataFrame({"doc_id": pd.array([None], "Int64"), "telling": [None], "ids": [None],
-                            "tokens": [0], "frequencies": [frequencies]})
+                yield pa.record_batch({
+                    "doc_id": rows["id"], "telling": np.minimum.reduceat(telling[ids], ends - counts),
+                    "ids": pa.array([own.tobytes() for own in each], pa.binary()), "tokens": counts,
+                    "frequencies": pa.nulls(len(rows), pa.list_(pa.int64()))})
+        yield pa.record_batch({
+            "doc_id": pa.nulls(1, pa.int64()), "telling": pa.nulls(1, pa.float64()),
+            "ids": pa.nulls(1, pa.binary()), "tokens": np.zeros(1, np.int64),
+            "frequencies": pa.array([frequencies], pa.list_(pa.int64()))})
 
-    return staged(documents.mapInPandas(encode, "doc_id long, telling double, ids binary, "
-                                        "tokens long, frequencies array<long>"), "packing-tokens")
+    return staged(documents.mapInArrow(encode, "doc_id long, telling double, ids binary, "
+                                       "tokens long, frequencies array<long>"), "packing-tokens")
 
 
 class Shard:
@@ -118,7 +124,7 @@ class Shard:
 
 
 def pack(documents: DataFrame, tokenizer: str, end_id: int, size: int = 2048,
-         id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+         id_column: str = "doc_id", text_column: str = "text", spell_special: bool = False) -> DataFrame:
     """Pack whole texts into sequences of at most ``size`` ids.
 
     Returns a row for each piece of a document: doc_id, start (ids of the document before it),
@@ -126,9 +132,11 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int, size: int = 2048,
     sequence, and ids as little-endian unsigned 32-bit integers.  Only the last sequence of a
     task is not full.  Null and empty texts are packed as their ``end_id`` alone, repeated rows
     and null ids each count, an empty table gives an empty result, and other columns are not read.
+    With ``spell_special`` the names of special tokens in texts are text like any other.
     """
     tokens = _tokenized(documents.select(F.col(id_column).cast("long").alias("id"),
-                                         F.col(text_column).alias("text")), tokenizer, end_id)
+                                         F.col(text_column).alias("text")), tokenizer, end_id,
+                        spell_special)
     texts = tokens.where("ids is not null")
     stats = texts.agg(F.count("*").alias("n"), F.avg("tokens").alias("mean")).first()
     # one number for each entry of the vocabulary
@@ -142,7 +150,7 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int, size: int = 2048,
     mean = float(min(stats["mean"] or 1, size))
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sequence, pieces = TaskContext.get().partitionId() << 33, []
+        sequence, pieces, fresh, full = TaskContext.get().partitionId() << 33, [], 0, []
 
         def rows(windows: list[list[list]]) -> pd.DataFrame:
             nonlocal sequence
@@ -160,14 +168,24 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int, size: int = 2048,
         for batch in batches:
             for doc_id, data, n in zip(batch["doc_id"].astype(object), batch["ids"],
                                        batch["tokens"]):
-                ids = np.frombuffer(data, f"<u{len(data) // n}").astype(np.int64)
-                pieces.append([None if pd.isna(doc_id) else int(doc_id), ids, 0, len(ids)])
-                if len(pieces) >= SHARD_DOCUMENTS:
+                doc_id = None if pd.isna(doc_id) else int(doc_id)
+                ids, whole = np.frombuffer(data, f"<u{len(data) // n}"), n // size * size
+                for start in range(0, whole, size):  # these need no neighbours
+                    full.append([[doc_id, ids[start:start + size], start, n]])
+                    if len(full) == WINDOWS_AT_ONCE:
+                        yield rows(full)
+                        full = []
+                if whole < n:
+                    pieces.append([doc_id, ids[whole:].astype(np.int64), whole, n])
+                    fresh += 1
+                if fresh == SHARD_DOCUMENTS:
                     windows = list(Shard(pieces, idf, mean).windows(size))
-                    pieces = windows.pop()  # may not be full: it goes on with the next shard
+                    pieces, fresh = windows.pop(), 0  # may not be full: it goes on with the next shard
                     yield rows(windows)
         if pieces:
-            yield rows(list(Shard(pieces, idf, mean).windows(size)))
+            full += Shard(pieces, idf, mean).windows(size)
+        if full:
+            yield rows(full)
 
     return texts.drop("frequencies").repartitionByRange("telling", "doc_id") \
         .sortWithinPartitions("telling", "doc_id").mapInPandas(fill, PIECES)

@@ -29,6 +29,8 @@ def file_system(uri: str):
 
     if uri.startswith("file:"):
         uri = "/" + uri[5:].lstrip("/")
+    for hadoop_name in ("s3a://", "s3n://"):  # the same storage under Hadoop's names
+        uri = uri.replace(hadoop_name, "s3://", 1) if uri.startswith(hadoop_name) else uri
     return fs.FileSystem.from_uri(uri)
 
 

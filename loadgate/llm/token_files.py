@@ -151,20 +151,22 @@ def read_file(folder: str, name: str) -> Iterator[tuple[int | None, np.ndarray]]
 
 
 def write_tokens(documents: DataFrame, tokenizer: str, end_id: int, id_column: str = "doc_id",
-                 text_column: str = "text", folder: str | None = None) -> DataFrame:
+                 text_column: str = "text", folder: str | None = None,
+                 spell_special: bool = False) -> DataFrame:
     """Tokenize texts and write them as token files in ascending order of their ids.
 
     Returns the list of files (part, folder, file, documents, ids, start), where ``start``
     counts the ids in all earlier files.  Each text's ids are followed by ``end_id``.  A null
     text counts as empty, null document ids come first, repeated rows are all written (rows
     that share an id in no set order), and an empty table gives no files.  Other columns are
-    not read.  A file that a lost task left behind is in no list.
+    not read.  A file that a lost task left behind is in no list.  With ``spell_special`` the
+    names of special tokens in texts are text like any other.
     """
     spark = documents.sparkSession
     folder = folder or scratch_path(spark, "token-files")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, file, documents = ChunkEncoder.of(tokenizer), None, 0
+        encoder, file, documents = ChunkEncoder.of(tokenizer, spell_special), None, 0
         part = TaskContext.get().partitionId()
         name = f"part-{part:06d}-{uuid.uuid4().hex[:12]}.tokens"
         for batch in batches:
@@ -181,7 +183,7 @@ def write_tokens(documents: DataFrame, tokenizer: str, end_id: int, id_column: s
 
     ordered = documents.select(F.col(id_column).cast("long").alias("id"),
                                F.col(text_column).alias("text")) \
-        .repartitionByRange("id").sortWithinPartitions("id")
+        .repartitionByRange("id", F.xxhash64("text")).sortWithinPartitions("id")
     files = staged(ordered.mapInPandas(
         write, "part int, folder string, file string, documents long, ids long"), "token-list")
     # one row for each file, so one task can number them
