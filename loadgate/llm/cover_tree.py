@@ -8,6 +8,9 @@ queries have a tree each.  A pair of nodes can't hold a product above
 
 (a and b are the centres), so it is left out with everything below it when that is under the
 k-th best product that each query of the group has already.
+
+Vectors near each other share a shard.  A query first searches the group of shards that promises
+most, and then only those that can still beat its k-th best product.
 """
 
 from __future__ import annotations
@@ -17,13 +20,14 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadgate.llm import vectors
 from loadgate.llm.shared import staged
 
 SHARD_VECTORS = 4096
+GROUPS = 256
 LEAF = 64
 EXACT = 2.0 ** 52
 
@@ -109,6 +113,55 @@ class LargestProducts:
         self.at[asked] = np.take_along_axis(places, order, 1)
 
 
+@dataclass
+class Groups:
+    """Up to ``GROUPS`` groups of vectors around a centre each, cut into shards of even size."""
+
+    centres: np.ndarray
+    radii: np.ndarray
+    first_shard: np.ndarray  # of each group, then the number of all shards
+
+    def promising(self, queries: np.ndarray, floor: np.ndarray | None = None) -> np.ndarray:
+        """Which groups each query should search.
+
+        Without ``floor`` (the k-th best product so far) it is the one of the highest bound; with
+        it, all others that can reach it.
+        """
+        length = np.linalg.norm(queries, axis=1)[:, None]
+        bound = queries @ self.centres.T + length * self.radii
+        bound += 1e-9 * length * (np.linalg.norm(self.centres, axis=1) + self.radii)
+        best = np.arange(len(self.radii)) == bound.argmax(axis=1)[:, None]
+        return best if floor is None else ~best & (bound >= floor[:, None])
+
+    def shards(self, searched: np.ndarray) -> list[list[int]]:
+        """The shards of each query's groups."""
+        ranges = [list(range(a, b)) for a, b in zip(self.first_shard, self.first_shard[1:])]
+        return [[shard for group in np.flatnonzero(row) for shard in ranges[group]] for row in searched]
+
+
+def grouped(distinct: DataFrame) -> tuple[DataFrame, Groups]:
+    """Vectors with their shard, and the groups they are in."""
+    count = min(GROUPS, max(1, math.ceil(distinct.count() / SHARD_VECTORS)))
+    chosen = distinct.orderBy(F.xxhash64("vector"), "vector").limit(count).select("vector").collect()
+    centres = np.array([r["vector"] for r in chosen] or [[0]], float)
+
+    def nearest(rows: pd.Series) -> pd.DataFrame:
+        points = np.stack(rows).astype(float)
+        group = ((centres ** 2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
+        return pd.DataFrame({"group": group, "away": np.linalg.norm(points - centres[group], axis=1)})
+
+    placed = staged(distinct.withColumn("near", F.pandas_udf(nearest, "group int, away double")("vector"))
+                    .select("vector", "ids", "near.*"), "grouped-vectors")
+    sizes = placed.groupBy("group").agg(F.count("*").alias("n"), F.max("away").alias("radius"))
+    radii, parts = np.zeros(len(centres)), np.ones(len(centres), int)
+    for row in sizes.collect():  # one row for each group
+        radii[row["group"]], parts[row["group"]] = row["radius"], math.ceil(row["n"] / SHARD_VECTORS)
+    first = np.append(0, np.cumsum(parts))
+    starts, split = (F.array(*[F.lit(int(x)) for x in own]) for own in (first, parts))
+    shard = F.get(starts, "group") + F.pmod(F.xxhash64("vector"), F.get(split, "group")).cast("int")
+    return placed.select("vector", "ids", shard.alias("shard")), Groups(centres, radii, first)
+
+
 def largest_inner_products(rows: DataFrame, is_query: Column, k: int, id_column: str = "vec_id",
                            vector_column: str = "embedding") -> DataFrame:
     """The ``k`` rows with the largest inner product for each query row, exactly.
@@ -123,8 +176,7 @@ def largest_inner_products(rows: DataFrame, is_query: Column, k: int, id_column:
                         F.col(vector_column).alias("vector"), is_query.alias("asks")) \
         .where(vectors.usable("vector"))
     distinct = staged(vectors.distinct_vectors(clean, k + 1), "distinct-vectors")
-    shards = max(1, math.ceil(distinct.count() / SHARD_VECTORS))
-    placed = distinct.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int"))
+    placed, groups = grouped(distinct)
     asking = staged(clean.where("asks").join(
         distinct.select("vector", F.col("ids")[0].alias("query")), "vector"), "vector-queries")
 
@@ -139,6 +191,23 @@ def largest_inner_products(rows: DataFrame, is_query: Column, k: int, id_column:
                              "ids": shard["ids"].to_numpy()[found.at[row, place]],
                              "score": found.best[row, place].astype(np.int64)})
 
-    queries = asking.select("query", "vector").dropDuplicates(["query"])
-    found = vectors.best_by_shard(placed, shards, queries, search, "long")
-    return vectors.merged(found, asking, k, F.col("score").desc())
+    def where(rows: pd.Series, floor: pd.Series) -> pd.Series:
+        floor = floor.astype(float)  # missing before the first search
+        searched = groups.promising(np.stack(rows).astype(float),
+                                    None if floor.isna().all() else floor.fillna(-np.inf).to_numpy())
+        return pd.Series(groups.shards(searched))
+
+    def searched(asked: DataFrame, floor: Column, name: str) -> DataFrame:
+        shard = F.explode(F.pandas_udf(where, "array<int>")("vector", floor))
+        return staged(vectors.best_by_shard(
+            placed, asked.select("query", "vector", shard.alias("shard")), count, search, "long"), name)
+
+    queries = staged(asking.select("query", "vector").dropDuplicates(["query"]), "vectors-asked")
+    count = queries.count()
+    near = searched(queries, F.lit(None).cast("double"), "products-near")
+    nth = F.row_number().over(Window.partitionBy("query").orderBy(F.col("score").desc()))
+    floors = near.select("query", "score", nth.alias("nth")).where(F.col("nth") == k + 1)
+    rest = queries.join(floors, "query", "left") \
+        .select("query", "vector", F.coalesce(F.col("score").cast("double"), F.lit(float("-inf"))).alias("floor"))
+    far = searched(rest, F.col("floor"), "products-far")
+    return vectors.merged(near.unionByName(far), asking, k, F.col("score").desc())

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from loadgate.llm import vectors
 from loadgate.llm.shared import staged
 
-SHARD_VECTORS = 4096
+SHARD_VECTORS = 16384
 DEGREE = 32
 BEAM = 64
 SLACK = 1.2
@@ -26,6 +26,14 @@ BATCH = 512
 AT_ONCE = 4
 
 
+def scale_of(*vectors: np.ndarray) -> float:
+    """A power of two near the largest component, by which vectors divide without rounding.
+
+    Squares of what is left neither overflow nor vanish.
+    """
+    return 2.0 ** np.clip(np.frexp(max(np.abs(v).max() for v in vectors))[1], -1000, 1000)
+
+
 def beam_search(points: np.ndarray, edges: np.ndarray, start: int, asked: np.ndarray,
                 beam: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Walk the graph towards many queries at once.
@@ -37,7 +45,7 @@ def beam_search(points: np.ndarray, edges: np.ndarray, start: int, asked: np.nda
     own = (asked ** 2).sum(axis=1)
     rows = np.arange(len(asked))[:, None]
     near = np.full((len(asked), beam), -1)
-    far = np.full((len(asked), beam), np.inf, np.float32)
+    far = np.full((len(asked), beam), np.inf)
     near[:, 0], far[:, 0] = start, squares[start] + own - 2 * asked @ points[start]
     done = np.zeros(near.shape, bool)
     met = []
@@ -121,7 +129,8 @@ def graph_index(distinct: DataFrame) -> tuple[DataFrame, int]:
     shards = max(1, math.ceil(distinct.count() / SHARD_VECTORS))
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
-        edges, start = build_graph(np.stack(rows["vector"]).astype(np.float32))
+        points = np.stack(rows["vector"])
+        edges, start = build_graph(points / scale_of(points))
         return rows.assign(edges=list(edges.astype(np.int32)), node=np.arange(len(rows)),
                            start=start)
 
@@ -153,20 +162,24 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int, id_column: str
         if shard.empty or asked.empty:
             return pd.DataFrame({"query": [], "ids": [], "score": []})
         shard = shard.sort_values("node", ignore_index=True)
-        exact, wanted = np.stack(shard["vector"]), np.stack(asked["vector"])
+        points, wanted = np.stack(shard["vector"]), np.stack(asked["vector"])
+        scale = scale_of(points, wanted)
+        points, wanted, edges = points / scale, wanted / scale, np.stack(shard["edges"])
         found = []
         for at in range(0, len(asked), BATCH):
             some = wanted[at:at + BATCH]
-            near, _, _ = beam_search(exact.astype(np.float32), np.stack(shard["edges"]),
-                                     int(shard["start"].iat[0]), some.astype(np.float32),
-                                     max(beam, k + 1))
-            away = np.sqrt(((exact[near] - some[:, None]) ** 2).sum(axis=2))
-            row, place = np.nonzero(near >= 0)
+            near, _, _ = beam_search(points, edges, int(shard["start"].iat[0]), some, max(beam, k + 1))
+            away = np.sqrt(((points[near] - some[:, None]) ** 2).sum(axis=2))
+            away[near < 0] = np.inf
+            # one more than asked for, as one can be the query's own row, and all that are as near
+            last = np.partition(away, k, axis=1)[:, k:k + 1]
+            row, place = np.nonzero((near >= 0) & (away <= last))
             found.append(pd.DataFrame({
                 "query": asked["query"].to_numpy()[at + row],
-                "ids": shard["ids"].to_numpy()[near[row, place]], "score": away[row, place]}))
+                "ids": shard["ids"].to_numpy()[near[row, place]], "score": away[row, place] * scale}))
         return pd.concat(found)
 
-    queries = asking.select("query", "vector").dropDuplicates(["query"])
-    found = vectors.best_by_shard(index, shards, queries, search, "double")
+    queries = staged(asking.select("query", "vector").dropDuplicates(["query"]), "vectors-asked")
+    found = vectors.best_by_shard(index, vectors.everywhere(queries, shards), queries.count(),
+                                  search, "double")
     return vectors.merged(found, asking, k, F.col("score").asc())

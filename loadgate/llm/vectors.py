@@ -29,20 +29,24 @@ def distinct_vectors(rows: DataFrame, keep: int) -> DataFrame:
         .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids"))
 
 
-def best_by_shard(shards: DataFrame, shard_count: int, queries: DataFrame,
+def everywhere(queries: DataFrame, shards: int) -> DataFrame:
+    """Each query once for each shard."""
+    return queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+
+
+def best_by_shard(shards: DataFrame, queries: DataFrame, query_count: int,
                   search: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
                   score_type: str) -> DataFrame:
-    """Search every shard with every block of queries: rows (query, ids, score).
+    """Search shards with blocks of queries: rows (query, ids, score).
 
-    ``shards`` has a column shard; ``queries`` has query (its id) and vector.  ``search`` gets
-    the rows of one shard and of one block of queries.
+    ``shards`` has a column shard; ``queries`` has query (its id), vector and the shard to
+    search, one row for each.  ``search`` gets the rows of one shard and of one block of queries.
     """
-    blocks = max(1, math.ceil(queries.count() / QUERY_BLOCK))
-    numbers = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    asked = queries.withColumn("block", F.pmod(F.xxhash64("query"), F.lit(blocks)).cast("int")) \
-        .withColumn("shard", numbers(shard_count))
-    return shards.withColumn("block", numbers(blocks)).groupBy("shard", "block") \
-        .cogroup(asked.groupBy("shard", "block")) \
+    blocks = max(1, math.ceil(query_count / QUERY_BLOCK))
+    asked = queries.withColumn("block", F.pmod(F.xxhash64("query"), F.lit(blocks)).cast("int"))
+    wanted = asked.select(F.col("shard").alias("shard"), F.col("block").alias("block")).distinct()
+    return shards.join(wanted, "shard") \
+        .groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")) \
         .applyInPandas(search, f"query long, ids array<long>, score {score_type}")
 
 
