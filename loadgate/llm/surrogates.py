@@ -1,7 +1,8 @@
 """Replace personal data and secrets by surrogates of the same kind and format.
 
 A surrogate comes from a keyed permutation of all values of the same format: digits stay
-digits, vowels vowels, letters stay in their script and case, punctuation stays in place.
+digits, letters stay in their script and case, punctuation stays in place.  Names become other
+names: listed ones a listed one of the same gender, all others a new one made of syllables.
 So the same value always gets the same surrogate, in any document and on any machine,
 different values never share one, and none keeps its own value.
 """
@@ -12,6 +13,7 @@ import re
 import unicodedata
 from functools import lru_cache
 from hashlib import blake2b
+from ipaddress import IPv6Address
 
 import pandas as pd
 from pyspark.sql import Column
@@ -62,7 +64,22 @@ GIVEN_NAMES = {
         "Irene Alba Sofía Daniela Valeria Ángela Inés Natalia Verónica Lorena Yolanda Nuria "
         "Gloria Esperanza Josefa Montserrat"
     ).split(),
+    "untold": (
+        "Priya Rahul Amit Anil Arjun Deepak Sunita Anjali Sanjay Vijay Wei Ming Xin Hiroshi Kenji "
+        "Yuki Mohammed Muhammad Ahmed Fatima Aisha Omar Hassan Ibrahim Yusuf Mehmet Ayşe Ivan Olga "
+        "Dmitri Svetlana Piotr Agnieszka"
+    ).split(),
 }
+# Surnames that are no common words: a capital word before one is a given name.
+SURNAMES = ("Smith Johnson Williams Jones Davis Miller Wilson Anderson Thomas Jackson Thompson Robinson Lewis "
+            "Müller Schmidt Schneider Fischer Weber Wagner Becker Hoffmann Schäfer Dubois Durand Lefebvre Moreau "
+            "Laurent Garnier García Rodríguez González Fernández López Martínez Sánchez Pérez Gómez Patel Singh "
+            "Sharma Kumar Nguyen Kim Chen Wang Zhang").split()
+NO_GIVEN_NAMES = ("The A An And Or But In On At By For From Of To With Dear Agent Judge Both Der Die Das Und "
+                  "Le La Les El Los Las Y Et").split()
+# Names that are also common words: alone they are not taken for the person.
+COMMON_WORDS = set("Will Mark Frank Jack Rosa Alba Pilar Gloria Jan Tim May Grace Rose".split())
+BRANDS = ["Pepper", "Martens", "Who", "Bean"]  # after a title, yet no persons
 GENDERS = {name: gender for gender, names in GIVEN_NAMES.items() for name in names}
 TITLE_GENDERS = {title: gender for gender, titles in TITLES.items() for title in titles}
 RESERVED_DOMAIN = "example"
@@ -70,6 +87,9 @@ RESERVED_DOMAIN = "example"
 EMAIL = re.compile(r"(?<![\w.+-])([\w.+-]+)@((?:[\w-]+\.)+)([^\W\d_]{2,})")
 SECRET = re.compile(r"((?:token|secret|password|passwd|api[_-]?key)\s*[=:]\s*[\"']?)"
                     r"([^\s\"']{8,})", re.IGNORECASE)
+KEY = re.compile(r"((?i:\bbearer )\s*|\b(?:AKIA|ASIA|AIza|gh[opsu]_|xox[bp]-|sk_live_))([\w.~+/-]{16,}=*)")
+KEY_MARKS = ["earer ", "EARER ", "AKIA", "ASIA", "AIza", "gh", "xox", "sk_live_"]
+NETWORK = re.compile(r"(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![\w:])")
 BYTE = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
 PHONE_WORDS = ["phone", "tel", "telephone", "call", "mobile", "cell", "fax", "whatsapp", "telefon",
@@ -93,11 +113,11 @@ PHONES = [
     rf"(?<!\d )[6-9]\d\d(?:(?:[ -]\d{{3}}){{2}}|(?:[ .-]\d\d){{3}}){ALONE}",
 ]
 NUMBERS = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in {
-    "account": r"\b[A-Z]{2}\d\d[A-Z0-9]{11,30}\b",
+    "account": r"\b[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b",
     "phone": rf"(?<![\w.+-])(?:{'|'.join(PHONES)})",
     "social": r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])",
     "card": r"(?<![\w+.-])\d(?:[ -]?\d){12,18}(?![\w]|-\d)",
-    "address": rf"(?<![\w.])(?:{BYTE}\.){{3}}{BYTE}(?![\w]|\.\d)",
+    "address": rf"(?<![\w.])(?<![Vv]ersion )(?<![Rr]elease )(?<![Bb]uild )(?:{BYTE}\.){{3}}{BYTE}(?![\w]|\.\d)",
     # any six to fourteen digits after a word that announces a phone number
     "called": rf"(?=[(\d])(?i:{AFTER_WORD})(?!{DATE})\(?\d(?:[ ./()-]{{0,2}}\d){{5,13}}(?!\w)",
 }.items()))
@@ -113,13 +133,24 @@ def _any_of(words: list[str]) -> str:
                     for first in sorted({w[0] for w in words}))
 
 
-KNOWN = f"(?:{_any_of(list(GENDERS))})"
-NAME = re.compile(rf"\b(?:(?:{_any_of([t for x in TITLES.values() for t in x])})\.? (?:({CAPITAL}) )?"
-                  rf"|(?:{_any_of(INTRODUCTIONS)}) ({CAPITAL}) |({KNOWN}(?:[ -]{KNOWN})*) )"
+KNOWN = f"(?:{_any_of([*GENDERS, *(name.upper() for name in GENDERS)])})"
+NAME = re.compile(rf"\b(?:(?:{_any_of([t for x in TITLES.values() for t in x])})\.? "
+                  rf"(?!(?:{'|'.join(BRANDS)})\b)(?:({CAPITAL}) )?"
+                  rf"|(?:{_any_of(INTRODUCTIONS)}) ({CAPITAL}) |({KNOWN}(?:[ -]{KNOWN})*) "
+                  rf"|(?!(?:{'|'.join(NO_GIVEN_NAMES)}) )({CAPITAL}) (?=(?:{'|'.join(SURNAMES)})\b))"
                   r"(?:[A-Z]\. )?(?:(?:von|van|zu|de|del|la|der|den|du|le) ){0,2}"
                   rf"((?:[OD]['’])?{CAPITAL}(?:-{CAPITAL})?)\b")
 
 
+# New names are syllables of a consonant and a vowel before an ending.  No ending is the end of
+# another one that is longer by whole syllables, so different numbers never spell one name.
+SYLLABLES = [c + v for c in "bdfgklmnprstvz" for v in "aeiou"]
+ENDINGS = {"surname": ["berg", "ford", "mann", "well", "ner", "ler", "sen", "ton"],
+           "given": ["dov", "wyn", "mea", "zan"]}
+LETTERS = "abcdefghijklmnopqrstuvwxyz"
+ACCENTED = LETTERS + "".join(c for c in map(chr, range(0xDF, 0x180)) if c.isalpha() and c == c.lower())
+
+
 @lru_cache(None)
 def alphabet(letter: str) -> str:
     """Characters that may stand in for a digit or lower-case letter, itself included."""
@@ -134,6 +165,10 @@ def alphabet(letter: str) -> str:
     return letter
 
 
+LETTER_RUN = re.compile(r"[^\W\d_]+")
+SURNAME_PART = re.compile(r"[^\W\d_]{2,}")  # not the O of O'Neill
+
+
 class Surrogates:
     """Surrogates under one secret key."""
 
@@ -214,11 +249,42 @@ class Surrogates:
                 return _refill(found[0], digits)
 
     def account(self, found: re.Match) -> str:
-        country, check, body = found[0][:2], found[0][2:4], found[0][4:]
+        text = found[0].replace(" ", "")
+        country, check, body = text[:2], text[2:4], text[4:]
         if _remainder(body + country + check) != 1:
             return found[0]
         body = self.like(body, f"account {country}")
-        return f"{country}{98 - _remainder(body + country + '00'):02d}{body}"
+        new = iter(f"{country}{98 - _remainder(body + country + '00'):02d}{body}")
+        return "".join(c if c == " " else next(new) for c in found[0])
+
+    def network(self, found: re.Match) -> str:
+        try:
+            value = int(IPv6Address(found[0]))
+        except ValueError:  # a time or another number with colons
+            return found[0]
+        new = str(IPv6Address(self.number(value, 1 << 128, "network"))) if value > 1 else found[0]
+        return new.upper() if found[0].isupper() else new
+
+    def coined(self, name: str, kind: str) -> str:
+        """A new name for one in Latin letters; upper and lower case count as the same name."""
+        letters = LETTERS if name.isascii() else ACCENTED
+        lower = name.lower()
+        if not all(c in letters for c in lower):
+            return self.like(name, "name")
+        value = 0
+        for c in lower:
+            value = value * len(letters) + letters.index(c)
+        value = self.number(value, len(letters) ** len(lower), f"{kind}|{len(letters)}|{len(lower)}")
+        value += sum(len(letters) ** n for n in range(len(lower)))  # names of other lengths come before
+        value, ending = divmod(value, len(ENDINGS[kind]))
+        stem, value = "", value + 1
+        while value:
+            value, at = divmod(value - 1, len(SYLLABLES))
+            stem += SYLLABLES[at]
+        if letters is ACCENTED:  # its first vowel keeps it apart from names without accents
+            stem = stem[0] + "áéíóú"["aeiou".index(stem[1])] + stem[2:]
+        new = stem + ENDINGS[kind][ending]
+        return new.upper() if name.isupper() and len(name) > 1 else new.capitalize()
 
     def phone(self, found: re.Match) -> str:
         """Another number of as many digits; country code and leading zeros stay."""
@@ -247,36 +313,44 @@ class Surrogates:
             same = GIVEN_NAMES[GENDERS[listed]]
             new = same[self.number(same.index(listed), len(same), GENDERS[listed])]
             return new.upper() if name.isupper() else new
-        new = self.like(name, "name")
-        while new.title() in GENDERS:
-            new = self.like(new, "name")
+        new = self.coined(name, "given")
         if gender not in GIVEN_NAMES:
             return new
         same = GIVEN_NAMES[gender]
         return f"{same[self._mix(0, 0, 32, f'{gender}|{name.lower()}') % len(same)]}-{new}"
 
     def names(self, text: str) -> str:
-        """Names after a title or a known given name, and the same surnames elsewhere in the text."""
-        surnames = {}
+        """Full names, and where they stand in the text again their parts alone."""
+        known = {}
+
+        def surname(word: re.Match) -> str:
+            known[word[0]] = self.coined(word[0], "surname")
+            return known[word[0]]
 
         def full(found: re.Match) -> str:
-            first = next((n for n in (1, 2, 3) if found[n]), 4)
-            (start, end), last = found.span(first), found.start(4)
-            surnames[found[4]] = self.like(found[4], "name")
+            first = next((n for n in (1, 2, 3, 4) if found[n]), 5)
+            (start, end), last = found.span(first), found.start(5)
             gender = TITLE_GENDERS.get(re.match(r"\w+", found[0])[0])
-            given = re.sub(r"[^\W\d_]+", lambda m: self.given_name(m[0], gender),
-                           text[start:end]) if first < 4 else ""
-            return text[found.start():start] + given + text[end:last] + surnames[found[4]]
+
+            def given(word: re.Match) -> str:
+                new = self.given_name(word[0], gender)
+                if word[0].title() not in COMMON_WORDS:
+                    known[word[0]] = new
+                return new
+
+            before = LETTER_RUN.sub(given, text[start:end]) if first < 5 else ""
+            return text[found.start():start] + before + text[end if first < 5 else start:last] \
+                + SURNAME_PART.sub(surname, found[5])
 
         parts, at = [], 0
         for found in NAME.finditer(text):
             parts += [(text[at:found.start()], False), (full(found), True)]
             at = found.end()
-        if not surnames:
+        if not parts:
             return text
         parts.append((text[at:], False))
-        again = re.compile(rf"\b(?:{'|'.join(map(re.escape, surnames))})\b")
-        return "".join(part if done else again.sub(lambda m: surnames[m[0]], part)
+        again = re.compile(rf"\b(?:{'|'.join(map(re.escape, known))})\b")
+        return "".join(part if done else again.sub(lambda m: known[m[0]], part)
                        for part, done in parts)
 
     def replace(self, text: str | None) -> str | None:
@@ -285,6 +359,10 @@ class Surrogates:
             return text
         if "=" in text or ":" in text:
             text = SECRET.sub(self.secret, text)
+        if any(mark in text for mark in KEY_MARKS):
+            text = KEY.sub(self.secret, text)
+        if "::" in text or text.count(":") > 6:
+            text = NETWORK.sub(self.network, text)
         if "@" in text:
             text = EMAIL.sub(self.email, text)
         if re.search(r"\d", text):
@@ -311,9 +389,9 @@ def _remainder(text: str) -> int:
 def replace_personal_data(text: Column, key: str) -> Column:
     """The text column with surrogates under ``key`` (keep it secret, or they can be undone).
 
-    Found are e-mail and IPv4 addresses, phone, card, social-security and bank-account
-    numbers, assigned tokens and passwords, and names after a title, an introduction ("my name
-    is") or a known given name.  Phone numbers are known by their country code, by the layouts
+    Found are e-mail and network addresses, phone, card, social-security and bank-account
+    numbers, assigned tokens and passwords, keys known by their first letters, and names after a
+    title, an introduction ("my name is") or a known given name, or before a known surname.  Phone numbers are known by their country code, by the layouts
     usual in English, German, French and Spanish, or by a word such as "phone" before them.
     Whole texts are searched; null and empty texts stay as they are, and other columns are
     not touched.
