@@ -8,13 +8,13 @@ cut where it reaches the budget, so every source stops near its target together.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from loadgate.llm.shared import BLOCK_ROWS, running_sum
+from loadgate.llm.shared import running_sum
 
+SLOTS = 1 << 16
+SORTED_ROWS = 1 << 20
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -53,6 +53,29 @@ def source_targets(sizes: DataFrame, weights: list[float], passes: int = 3) -> D
                         F.coalesce(F.col("level") * F.col("weight"), F.lit(0.0))).alias("target"))
 
 
+def _cut(copies: DataFrame, budget: int) -> Row | None:
+    """The finish time and key of the copy over the budget, in their order; null if all fit.
+
+    Copies are summed in slots of finish time.  The slot in which the budget runs out is cut
+    into finer ones, until the copies of one slot are few enough to be sorted.
+    """
+    start, width = 0.0, 1.0 / SLOTS
+    while True:
+        slot = F.least(F.floor((F.col("finish") - start) / width), F.lit(4 * SLOTS))
+        slots = copies.groupBy(slot.alias("slot")).agg(F.sum("size").alias("words"), F.count("*").alias("rows"))
+        last = slots.withColumn("end", F.sum("words").over(Window.orderBy("slot"))) \
+            .where(F.col("end") > budget).orderBy("slot").first()
+        if last is None:
+            return None
+        copies, budget = copies.where(slot == last["slot"]), budget - last["end"] + last["words"]
+        start, width = start + last["slot"] * width, width / SLOTS
+        if last["rows"] <= SORTED_ROWS or start + width == start:
+            break
+    upto = Window.orderBy("finish", "key").rowsBetween(Window.unboundedPreceding, 0)
+    return copies.withColumn("words", F.sum("size").over(upto)).where(F.col("words") > budget) \
+        .agg(F.min(F.struct("finish", "key")).alias("cut")).first()["cut"]
+
+
 def mix_sources(documents: DataFrame, targets: DataFrame, rows: int, passes: int = 3,
                 seed: int = 0) -> DataFrame:
     """Say how often the mix takes each document.
@@ -76,27 +99,7 @@ def mix_sources(documents: DataFrame, targets: DataFrame, rows: int, passes: int
         F.lit(passes - 1), F.floor(F.col("target") / F.col("source_size")).cast("int"))))
     copies = dealt.select("key", "size", F.explode(deal).alias("n"), "source_size", "dealt",
                           "target").select("key", "size", finish(F.col("n")).alias("finish"))
-    # Range sort: slots of virtual time hold about equal words; only the slot in which the
-    # budget runs out has to be sorted.
-    slots = max(1, math.ceil(rows / BLOCK_ROWS)) * 16
-    copies = copies.withColumn("slot", F.floor(F.col("finish") * slots))
-    budget = targets.agg(F.sum("source_size").alias("budget"))
-    ends = copies.groupBy("slot").agg(F.sum("size").alias("words")) \
-        .withColumn("end", F.sum("words").over(Window.orderBy("slot"))) \
-        .join(F.broadcast(budget), how="cross") \
-        .where(F.col("end") > F.col("budget")) \
-        .agg(F.min_by(F.struct("slot", (F.col("budget") - F.col("end") + F.col("words"))
-                               .alias("left")), "slot").alias("last")).select("last.*")
-    last = ends.first()
-    if last is None or last["slot"] is None:
-        cut = None
-    else:
-        in_order = Window.orderBy("finish", "key")
-        cut = copies.where(F.col("slot") == last["slot"]) \
-            .withColumn("words", F.sum("size").over(in_order.rowsBetween(
-                Window.unboundedPreceding, 0))) \
-            .where(F.col("words") > last["left"]) \
-            .agg(F.min(F.struct("finish", "key")).alias("cut")).first()["cut"]
+    cut = _cut(copies, targets.agg(F.sum("source_size")).first()[0] or 0)
 
     def taken(n):
         if cut is None:

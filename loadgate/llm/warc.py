@@ -26,6 +26,8 @@ ARCHIVE_BYTES = 1 << 30
 FILES = "folder string, file string, records long, bytes long"
 RECORDS = ("page_id long, url string, payload_bytes long, payload_digest string, "
            "record_type string, refers_to long")
+NO_ID = -(1 << 63)  # stands for a null page_id in the archives
+WHOLE = {"page_id": "Int64", "refers_to": "Int64"}
 
 
 def _digest(payload: bytes) -> str:
@@ -57,12 +59,13 @@ def write_archives(pages: DataFrame, date: str = "1970-01-01T00:00:00Z",
 
     Of the rows with equal payloads the one with the largest page_id keeps it.  A null html is
     an empty payload and is treated like any other; rows that repeat a page_id are records of
-    their own, of which one can keep the payload.  Other columns are not read, and an empty
+    their own, of which one can keep the payload.  A null page_id comes after all others and
+    is null again when it is read.  Other columns are not read, and an empty
     table gives no files.  A file that a lost task left behind is in no list.
     """
     folder = folder or scratch_path(pages.sparkSession, "archives")
     rows = pages.select(
-        F.coalesce("page_id", F.lit(-1)).cast("long").alias("page_id"), F.col("url"),
+        F.coalesce(F.col("page_id").cast("long"), F.lit(NO_ID)).alias("page_id"), F.col("url"),
         F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload")) \
         .withColumn("digest", F.sha1("payload")) \
         .withColumn("copy", F.row_number().over(
@@ -102,8 +105,9 @@ def _headers(stream) -> dict[bytes, bytes]:
     return found
 
 
-def _page(record_id: bytes) -> int:
-    return int(record_id.split(b":")[2])
+def _page(record_id: bytes) -> int | None:
+    page = int(record_id.split(b":")[2])
+    return None if page == NO_ID else page
 
 
 def read_archives(files: DataFrame, file_count: int) -> DataFrame:
@@ -136,8 +140,8 @@ def read_archives(files: DataFrame, file_count: int) -> DataFrame:
                                      warc[b"warc-type"].decode(),
                                      _page(warc[b"warc-refers-to"]) if revisit else None))
                         if len(rows) == 10000:
-                            yield pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
+                            yield pd.DataFrame(rows, columns=columns).astype(WHOLE)
                             rows = []
-                yield pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
+                yield pd.DataFrame(rows, columns=columns).astype(WHOLE)
 
     return files.repartitionByRange(max(1, file_count), "file").mapInPandas(read, RECORDS)
