@@ -1,12 +1,13 @@
-"""A summary for every run: the stored one, else one from its report archive, else from its log."""
+"""Runs without a usable summary: rebuild it, or save its last source before it expires."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadgate.functions.columns import valid_sample_condition
 from loadgate.operators.archives import export_summary
-from loadgate.operators.artifacts import archive_run_id
+from loadgate.operators.artifacts import REPORT_ARTIFACT, archive_run_id
 from loadgate.operators.statistics import STAT_COLUMNS, statistics_with_total
 from loadgate.operators.summaries import runs_with_repeated_labels, typed_summaries
 
@@ -28,3 +29,29 @@ def complete_summaries(summaries: DataFrame, archives: DataFrame, samples: DataF
     served = served.unionByName(exported.select("run_id").distinct())
     logged = of(statistics_with_total(samples.join(served, "run_id", "left_anti")), "log")
     return stored.unionByName(exported).unionByName(logged)
+
+
+def expiring_reports(runs: DataFrame, artifacts: DataFrame, summaries: DataFrame,
+                     archives: DataFrame, samples: DataFrame) -> DataFrame:
+    """Runs whose report lives only in a CI artifact that will expire, soonest first to save.
+
+    Neither a usable summary nor a readable report archive is stored for them.  ``days_left``
+    counts whole days from the newest artifact in the listing, and ``has_log`` tells whether a
+    summary could still be computed from the run's log.
+    """
+    now = artifacts.agg(F.max("created_at")).first()[0]
+    reports = artifacts.where((F.col("name") == REPORT_ARTIFACT) & ~F.col("expired")) \
+        .groupBy("workflow_run_id") \
+        .agg(F.max(F.struct("expires_at", "artifact_id")).alias("a"))
+    lacking = runs.select("suite", "run_id", "workflow_run_id").join(reports, "workflow_run_id") \
+        .where(F.col("a.expires_at") > F.lit(now)) \
+        .join(summaries.join(runs_with_repeated_labels(summaries), "run_id", "left_anti"),
+              "run_id", "left_anti")
+    # only the archives of these runs are opened
+    own = archives.join(lacking.select("run_id"), archive_run_id() == F.col("run_id"), "left_semi")
+    lacking = lacking.join(export_summary(own).select("run_id"), "run_id", "left_anti")
+    logged = samples.where(valid_sample_condition()).select("run_id").distinct().withColumn("logged", F.lit(True))
+    left = F.unix_timestamp("a.expires_at") - F.unix_timestamp(F.lit(now))
+    return lacking.join(logged, "run_id", "left").select(
+        "suite", "run_id", "a.artifact_id", "a.expires_at", F.floor(left / 86400).cast("int").alias("days_left"),
+        F.col("logged").isNotNull().alias("has_log"))

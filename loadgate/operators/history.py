@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadgate.functions.columns import FAIL, PASS, utc_format
+from loadgate.functions.columns import FAIL, PASS, count_where, utc_format
 from loadgate.operators.runs import pair_releases
 from loadgate.operators.samples import valid_samples
 from loadgate.operators.summaries import latest_label_rows
@@ -182,6 +182,30 @@ def suite_monthly_pass_rate(spark: SparkSession, gate: DataFrame, runs: DataFram
             .withColumn("pass_rate", F.col("passed") / F.col("runs")))
 
 
+def suite_status_board(gate: DataFrame, runs: DataFrame) -> DataFrame:
+    """Where each suite stands: its newest gated run, and since when it has been failing.
+
+    ``failing_runs`` counts the gated runs after the last one that passed, and
+    ``failing_since_run_id`` is the first of them.
+    """
+    slowest = F.min(F.when(F.col("deviation_pct").isNotNull(), F.struct("deviation_pct", "label")))
+    each = gate.groupBy("suite", "run_id", "verdict").agg(
+        F.sum(F.when(F.col("status") == FAIL, 1).otherwise(0)).cast("int").alias("failing_labels"),
+        slowest.alias("slowest")) \
+        .join(pair_releases(runs).select("run_id", "triggered_at", "run_number"), "run_id")
+    passed = F.when(F.col("verdict") == PASS, F.struct("run_number", "run_id"))
+    each = each.withColumn("passed", F.max(passed).over(Window.partitionBy("suite")))
+    fails = F.col("passed").isNull() | (F.col("run_number") > F.col("passed.run_number"))
+    newest = F.struct("run_number", "run_id", "triggered_at", "verdict", "failing_labels", "slowest")
+    return each.groupBy("suite", "passed").agg(
+        F.max_by(newest, "run_number").alias("n"), count_where(fails).cast("int").alias("failing_runs"),
+        F.min(F.when(fails, F.struct("run_number", "run_id"))).alias("since")) \
+        .select("suite", "n.run_id", "n.triggered_at", "n.verdict", "n.failing_labels",
+                F.col("n.slowest.label").alias("slowest_label"), F.col("n.slowest.deviation_pct").alias("deviation_pct"),
+                "failing_runs", F.col("since.run_id").alias("failing_since_run_id"),
+                F.col("passed.run_id").alias("last_passing_run_id"))
+
+
 def top_regressions(comparison: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` comparisons with the most negative finite deviation."""
     d = F.col("deviation_pct")

@@ -330,6 +330,18 @@ def label_set_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.label_set_changes(t.samples(spark, base_dir), t.runs(spark, base_dir))
 
 
+def suite_status_board(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each suite's newest verdict, its slowest label, and since when it has been failing."""
+    return history.suite_status_board(release_gate(spark, base_dir), t.runs(spark, base_dir))
+
+
+def expiring_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs whose only report is a CI artifact that will expire."""
+    return gaps.expiring_reports(t.runs(spark, base_dir), t.artifacts(spark, base_dir),
+                                 t.summaries(spark, base_dir), t.archives(spark, base_dir),
+                                 t.samples(spark, base_dir))
+
+
 def creeping_regressions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labels that got slower over several runs in steps that each passed the gate."""
     return drift.creeping_regressions(t.summaries(spark, base_dir), t.runs(spark, base_dir))

@@ -130,3 +130,28 @@ def test_phases_add_up(spark):
     runs = run_rows(spark, [{"run_id": "a"}, {"run_id": "b"}])
     got = [tuple(r) for r in drift.slowdown_phases(sample_rows(spark, rows), runs).collect()]
     assert got == [("web", "b", "a", None, 150.0, 20.0, 130.0, -10.0)]
+
+
+def test_reports_that_expire_with_their_artifact(spark, data_root):
+    day = lambda n: dt.datetime(2026, 3, 1, 12) + dt.timedelta(days=n)
+    plan = {"stored": 1, "doubled": 2, "none": 3, "expired": 4, "gone": 5, "other": 6}
+    runs = run_rows(spark, [{"run_id": r, "workflow_run_id": w} for r, w in plan.items()])
+    rows = [(10 + w, w, "html-report", day(0), day(40 + w), False) for w in (1, 2, 3)]
+    rows += [(20, 3, "html-report", day(1), day(44), False), (21, 4, "html-report", day(0), day(9), True),
+             (22, 5, "html-report", day(0), day(2), False), (23, 6, "jtl-results", day(3), day(90), False)]
+    artifacts = spark.createDataFrame(rows, "artifact_id bigint, workflow_run_id bigint, name string, "
+                                            "created_at timestamp, expires_at timestamp, expired boolean")
+    summaries = summary_rows(spark, [{"run_id": "stored", "label": "x"}] + [{"run_id": "doubled", "label": "x"}] * 2)
+    archives = t.archives(spark, os.path.join(data_root, "sf0.001")).limit(0)
+    log = sample_rows(spark, [{"run_id": "none"}, {"run_id": "doubled", "success": None}])
+    got = sorted(map(tuple, gaps.expiring_reports(runs, artifacts, summaries, archives, log).collect()))
+    assert [(r[1], r[2], r[4], r[5]) for r in got] == [("doubled", 12, 39, False), ("none", 20, 41, True)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_expiring_reports_have_no_other_source(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    expiring = {r.run_id: r.has_log for r in reports.expiring_reports(spark, base).collect()}
+    sources = {r.run_id: r.source for r in reports.complete_summaries(spark, base).select("run_id", "source")
+               .distinct().collect()}
+    assert all(sources.get(run) == ("log" if has_log else None) for run, has_log in expiring.items())
