@@ -1,4 +1,4 @@
-"""Runs without a usable summary: rebuild it, or save its last source before it expires."""
+"""Runs without a usable summary: rebuild it, and see what is left once artifacts expire."""
 
 from __future__ import annotations
 
@@ -33,25 +33,25 @@ def complete_summaries(summaries: DataFrame, archives: DataFrame, samples: DataF
 
 def expiring_reports(runs: DataFrame, artifacts: DataFrame, summaries: DataFrame,
                      archives: DataFrame, samples: DataFrame) -> DataFrame:
-    """Runs whose report lives only in a CI artifact that will expire, soonest first to save.
+    """Runs whose report artifact will expire, and what is left of their results then.
 
-    Neither a usable summary nor a readable report archive is stored for them.  ``days_left``
-    counts whole days from the newest artifact in the listing, and ``has_log`` tells whether a
-    summary could still be computed from the run's log.
+    ``kept_in`` names the best source that stays: a usable stored "summary", a readable report
+    "archive", the raw "log", or null if nothing does.  ``days_left`` counts whole days from the
+    newest artifact in the listing.
     """
     now = artifacts.agg(F.max("created_at")).first()[0]
     reports = artifacts.where((F.col("name") == REPORT_ARTIFACT) & ~F.col("expired")) \
-        .groupBy("workflow_run_id") \
-        .agg(F.max(F.struct("expires_at", "artifact_id")).alias("a"))
-    lacking = runs.select("suite", "run_id", "workflow_run_id").join(reports, "workflow_run_id") \
-        .where(F.col("a.expires_at") > F.lit(now)) \
-        .join(summaries.join(runs_with_repeated_labels(summaries), "run_id", "left_anti"),
-              "run_id", "left_anti")
-    # only the archives of these runs are opened
-    own = archives.join(lacking.select("run_id"), archive_run_id() == F.col("run_id"), "left_semi")
-    lacking = lacking.join(export_summary(own).select("run_id"), "run_id", "left_anti")
-    logged = samples.where(valid_sample_condition()).select("run_id").distinct().withColumn("logged", F.lit(True))
+        .groupBy("workflow_run_id").agg(F.max(F.struct("expires_at", "artifact_id")).alias("a"))
+    expiring = runs.select("suite", "run_id", "workflow_run_id").join(reports, "workflow_run_id") \
+        .where(F.col("a.expires_at") > F.lit(now))
+    usable = summaries.join(runs_with_repeated_labels(summaries), "run_id", "left_anti")
+    # only archives of runs without a stored summary are opened
+    rest = archives.join(expiring.join(usable, "run_id", "left_anti").select("run_id"),
+                         archive_run_id() == F.col("run_id"), "left_semi")
+    sources = {"summary": usable, "archive": export_summary(rest), "log": samples.where(valid_sample_condition())}
+    rows = expiring
+    for name, found in sources.items():
+        rows = rows.join(found.select("run_id").distinct().withColumn(name, F.lit(name)), "run_id", "left")
     left = F.unix_timestamp("a.expires_at") - F.unix_timestamp(F.lit(now))
-    return lacking.join(logged, "run_id", "left").select(
-        "suite", "run_id", "a.artifact_id", "a.expires_at", F.floor(left / 86400).cast("int").alias("days_left"),
-        F.col("logged").isNotNull().alias("has_log"))
+    return rows.select("suite", "run_id", "a.artifact_id", "a.expires_at",
+                       F.floor(left / 86400).cast("int").alias("days_left"), F.coalesce(*sources).alias("kept_in"))

@@ -336,7 +336,7 @@ def suite_status_board(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def expiring_reports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Runs whose only report is a CI artifact that will expire."""
+    """Runs whose report artifact will expire, and what is left of their results then."""
     return gaps.expiring_reports(t.runs(spark, base_dir), t.artifacts(spark, base_dir),
                                  t.summaries(spark, base_dir), t.archives(spark, base_dir),
                                  t.samples(spark, base_dir))

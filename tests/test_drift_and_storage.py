@@ -145,13 +145,16 @@ def test_reports_that_expire_with_their_artifact(spark, data_root):
     archives = t.archives(spark, os.path.join(data_root, "sf0.001")).limit(0)
     log = sample_rows(spark, [{"run_id": "none"}, {"run_id": "doubled", "success": None}])
     got = sorted(map(tuple, gaps.expiring_reports(runs, artifacts, summaries, archives, log).collect()))
-    assert [(r[1], r[2], r[4], r[5]) for r in got] == [("doubled", 12, 39, False), ("none", 20, 41, True)]
+    assert [(r[1], r[2], r[4], r[5]) for r in got] == [
+        ("doubled", 12, 39, None), ("none", 20, 41, "log"), ("stored", 11, 38, "summary")]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_expiring_reports_have_no_other_source(spark, data_root, folder):
+def test_expiring_reports_are_kept_where_summaries_come_from(spark, data_root, folder):
     base = os.path.join(data_root, folder)
-    expiring = {r.run_id: r.has_log for r in reports.expiring_reports(spark, base).collect()}
+    expiring = {r.run_id: r.kept_in for r in reports.expiring_reports(spark, base).collect()}
     sources = {r.run_id: r.source for r in reports.complete_summaries(spark, base).select("run_id", "source")
                .distinct().collect()}
-    assert all(sources.get(run) == ("log" if has_log else None) for run, has_log in expiring.items())
+    assert expiring
+    assert {run: sources.get(run) for run in expiring} \
+        == {run: "stored" if kept == "summary" else kept for run, kept in expiring.items()}
