@@ -15,7 +15,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGro
                 "PythonMapInArrow", "MapInArrow")
 # Reports that open ZIP archives on executors; the only ones allowed Python.
 ARCHIVE_REPORTS = {"validate_statistics", "explode_statistics", "export_summary",
-                   "summary_vs_archive_diff"}
+                   "summary_vs_archive_diff", "complete_summaries", "expiring_reports"}
 MODEL_REPORTS = {"label_latency_clusters", "run_anomaly_scores", "triage_classifier"}
 
 
