@@ -17,7 +17,7 @@ from loadgate.llm.words import slices
 
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
 PLAIN, PSM, SPM = "plain", "psm", "spm"
-BYTES_AT_ONCE = 1 << 22
+BYTES_AT_ONCE = 1 << 20
 
 
 def token_ends(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
