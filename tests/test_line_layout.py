@@ -42,3 +42,9 @@ def _files(path: str) -> list[str]:
 
 def test_clean_samples_are_not_grouped_before_the_shuffle(spark, small_dir):
     _assert_dealt_out(sample_ops.clean_samples(t.samples(spark, small_dir)))
+
+
+def test_completeness_deals_out_lines_first(spark, small_dir):
+    samples = t.samples(spark, small_dir)
+    _assert_dealt_out(sample_ops.run_completeness(samples, t.runs(spark, small_dir)))
+    _assert_dealt_out(sample_ops.duplicate_samples(samples))
