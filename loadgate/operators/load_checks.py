@@ -50,8 +50,11 @@ def peak_in_flight(samples: DataFrame, block_ms: int = 60000) -> DataFrame:
     change = F.explode(F.array(
         F.struct(F.col("start_ms").alias("at"), F.lit(1).alias("by")),
         F.struct((F.col("start_ms") + F.col("elapsed_ms")).alias("at"), F.lit(-1).alias("by"))))
-    moments = v.select("run_id", change.alias("c")).groupBy("run_id", F.col("c.at").alias("at")) \
-        .agg(F.sum("c.by").alias("by")).withColumn("block", F.floor(F.col("at") / block_ms))
+    # few samples share a moment, so they are dealt out before they are summed
+    tasks = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    moments = v.select("run_id", change.alias("c")).select("run_id", "c.*") \
+        .withColumn("block", F.floor(F.col("at") / block_ms)).repartition(tasks, "run_id", "block") \
+        .groupBy("run_id", "block", "at").agg(F.sum("by").alias("by"))
     until = Window.partitionBy("run_id", "block").orderBy("at")
     blocks = moments.withColumn("open", F.sum("by").over(until)).groupBy("run_id", "block") \
         .agg(F.max("open").alias("most"), F.sum("by").alias("by"))

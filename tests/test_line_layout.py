@@ -48,3 +48,7 @@ def test_completeness_deals_out_lines_first(spark, small_dir):
     samples = t.samples(spark, small_dir)
     _assert_dealt_out(sample_ops.run_completeness(samples, t.runs(spark, small_dir)))
     _assert_dealt_out(sample_ops.duplicate_samples(samples))
+
+
+def test_moments_are_dealt_out_before_they_are_summed(spark, small_dir):
+    _assert_dealt_out(load_checks.peak_in_flight(t.samples(spark, small_dir)), "block")
