@@ -44,6 +44,10 @@ def test_clean_samples_are_not_grouped_before_the_shuffle(spark, small_dir):
     _assert_dealt_out(sample_ops.clean_samples(t.samples(spark, small_dir)))
 
 
+def test_label_statistics_deal_out_lines_first(spark, small_dir):
+    _assert_dealt_out(statistics.label_statistics(t.samples(spark, small_dir)))
+
+
 def test_completeness_deals_out_lines_first(spark, small_dir):
     samples = t.samples(spark, small_dir)
     _assert_dealt_out(sample_ops.run_completeness(samples, t.runs(spark, small_dir)))
