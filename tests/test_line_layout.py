@@ -48,6 +48,10 @@ def test_label_statistics_deal_out_lines_first(spark, small_dir):
     _assert_dealt_out(statistics.label_statistics(t.samples(spark, small_dir)))
 
 
+def test_statistics_with_total_deal_out_lines_first(spark, small_dir):
+    _assert_dealt_out(statistics.statistics_with_total(t.samples(spark, small_dir)))
+
+
 def test_anomaly_scores_deal_out_lines_first(spark, small_dir):
     _assert_dealt_out(models.run_anomaly_scores(t.samples(spark, small_dir), t.runs(spark, small_dir)))
 
