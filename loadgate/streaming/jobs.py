@@ -11,8 +11,8 @@ from loadgate.functions.columns import count_where, server_error, valid_sample_c
 from loadgate.operators import compare
 from loadgate.operators.ordered import prefix_max
 from loadgate.operators.runs import pair_releases
-from loadgate.operators.samples import quarantine
-from loadgate.operators.statistics import (HISTOGRAM_SCHEMA, merge_histograms,
+from loadgate.operators.samples import by_block, clean_condition, quarantine
+from loadgate.operators.statistics import (HISTOGRAM_SCHEMA, STAT_INPUT, merge_histograms,
                                            statistics_from_histogram, value_histogram)
 from loadgate.policy import DEFAULT_POLICY, GatePolicy
 from loadgate.sources.sinks import read_replaced, replace_partitions
@@ -47,35 +47,64 @@ def await_all(queries: list[StreamingQuery]) -> None:
 
 # -- exactly-once ingest and dedup -----------------------------------------------
 
+SEEN_SCHEMA = "run_id string, _block bigint, bits binary, batch_id bigint"
+
+
+def _new_lines(lines: DataFrame, batch_id: int, seen_path: str) -> DataFrame:
+    """Each line of a batch once, without those that earlier batches had.
+
+    The lines seen are kept under ``seen_path`` as one bit each, in a row for every run and
+    32,768 lines, so they cost little however long the stream runs.  Batch N reads what batches
+    before it wrote and writes only its own part, so a replay gives the same lines.
+    """
+    place = F.bitmap_bit_position("seq")
+    seen = lines.groupBy("run_id", F.bitmap_bucket_number("seq").alias("_block")) \
+        .agg(F.bitmap_construct_agg(place).alias("bits"))
+    _stage(seen, seen_path, batch_id)
+    new = by_block(lines).dropDuplicates(["run_id", "_block", "seq"])
+    if batch_id > 0:
+        before = lines.sparkSession.read.schema(SEEN_SCHEMA).parquet(seen_path) \
+            .where(F.col("batch_id") < batch_id) \
+            .groupBy("run_id", "_block").agg(F.bitmap_or_agg("bits").alias("_bits"))
+        byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10)
+        bit = F.pow(F.lit(2), place % 8).cast("int")
+        new = new.join(before, ["run_id", "_block"], "left") \
+            .where(F.coalesce(byte.cast("int").bitwiseAND(bit) == 0, F.lit(True))).drop("_bits")
+    return new.drop("_block")
+
+
+def _append_new(lines: DataFrame, path: str, checkpoint: str, partition_by: list[str],
+                available_now: bool, interval: str, choose=lambda batch: batch) -> StreamingQuery:
+    """Append what ``choose`` takes of each batch, every line once, under its batch id."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(_new_lines(choose(batch), batch_id, f"{checkpoint}/seen")
+                     .withColumn("batch_id", F.lit(batch_id).cast("long")), path, partition_by)
+
+    return _trigger(lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint),
+                    available_now, interval).start()
+
+
 def ingest_sample_logs(lines: DataFrame, table_path: str, quarantine_path: str,
                        checkpoint: str, available_now: bool = False,
                        interval: str = "30 seconds") -> list[StreamingQuery]:
     """Append clean samples and quarantined lines as log lines arrive.
 
     Lines need start, duration and success flag and a non-negative duration;
-    copies (same run_id and seq) are dropped by streaming state however far
-    apart they arrive.  The file sink's commit log and the checkpoint make
-    each line land exactly once across restarts.
+    copies (same run_id and seq) are dropped however far apart they arrive.
+    Each batch writes its own partitions of both tables, so each line lands
+    exactly once across restarts.
     """
-    valid = valid_sample_condition() & (F.col("elapsed_ms") >= 0)
-    clean = lines.where(valid).dropDuplicates(KEY)
-    q1 = _trigger(clean.writeStream.format("parquet").partitionBy("suite", "run_id")
-                  .option("path", table_path)
-                  .option("checkpointLocation", f"{checkpoint}/clean"),
-                  available_now, interval).start()
-    q2 = _trigger(quarantine(lines).writeStream.format("parquet").partitionBy("run_id")
-                  .option("path", quarantine_path)
-                  .option("checkpointLocation", f"{checkpoint}/quarantine"),
-                  available_now, interval).start()
+    q1 = _append_new(lines.where(clean_condition()), table_path, f"{checkpoint}/clean",
+                     ["suite", "run_id"], available_now, interval)
+    q2 = _append_new(lines, quarantine_path, f"{checkpoint}/quarantine", ["run_id"],
+                     available_now, interval, quarantine)
     return [q1, q2]
 
 
 def dedup_samples(lines: DataFrame, out_path: str, checkpoint: str,
                   available_now: bool = False, interval: str = "30 seconds") -> StreamingQuery:
-    """Every distinct log line once, valid or not; dedup state survives restarts."""
-    return _trigger(lines.dropDuplicates(KEY).writeStream.format("parquet")
-                    .option("path", out_path).option("checkpointLocation", checkpoint),
-                    available_now, interval).start()
+    """Every distinct log line once, valid or not, also across restarts."""
+    return _append_new(lines, out_path, checkpoint, [], available_now, interval)
 
 
 def _valid_distinct(lines: DataFrame) -> DataFrame:
@@ -158,10 +187,13 @@ def alerts_5xx(lines: DataFrame, out_path: str, checkpoint: str, threshold: int
                     .option("checkpointLocation", checkpoint), available_now, interval).start()
 
 
-def _write_batch(rows: DataFrame, path: str) -> None:
-    """Write one batch's rows under batch_id=N; a replay replaces only that folder."""
+def _write_batch(rows: DataFrame, path: str, within: list[str] = []) -> None:
+    """Write one batch's rows under batch_id=N; a replay replaces only that folder.
+
+    The folder lies ``within`` those of other columns, if any.
+    """
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+     .partitionBy(*within, "batch_id").parquet(path))
 
 
 def alerts_5xx_result(spark: SparkSession, out_path: str, threshold: int = 5) -> DataFrame:
@@ -185,18 +217,18 @@ def _read_optional(spark: SparkSession, path: str, schema: str) -> DataFrame | N
 
 # -- run-partitioned recompute ---------------------------------------------------
 
-def _stage(batch: DataFrame, staging_path: str, batch_id: int, per_run_file: bool = False) -> None:
-    """Write a batch under run_id/batch_id; a replay replaces the same partitions.
+def _stage(batch: DataFrame, staging_path: str, batch_id: int) -> None:
+    """Write a batch's rows under its batch id; a replay replaces the same folder.
 
-    ``per_run_file`` gathers each run's rows into one file first; use it for
-    small per-run partials, not for raw lines, where a hot run would then
-    land in one task.
+    Runs share files, as a folder for each run of each batch would cost more than its few rows.
     """
-    rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    if per_run_file:
-        rows = rows.repartition("run_id")
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id", "batch_id").parquet(staging_path))
+    _write_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), staging_path)
+
+
+def _staged(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """What ``_stage`` wrote for one batch."""
+    return spark.read.schema(f"{schema}, batch_id bigint").parquet(path) \
+        .where(F.col("batch_id") == batch_id).drop("batch_id")
 
 
 def _of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
@@ -298,14 +330,13 @@ def stream_label_windows(lines: DataFrame, out_path: str, checkpoint: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        _stage(batch, staging, batch_id)
+        _stage(_new_lines(batch, batch_id, f"{checkpoint}/seen"), staging, batch_id)
+        batch = _staged(spark, staging, WINDOW_LINE_SCHEMA, batch_id)
         stats = batch.groupBy("run_id").agg(F.min("seq").alias("_min_seq"),
                                             F.max("seq").alias("max_seq"),
                                             F.max("start_ms").alias("max_start")).persist()
         if stats.isEmpty():
             stats.unpersist()
-            batch.unpersist()
             return
         runs = stats.select("run_id")
         prior = _prior_carry(spark, carries, runs, batch_id)
@@ -314,7 +345,8 @@ def stream_label_windows(lines: DataFrame, out_path: str, checkpoint: str,
         fast = decided.where("_in_order") \
             .select("run_id", F.col("_prior_start").alias("max_start"))
         slow = decided.where("not _in_order").select("run_id")
-        staged = spark.read.schema(f"{WINDOW_LINE_SCHEMA}, batch_id bigint").parquet(staging)
+        staged = spark.read.schema(f"{WINDOW_LINE_SCHEMA}, batch_id bigint").parquet(staging) \
+            .where(F.col("batch_id") <= batch_id)
         new, new_late = _windows_from(_of_runs(batch, fast), fast, max_late_ms)
         again, again_late = _windows_from(_of_runs(staged, slow), None, max_late_ms)
 
@@ -322,25 +354,22 @@ def stream_label_windows(lines: DataFrame, out_path: str, checkpoint: str,
             return added.withColumn("full", F.lit(False)) \
                 .unionByName(full.withColumn("full", F.lit(True)))
 
-        _stage(partials(new, again), parts, batch_id, per_run_file=True)
-        _stage(partials(new_late, again_late), late_parts, batch_id, per_run_file=True)
-        _stage(stats.select("run_id", "max_seq", "max_start"), carries, batch_id,
-               per_run_file=True)
+        _stage(partials(new, again), parts, batch_id)
+        _stage(partials(new_late, again_late), late_parts, batch_id)
+        _stage(stats.select("run_id", "max_seq", "max_start"), carries, batch_id)
         merged_w, merged_late = _merge_parts(spark, parts, late_parts, runs, batch_id)
         if _compacting(batch_id, compact_every):
             # Cut the merged rows loose from the files they were read from,
             # then let them replace this batch's partials as a full result.
             merged_w, merged_late = merged_w.checkpoint(), merged_late.checkpoint()
-            _stage(merged_w.withColumn("full", F.lit(True)), parts, batch_id, per_run_file=True)
-            _stage(merged_late.withColumn("full", F.lit(True)), late_parts, batch_id,
-                   per_run_file=True)
+            _stage(merged_w.withColumn("full", F.lit(True)), parts, batch_id)
+            _stage(merged_late.withColumn("full", F.lit(True)), late_parts, batch_id)
         replace_partitions(merged_w, runs, f"{out_path}/windows")
         replace_partitions(merged_late, runs, f"{out_path}/late")
         stats.unpersist()
-        batch.unpersist()
 
     used = [c.split(" ")[0] for c in WINDOW_LINE_SCHEMA.split(", ")]
-    return _trigger(_valid_distinct(lines.select(*used)).writeStream.foreachBatch(write)
+    return _trigger(lines.select(*used).where(valid_sample_condition()).writeStream.foreachBatch(write)
                     .option("checkpointLocation", checkpoint), available_now, interval).start()
 
 
@@ -391,9 +420,9 @@ def upsert_label_statistics(lines: DataFrame, out_path: str, checkpoint: str,
                             compact_every: int = 16) -> StreamingQuery:
     """Keep per-run, per-label statistics current as lines arrive.
 
-    Streaming state drops lines already seen, so each micro-batch holds new
-    lines only.  The batch is reduced to a value histogram per (run, label,
-    elapsed_ms) and staged under its batch id; the statistics of every run it
+    Lines already seen are dropped from each micro-batch.  The batch is
+    reduced to a value histogram per (run, label, elapsed_ms) and staged
+    under its batch id; the statistics of every run it
     touched are then recomputed from the merged histograms -- work that
     grows with the run's distinct latencies, not its lines -- and replaced.
     Every ``compact_every`` batches the merged histogram of each touched run
@@ -403,20 +432,21 @@ def upsert_label_statistics(lines: DataFrame, out_path: str, checkpoint: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        hist = value_histogram(batch).withColumn("full", F.lit(False)).persist()
-        _stage(hist, staging, batch_id, per_run_file=True)
-        if hist.isEmpty():
-            hist.unpersist()
+        new = _new_lines(batch, batch_id, f"{checkpoint}/seen")
+        _stage(value_histogram(new).withColumn("full", F.lit(False)), staging, batch_id)
+        runs = _staged(spark, staging, HISTOGRAM_SCHEMA, batch_id).select("run_id").distinct().persist()
+        if runs.isEmpty():
+            runs.unpersist()
             return
-        runs = hist.select("run_id").distinct()
         merged = merge_histograms(_since_full(spark, staging, HIST_PART_SCHEMA, runs, batch_id))
         if _compacting(batch_id, compact_every):
             merged = merged.checkpoint()
-            _stage(merged.withColumn("full", F.lit(True)), staging, batch_id, per_run_file=True)
+            _stage(merged.withColumn("full", F.lit(True)), staging, batch_id)
         replace_partitions(statistics_from_histogram(merged), runs, result)
-        hist.unpersist()
+        runs.unpersist()
 
-    return _trigger(_valid_distinct(lines).writeStream.foreachBatch(write)
+    used = ["run_id", "seq", *STAT_INPUT]
+    return _trigger(lines.select(*used).where(valid_sample_condition()).writeStream.foreachBatch(write)
                     .option("checkpointLocation", checkpoint), available_now, interval).start()
 
 
@@ -430,8 +460,8 @@ def stream_release_gate(lines: DataFrame, summary_rows: DataFrame, runs: DataFra
                         compact_every: int = 16) -> StreamingQuery:
     """Re-gate runs as their log lines and summary rows arrive.
 
-    Both streams are deduplicated by streaming state and feed one query, so
-    reports have a single writer.  Log lines of a micro-batch are reduced to
+    Both streams feed one query, so reports have a single writer, and rows that
+    come again count once.  Log lines of a micro-batch are reduced to
     per-(run, label) partials -- server errors and first line -- which merge by
     sum and min; summary rows are staged as they come.  Then every touched run
     and every run whose previous run was touched is re-gated from the merged
@@ -450,38 +480,36 @@ def stream_release_gate(lines: DataFrame, summary_rows: DataFrame, runs: DataFra
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        partial = batch.where("line is not null").select("line.*") \
-            .groupBy("suite", "run_id", "label").agg(
+        new = _new_lines(batch.where("line is not null").select("line.*"), batch_id, f"{checkpoint}/seen")
+        partial = new.groupBy("suite", "run_id", "label").agg(
                 count_where(server_error("response_code", policy.server_error_codes))
                 .alias("errors_5xx"), F.min("seq").alias("first_seq")) \
             .withColumn("full", F.lit(False))
-        _stage(partial, partials_stage, batch_id, per_run_file=True)
-        _stage(batch.where("summary is not null").select("summary.*"), summaries_stage, batch_id,
-               per_run_file=True)
-        touched = batch.select(F.coalesce("line.run_id", "summary.run_id").alias("run_id")) \
+        _stage(partial, partials_stage, batch_id)
+        _stage(batch.where("summary is not null").select("summary.*"), summaries_stage, batch_id)
+        touched = _staged(spark, partials_stage, "run_id string", batch_id).select("run_id") \
+            .union(_staged(spark, summaries_stage, SUMMARY_SCHEMA, batch_id).select("run_id")) \
             .distinct().persist()
         if _compacting(batch_id, compact_every):
             merged = merged_partials(spark, touched, batch_id).checkpoint()
-            _stage(merged.withColumn("full", F.lit(True)), partials_stage, batch_id,
-                   per_run_file=True)
+            _stage(merged.withColumn("full", F.lit(True)), partials_stage, batch_id)
         followers = _of_runs(pairs.select(F.col("previous_run_id").alias("run_id"),
                                           F.col("run_id").alias("next")), touched)
         affected = touched.union(followers.select("next")).distinct().persist()
         before = _of_runs(pairs, affected).select("previous_run_id")
         summaries = _of_runs(spark.read.schema(f"{SUMMARY_SCHEMA}, batch_id bigint")
-                             .parquet(summaries_stage), affected.union(before)).drop("batch_id")
+                             .parquet(summaries_stage), affected.union(before)) \
+            .where(F.col("batch_id") <= batch_id).drop("batch_id").dropDuplicates(["object_key", "seq"])
         rows = compare.compare_labels(merged_partials(spark, affected, batch_id), summaries, pairs,
                                       policy)
         gate = compare.add_gate_columns(rows, summaries, policy).select(*compare.GATE_COLUMNS)
         replace_partitions(gate, affected, f"{out_path}/gate")
-        for held in (affected, touched, batch):
+        for held in (affected, touched):
             held.unpersist()
 
     line = F.struct("suite", "run_id", "label", "response_code", "seq").alias("line")
-    parsed = _valid_distinct(lines.select("suite", "run_id", "label", "response_code", "seq",
-                                          "start_ms", "elapsed_ms", "success")).select(line)
-    rows = summary_rows.dropDuplicates(["object_key", "seq"]).select(F.struct("*").alias("summary"))
+    parsed = lines.where(valid_sample_condition()).select(line)
+    rows = summary_rows.select(F.struct("*").alias("summary"))
     return _trigger(parsed.unionByName(rows, allowMissingColumns=True).writeStream
                     .foreachBatch(write).option("checkpointLocation", checkpoint),
                     available_now, interval).start()

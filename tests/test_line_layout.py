@@ -64,3 +64,15 @@ def test_completeness_deals_out_lines_first(spark, small_dir):
 
 def test_moments_are_dealt_out_before_they_are_summed(spark, small_dir):
     _assert_dealt_out(load_checks.peak_in_flight(t.samples(spark, small_dir)), "block")
+
+
+def test_gate_keeps_no_state_for_lines(spark, source, tmp_out):
+    runs = run_rows(spark, [{"run_id": run} for run in RUNS])
+    summary_rows(spark, [{"run_id": run, "label": "x", "p90_ms": 100.0} for run in RUNS]) \
+        .write.parquet(f"{tmp_out}/summaries")
+    jobs.await_all([jobs.stream_release_gate(
+        jobs.file_stream(spark, source, SAMPLE_SCHEMA),
+        jobs.file_stream(spark, f"{tmp_out}/summaries", SUMMARY_SCHEMA), runs, tmp_out,
+        f"{tmp_out}/ckpt", available_now=True)])
+    assert not os.path.exists(f"{tmp_out}/ckpt/state")
+    assert jobs.read_run_results(spark, f"{tmp_out}/gate", jobs.GATE_SCHEMA).count() == len(RUNS)
