@@ -76,3 +76,12 @@ def test_gate_keeps_no_state_for_lines(spark, source, tmp_out):
         f"{tmp_out}/ckpt", available_now=True)])
     assert not os.path.exists(f"{tmp_out}/ckpt/state")
     assert jobs.read_run_results(spark, f"{tmp_out}/gate", jobs.GATE_SCHEMA).count() == len(RUNS)
+
+
+def test_ingest_writes_one_file_for_a_short_run(spark, tmp_out):
+    rows = [{"run_id": run, "seq": seq} for run in RUNS[:3] for seq in range(1, 50)]
+    sample_rows(spark, rows).write.parquet(f"{tmp_out}/source")
+    jobs.await_all(jobs.ingest_sample_logs(
+        jobs.file_stream(spark, f"{tmp_out}/source", SAMPLE_SCHEMA), f"{tmp_out}/samples",
+        f"{tmp_out}/bad", f"{tmp_out}/ckpt", available_now=True))
+    assert len(_files(f"{tmp_out}/samples")) == 3
