@@ -66,6 +66,13 @@ def test_moments_are_dealt_out_before_they_are_summed(spark, small_dir):
     _assert_dealt_out(load_checks.peak_in_flight(t.samples(spark, small_dir)), "block")
 
 
+def test_window_lines_of_all_runs_share_files(spark, source, tmp_out):
+    lines = jobs.file_stream(spark, source, SAMPLE_SCHEMA)
+    jobs.await_all([jobs.stream_label_windows(lines, tmp_out, f"{tmp_out}/ckpt", available_now=True)])
+    assert 0 < len(_files(f"{tmp_out}/_staged")) < len(RUNS)
+    assert spark.read.parquet(f"{tmp_out}/_staged").count() == 2 * len(RUNS)
+
+
 def test_gate_keeps_no_state_for_lines(spark, source, tmp_out):
     runs = run_rows(spark, [{"run_id": run} for run in RUNS])
     summary_rows(spark, [{"run_id": run, "label": "x", "p90_ms": 100.0} for run in RUNS]) \
