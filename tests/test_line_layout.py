@@ -92,3 +92,9 @@ def test_ingest_writes_one_file_for_a_short_run(spark, tmp_out):
         jobs.file_stream(spark, f"{tmp_out}/source", SAMPLE_SCHEMA), f"{tmp_out}/samples",
         f"{tmp_out}/bad", f"{tmp_out}/ckpt", available_now=True))
     assert len(_files(f"{tmp_out}/samples")) == 3
+
+
+def test_histograms_of_all_runs_share_files(spark, source, tmp_out):
+    lines = jobs.file_stream(spark, source, SAMPLE_SCHEMA)
+    jobs.await_all([jobs.upsert_label_statistics(lines, tmp_out, f"{tmp_out}/ckpt", available_now=True)])
+    assert 0 < len(_files(f"{tmp_out}/_histograms")) < len(RUNS)
