@@ -281,29 +281,23 @@ WINDOW_LINE_SCHEMA = ("run_id string, seq bigint, label string, start_ms bigint,
                       "elapsed_ms bigint, success boolean")
 CARRY_SCHEMA = "run_id string, max_seq bigint, max_start bigint, batch_id bigint"
 WINDOW_PART_SCHEMA = ("run_id string, label string, window_start bigint, samples bigint, "
-                      "failures bigint, max_ms bigint, full boolean, batch_id bigint")
-LATE_PART_SCHEMA = "run_id string, late_samples bigint, full boolean, batch_id bigint"
+                      "failures bigint, max_ms bigint, late_samples bigint, full boolean, batch_id bigint")
 
 
-def _windows_from(lines: DataFrame, carry: DataFrame | None, max_late_ms: int) -> tuple:
-    """Window and late-count partials of ``lines``; ``carry`` gives each run's
-    latest start among earlier (smaller-seq) lines that are not in ``lines``."""
+def _windows_from(lines: DataFrame, max_late_ms: int) -> DataFrame:
+    """Window partials of ``lines``, with how many were late; ``_prior_start`` is the latest
+    start among earlier (smaller-seq) lines of the run that are not in ``lines``."""
     flagged = prefix_max(lines, ["run_id"], [F.col("seq")], F.floor(F.col("seq") / (1 << 16)),
                          F.col("start_ms"), "_latest_before")
-    if carry is not None:
-        flagged = flagged.join(carry.select("run_id", "max_start"), "run_id", "left") \
-            .withColumn("_latest_before", F.greatest("_latest_before", "max_start"))
-    flagged = flagged.withColumn(
-        "late", F.coalesce(F.col("start_ms") < F.col("_latest_before") - max_late_ms, F.lit(False)))
-    windows = (flagged.where(~F.col("late"))
-               .groupBy("run_id", "label",
-                        (F.floor(F.col("start_ms") / 60000) * 60000).cast("long")
-                        .alias("window_start"))
-               .agg(F.count(F.lit(1)).alias("samples"),
-                    count_where(~F.col("success")).alias("failures"),
-                    F.max("elapsed_ms").alias("max_ms")))
-    late = flagged.groupBy("run_id").agg(count_where(F.col("late")).alias("late_samples"))
-    return windows, late
+    latest = F.greatest("_latest_before", "_prior_start")
+    flagged = flagged.withColumn("late", F.coalesce(F.col("start_ms") < latest - max_late_ms, F.lit(False)))
+    return (flagged.groupBy("run_id", "label",
+                            (F.floor(F.col("start_ms") / 60000) * 60000).cast("long")
+                            .alias("window_start"))
+            .agg(count_where(~F.col("late")).alias("samples"),
+                 count_where(~F.col("late") & ~F.col("success")).alias("failures"),
+                 F.max(F.when(~F.col("late"), F.col("elapsed_ms"))).alias("max_ms"),
+                 count_where(F.col("late")).alias("late_samples")))
 
 
 def stream_label_windows(lines: DataFrame, out_path: str, checkpoint: str,
@@ -325,8 +319,7 @@ def stream_label_windows(lines: DataFrame, out_path: str, checkpoint: str,
     batch N's partitions, so a replay is exact.
     """
     staging = f"{out_path}/_staged"
-    carries, parts, late_parts = (f"{out_path}/_carry", f"{out_path}/_window_parts",
-                                  f"{out_path}/_late_parts")
+    carries, parts = f"{out_path}/_carry", f"{out_path}/_window_parts"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -342,30 +335,28 @@ def stream_label_windows(lines: DataFrame, out_path: str, checkpoint: str,
         prior = _prior_carry(spark, carries, runs, batch_id)
         in_order = F.col("_prior_seq").isNull() | (F.col("_min_seq") > F.col("_prior_seq"))
         decided = stats.join(prior, "run_id", "left").withColumn("_in_order", in_order)
-        fast = decided.where("_in_order") \
-            .select("run_id", F.col("_prior_start").alias("max_start"))
-        slow = decided.where("not _in_order").select("run_id")
-        staged = spark.read.schema(f"{WINDOW_LINE_SCHEMA}, batch_id bigint").parquet(staging) \
-            .where(F.col("batch_id") <= batch_id)
-        new, new_late = _windows_from(_of_runs(batch, fast), fast, max_late_ms)
-        again, again_late = _windows_from(_of_runs(staged, slow), None, max_late_ms)
-
-        def partials(added: DataFrame, full: DataFrame) -> DataFrame:
-            return added.withColumn("full", F.lit(False)) \
-                .unionByName(full.withColumn("full", F.lit(True)))
-
-        _stage(partials(new, again), parts, batch_id)
-        _stage(partials(new_late, again_late), late_parts, batch_id)
+        fast = decided.where("_in_order").select("run_id", "_prior_start")
+        slow = decided.where("not _in_order").select("run_id", F.lit(None).cast("long").alias("_prior_start"))
+        partials = _windows_from(batch.join(fast, "run_id"), max_late_ms).withColumn("full", F.lit(False))
+        if not slow.isEmpty():
+            staged = spark.read.schema(f"{WINDOW_LINE_SCHEMA}, batch_id bigint").parquet(staging) \
+                .where(F.col("batch_id") <= batch_id)
+            partials = partials.unionByName(
+                _windows_from(staged.join(slow, "run_id"), max_late_ms).withColumn("full", F.lit(True)))
+        _stage(partials, parts, batch_id)
         _stage(stats.select("run_id", "max_seq", "max_start"), carries, batch_id)
-        merged_w, merged_late = _merge_parts(spark, parts, late_parts, runs, batch_id)
+        merged = _since_full(spark, parts, WINDOW_PART_SCHEMA, runs, batch_id) \
+            .groupBy("run_id", "label", "window_start").agg(
+                F.sum("samples").alias("samples"), F.sum("failures").alias("failures"),
+                F.max("max_ms").alias("max_ms"), F.sum("late_samples").alias("late_samples"))
         if _compacting(batch_id, compact_every):
             # Cut the merged rows loose from the files they were read from,
             # then let them replace this batch's partials as a full result.
-            merged_w, merged_late = merged_w.checkpoint(), merged_late.checkpoint()
-            _stage(merged_w.withColumn("full", F.lit(True)), parts, batch_id)
-            _stage(merged_late.withColumn("full", F.lit(True)), late_parts, batch_id)
-        replace_partitions(merged_w, runs, f"{out_path}/windows")
-        replace_partitions(merged_late, runs, f"{out_path}/late")
+            merged = merged.checkpoint()
+            _stage(merged.withColumn("full", F.lit(True)), parts, batch_id)
+        replace_partitions(merged.where("samples > 0").drop("late_samples"), runs, f"{out_path}/windows")
+        replace_partitions(merged.groupBy("run_id").agg(F.sum("late_samples").alias("late_samples")), runs,
+                           f"{out_path}/late")
         stats.unpersist()
 
     used = [c.split(" ")[0] for c in WINDOW_LINE_SCHEMA.split(", ")]
@@ -398,20 +389,6 @@ def _compacting(batch_id: int, every: int) -> bool:
     return bool(every) and batch_id > 0 and batch_id % every == 0
 
 
-def _merge_parts(spark: SparkSession, parts: str, late_parts: str, runs: DataFrame,
-                 batch_id: int) -> tuple:
-    """Merge each run's partials from its latest full recompute onwards."""
-    def since_full(path: str, schema: str) -> DataFrame:
-        return _since_full(spark, path, schema, runs, batch_id)
-
-    windows = since_full(parts, WINDOW_PART_SCHEMA).groupBy("run_id", "label", "window_start").agg(
-        F.sum("samples").alias("samples"), F.sum("failures").alias("failures"),
-        F.max("max_ms").alias("max_ms"))
-    late = since_full(late_parts, LATE_PART_SCHEMA).groupBy("run_id").agg(
-        F.sum("late_samples").alias("late_samples"))
-    return windows, late
-
-
 HIST_PART_SCHEMA = HISTOGRAM_SCHEMA + ", full boolean, batch_id bigint"
 
 

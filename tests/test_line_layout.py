@@ -98,3 +98,15 @@ def test_histograms_of_all_runs_share_files(spark, source, tmp_out):
     lines = jobs.file_stream(spark, source, SAMPLE_SCHEMA)
     jobs.await_all([jobs.upsert_label_statistics(lines, tmp_out, f"{tmp_out}/ckpt", available_now=True)])
     assert 0 < len(_files(f"{tmp_out}/_histograms")) < len(RUNS)
+
+
+def _writers(path: str) -> set[str]:
+    """The tasks that wrote the files under ``path``."""
+    return {re.search(r"part-(\d+)", f)[1] for f in glob.glob(f"{path}/**/part-*", recursive=True)}
+
+
+def test_windows_of_many_runs_are_written_by_several_tasks(spark, source, tmp_out):
+    lines = jobs.file_stream(spark, source, SAMPLE_SCHEMA)
+    jobs.await_all([jobs.stream_label_windows(lines, tmp_out, f"{tmp_out}/ckpt", available_now=True)])
+    assert len(_writers(f"{tmp_out}/windows")) > 1
+    assert len(_writers(f"{tmp_out}/late")) > 1
