@@ -47,29 +47,31 @@ def await_all(queries: list[StreamingQuery]) -> None:
 
 # -- exactly-once ingest and dedup -----------------------------------------------
 
-SEEN_SCHEMA = "run_id string, _block bigint, bits binary, batch_id bigint"
+SEEN_SCHEMA = "run_id string, _block bigint, _word bigint, bits bigint, batch_id bigint"
 
 
-def _new_lines(lines: DataFrame, batch_id: int, seen_path: str) -> DataFrame:
+def _new_lines(lines: DataFrame, batch_id: int, seen_path: str, finer: int = 1) -> DataFrame:
     """Each line of a batch once, without those that earlier batches had.
 
-    The lines seen are kept under ``seen_path`` as one bit each, in a row for every run and
-    32,768 lines, so they cost little however long the stream runs.  Batch N reads what batches
-    before it wrote and writes only its own part, so a replay gives the same lines.
+    The lines seen are kept under ``seen_path`` as one bit each, in a row for every run and 64
+    lines, so they cost little however long the stream runs.  Batch N reads what batches before it
+    wrote and writes only its own part, so a replay gives the same lines.  The lines are in
+    ``finer`` times as many tasks as shuffles have.
     """
-    place = F.bitmap_bit_position("seq")
-    seen = lines.groupBy("run_id", F.bitmap_bucket_number("seq").alias("_block")) \
-        .agg(F.bitmap_construct_agg(place).alias("bits"))
+    word = F.shiftright(F.col("seq") - 1, 6)
+    bit = F.expr("shiftleft(1L, cast((seq - 1) & 63 as int))")
+    seen = lines.groupBy("run_id", F.bitmap_bucket_number("seq").alias("_block"), word.alias("_word")) \
+        .agg(F.bit_or(bit).alias("bits"))
     _stage(seen, seen_path, batch_id)
-    new = by_block(lines).dropDuplicates(["run_id", "_block", "seq"])
+    new = by_block(lines, finer).distinct()
     if batch_id > 0:
         before = lines.sparkSession.read.schema(SEEN_SCHEMA).parquet(seen_path) \
             .where(F.col("batch_id") < batch_id) \
-            .groupBy("run_id", "_block").agg(F.bitmap_or_agg("bits").alias("_bits"))
-        byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10)
-        bit = F.pow(F.lit(2), place % 8).cast("int")
-        new = new.join(before, ["run_id", "_block"], "left") \
-            .where(F.coalesce(byte.cast("int").bitwiseAND(bit) == 0, F.lit(True))).drop("_bits")
+            .groupBy("run_id", "_block", "_word").agg(F.bit_or("bits").alias("bits")) \
+            .groupBy("run_id", "_block") \
+            .agg(F.map_from_entries(F.collect_list(F.struct("_word", "bits"))).alias("_bits"))
+        bits = F.coalesce(F.try_element_at("_bits", word), F.lit(0))
+        new = new.join(before, ["run_id", "_block"], "left").where(bits.bitwiseAND(bit) == 0).drop("_bits")
     return new.drop("_block")
 
 
@@ -77,7 +79,7 @@ def _append_new(lines: DataFrame, path: str, checkpoint: str, partition_by: list
                 available_now: bool, interval: str, choose=lambda batch: batch) -> StreamingQuery:
     """Append what ``choose`` takes of each batch, every line once, under its batch id."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(_new_lines(choose(batch), batch_id, f"{checkpoint}/seen")
+        _write_batch(_new_lines(choose(batch), batch_id, f"{checkpoint}/seen", finer=8)
                      .withColumn("batch_id", F.lit(batch_id).cast("long")), path, partition_by)
 
     return _trigger(lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint),

@@ -110,3 +110,11 @@ def test_windows_of_many_runs_are_written_by_several_tasks(spark, source, tmp_ou
     jobs.await_all([jobs.stream_label_windows(lines, tmp_out, f"{tmp_out}/ckpt", available_now=True)])
     assert len(_writers(f"{tmp_out}/windows")) > 1
     assert len(_writers(f"{tmp_out}/late")) > 1
+
+
+def test_ingest_keeps_fewer_lines_in_a_task(spark, source, tmp_out):
+    jobs.await_all(jobs.ingest_sample_logs(
+        jobs.file_stream(spark, source, SAMPLE_SCHEMA), f"{tmp_out}/samples", f"{tmp_out}/bad",
+        f"{tmp_out}/ckpt", available_now=True))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert max(map(int, _writers(f"{tmp_out}/samples"))) >= partitions
