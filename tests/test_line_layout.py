@@ -118,3 +118,9 @@ def test_ingest_keeps_fewer_lines_in_a_task(spark, source, tmp_out):
         f"{tmp_out}/ckpt", available_now=True))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert max(map(int, _writers(f"{tmp_out}/samples"))) >= partitions
+
+
+def test_statistics_of_many_runs_are_written_by_several_tasks(spark, source, tmp_out):
+    lines = jobs.file_stream(spark, source, SAMPLE_SCHEMA)
+    jobs.await_all([jobs.upsert_label_statistics(lines, tmp_out, f"{tmp_out}/ckpt", available_now=True)])
+    assert len(_writers(f"{tmp_out}/statistics")) > 1
