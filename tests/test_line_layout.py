@@ -9,6 +9,7 @@ import re
 import pytest
 
 from loadgate.operators import load_checks, models, samples as sample_ops, statistics
+from loadgate.plans.jobs import gate_exported_runs_job
 from loadgate.sources import tables as t
 from loadgate.sources.tables import SAMPLE_SCHEMA, SUMMARY_SCHEMA
 from loadgate.streaming import jobs
@@ -124,3 +125,9 @@ def test_statistics_of_many_runs_are_written_by_several_tasks(spark, source, tmp
     lines = jobs.file_stream(spark, source, SAMPLE_SCHEMA)
     jobs.await_all([jobs.upsert_label_statistics(lines, tmp_out, f"{tmp_out}/ckpt", available_now=True)])
     assert len(_writers(f"{tmp_out}/statistics")) > 1
+
+
+def test_exported_runs_are_written_by_several_tasks(spark, medium_dir, tmp_out):
+    gate_exported_runs_job(spark, t.archives(spark, medium_dir), t.samples(spark, medium_dir), tmp_out)
+    assert len(_writers(f"{tmp_out}/summaries")) > 1
+    assert len(_writers(f"{tmp_out}/gate")) > 1
