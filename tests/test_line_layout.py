@@ -106,6 +106,12 @@ def _writers(path: str) -> set[str]:
     return {re.search(r"part-(\d+)", f)[1] for f in glob.glob(f"{path}/**/part-*", recursive=True)}
 
 
+def _tasks_by_block(df) -> int:
+    """How many tasks lines are dealt out to by run and block."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return max(int(n) for n in re.findall(r"hashpartitioning\(run_id#\d+, _block#\d+L?, (\d+)\)", plan))
+
+
 def test_windows_of_many_runs_are_written_by_several_tasks(spark, source, tmp_out):
     lines = jobs.file_stream(spark, source, SAMPLE_SCHEMA)
     jobs.await_all([jobs.stream_label_windows(lines, tmp_out, f"{tmp_out}/ckpt", available_now=True)])
@@ -131,3 +137,8 @@ def test_exported_runs_are_written_by_several_tasks(spark, medium_dir, tmp_out):
     gate_exported_runs_job(spark, t.archives(spark, medium_dir), t.samples(spark, medium_dir), tmp_out)
     assert len(_writers(f"{tmp_out}/summaries")) > 1
     assert len(_writers(f"{tmp_out}/gate")) > 1
+
+
+def test_label_statistics_keep_fewer_lines_in_a_task(spark, small_dir):
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert _tasks_by_block(statistics.label_statistics(t.samples(spark, small_dir))) >= 4 * partitions
