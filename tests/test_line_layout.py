@@ -142,3 +142,9 @@ def test_exported_runs_are_written_by_several_tasks(spark, medium_dir, tmp_out):
 def test_label_statistics_keep_fewer_lines_in_a_task(spark, small_dir):
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert _tasks_by_block(statistics.label_statistics(t.samples(spark, small_dir))) >= 4 * partitions
+
+
+def test_anomaly_scores_keep_fewer_lines_in_a_task(spark, small_dir):
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    scores = models.run_anomaly_scores(t.samples(spark, small_dir), t.runs(spark, small_dir))
+    assert _tasks_by_block(scores) >= 4 * partitions
