@@ -148,3 +148,8 @@ def test_anomaly_scores_keep_fewer_lines_in_a_task(spark, small_dir):
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     scores = models.run_anomaly_scores(t.samples(spark, small_dir), t.runs(spark, small_dir))
     assert _tasks_by_block(scores) >= 4 * partitions
+
+
+def test_statistics_with_total_keep_fewer_lines_in_a_task(spark, small_dir):
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert _tasks_by_block(statistics.statistics_with_total(t.samples(spark, small_dir))) >= 4 * partitions
