@@ -18,6 +18,6 @@ so a restart neither loses nor repeats lines.  Then:
   lines, superseding its earlier partials.
 
 A replayed batch rewrites the same staged partition, and each touched run's
-result partition is replaced as a whole, so results do not depend on batch
+result is replaced or superseded as a whole, so results do not depend on batch
 boundaries, arrival order or restarts.
 """

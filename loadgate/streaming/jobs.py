@@ -15,7 +15,7 @@ from loadgate.operators.samples import by_block, clean_condition, quarantine
 from loadgate.operators.statistics import (HISTOGRAM_SCHEMA, STAT_INPUT, merge_histograms,
                                            statistics_from_histogram, value_histogram)
 from loadgate.policy import DEFAULT_POLICY, GatePolicy
-from loadgate.sources.sinks import read_replaced, replace_partitions
+from loadgate.sources.sinks import by_folder, read_replaced, replace_partitions
 from loadgate.sources.tables import SUMMARY_SCHEMA
 
 KEY = ["run_id", "seq"]
@@ -238,8 +238,12 @@ def _of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def read_run_results(spark: SparkSession, result_path: str, schema: str) -> DataFrame:
-    """The current rows of a run-partitioned result table (markers dropped)."""
-    return read_replaced(spark, result_path, schema)
+    """The current rows of a result table: each run's latest where rows have a ``batch_id``."""
+    rows = read_replaced(spark, result_path, schema)
+    if "batch_id" not in rows.columns:
+        return rows
+    latest = rows.groupBy("run_id").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(latest, ["run_id", "batch_id"], "left_semi").drop("batch_id")
 
 
 def late_flags(samples: DataFrame, max_late_ms: int = 120000,
@@ -275,7 +279,7 @@ LATE_SCHEMA = "run_id string, late_samples bigint"
 STATS_SCHEMA = ("run_id string, label string, samples bigint, error_count bigint, "
                 "error_pct double, mean_ms double, min_ms double, max_ms double, p90_ms double, "
                 "p95_ms double, p99_ms double, throughput double, received_kb_s double, "
-                "sent_kb_s double")
+                "sent_kb_s double, batch_id bigint")
 GATE_SCHEMA = compare.GATE_SCHEMA
 
 
@@ -378,9 +382,12 @@ def _prior_carry(spark: SparkSession, path: str, runs: DataFrame, batch_id: int)
 
 def _since_full(spark: SparkSession, path: str, schema: str, runs: DataFrame,
                 batch_id: int) -> DataFrame:
-    """Staged partials of ``runs`` up to ``batch_id``, from each run's latest full one on."""
-    rows = _of_runs(spark.read.schema(schema).parquet(path)
-                    .where(F.col("batch_id") <= batch_id), runs)
+    """Staged partials of ``runs`` up to ``batch_id``, from each run's latest full one on.
+
+    They are dealt out by run, so merging them and what follows per run moves no row again.
+    """
+    rows = by_folder(_of_runs(spark.read.schema(schema).parquet(path)
+                              .where(F.col("batch_id") <= batch_id), runs), "run_id")
     last_full = rows.where("full").groupBy("run_id").agg(F.max("batch_id").alias("_from"))
     return rows.join(last_full, "run_id", "left") \
         .where(F.col("_from").isNull() | (F.col("batch_id") >= F.col("_from"))) \
@@ -403,7 +410,9 @@ def upsert_label_statistics(lines: DataFrame, out_path: str, checkpoint: str,
     reduced to a value histogram per (run, label, elapsed_ms) and staged
     under its batch id; the statistics of every run it
     touched are then recomputed from the merged histograms -- work that
-    grows with the run's distinct latencies, not its lines -- and replaced.
+    grows with the run's distinct latencies, not its lines -- and written under
+    that batch id, superseding the runs' older ones (see ``read_run_results``).
+    Runs share files, as opening one for each run takes longer than its few rows.
     Every ``compact_every`` batches the merged histogram of each touched run
     is written back as that batch's, superseding the older ones.
     """
@@ -411,7 +420,7 @@ def upsert_label_statistics(lines: DataFrame, out_path: str, checkpoint: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = _new_lines(batch, batch_id, f"{checkpoint}/seen")
+        new = _new_lines(batch, batch_id, f"{checkpoint}/seen", finer=8)
         _stage(value_histogram(new).withColumn("full", F.lit(False)), staging, batch_id)
         runs = _staged(spark, staging, HISTOGRAM_SCHEMA, batch_id).select("run_id").distinct().persist()
         if runs.isEmpty():
@@ -421,7 +430,7 @@ def upsert_label_statistics(lines: DataFrame, out_path: str, checkpoint: str,
         if _compacting(batch_id, compact_every):
             merged = merged.checkpoint()
             _stage(merged.withColumn("full", F.lit(True)), staging, batch_id)
-        replace_partitions(statistics_from_histogram(merged), runs, result)
+        _stage(statistics_from_histogram(merged), result, batch_id)
         runs.unpersist()
 
     used = ["run_id", "seq", *STAT_INPUT]

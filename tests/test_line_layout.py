@@ -101,6 +101,13 @@ def test_histograms_of_all_runs_share_files(spark, source, tmp_out):
     assert 0 < len(_files(f"{tmp_out}/_histograms")) < len(RUNS)
 
 
+def test_statistics_of_all_runs_share_files(spark, source, tmp_out):
+    lines = jobs.file_stream(spark, source, SAMPLE_SCHEMA)
+    jobs.await_all([jobs.upsert_label_statistics(lines, tmp_out, f"{tmp_out}/ckpt", available_now=True)])
+    assert 0 < len(_files(f"{tmp_out}/statistics")) < len(RUNS)
+    assert jobs.read_run_results(spark, f"{tmp_out}/statistics", jobs.STATS_SCHEMA).count() == len(RUNS)
+
+
 def _writers(path: str) -> set[str]:
     """The tasks that wrote the files under ``path``."""
     return {re.search(r"part-(\d+)", f)[1] for f in glob.glob(f"{path}/**/part-*", recursive=True)}
